@@ -15,7 +15,6 @@ key); `read_landed_files` reads real landed files of the four formats.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trialforge.functions.columns import run_ts_literal, utc_date
 from trialforge.operators import ingest as I
-from trialforge.sources.storage import fresh_dir, write_json, write_parquet
+from trialforge.sources.storage import fresh_dir, path_exists, write_json, write_parquet
 from trialforge.sources.tables import BRONZE_TABLES, read_table
 
 BRONZE_BUCKET = "trialdata-lake"
@@ -34,14 +33,6 @@ def manifest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
                               read_table(spark, tables_dir, "landing_objects"), run_ts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", "", 1))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Run the landing job for all notices; return the manifest as written.
 
@@ -57,7 +48,7 @@ def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dat
     accepted = (m.filter(F.col("valid")).withColumn("_n", F.row_number().over(first))
                 .filter(F.col("_n") == 1).drop("_n"))
     registry = f"{out_dir}/ingested"
-    if _exists(spark, registry):
+    if path_exists(spark, registry):
         done = spark.read.parquet(registry)
         accepted = accepted.join(done.select("ingestion_id"), "ingestion_id", "left_anti").join(
             done.select("source_key", "size_bytes"), ["source_key", "size_bytes"], "left_anti")
