@@ -43,9 +43,14 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast(T.DoubleType()))
 
 
+def strip_text(c: Column | str) -> Column:
+    """Text without surrounding white space, Unicode spaces (such as no-break space) included."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def text_to_decimal(c: Column | str) -> Column:
     """Text read as a decimal number, surrounding white space ignored; null when unreadable."""
-    return F.trim(col_of(c).cast(T.StringType())).try_cast(T.DecimalType(38, 9))
+    return strip_text(col_of(c).cast(T.StringType())).try_cast(T.DecimalType(38, 9))
 
 
 def text_to_int(c: Column | str) -> Column:
@@ -128,7 +133,7 @@ def utc_time_on(date: Column | str, hour: int) -> Column:
 
 def parse_utc_text(c: Column | str) -> Column:
     """ISO timestamp text without a zone, read as UTC."""
-    text = F.regexp_replace(F.trim(col_of(c)), " ", "T")
+    text = F.regexp_replace(strip_text(col_of(c)), " ", "T")
     return F.concat(text, F.lit("Z")).try_cast(T.TimestampType())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialforge.functions.columns import lenient_date, round_half_up, text_to_decimal, to_double
+from trialforge.functions.columns import lenient_date, round_half_up, strip_text, text_to_decimal, to_double
 from trialforge.sources.storage import cut_lineage
 
 # Arm codes for the study's three planned arms; other arms use their first 5 characters.
@@ -151,7 +151,7 @@ def range_indicator(bronze_lb: DataFrame) -> DataFrame:
     lo = to_double(F.col("LBORNRLO"), types["LBORNRLO"])
     hi = to_double(F.col("LBORNRHI"), types["LBORNRHI"])
     derived = range_flag(v, lo, hi)
-    agrees = F.coalesce(F.upper(F.trim(F.col("LBNRIND"))) == derived, F.lit(False))
+    agrees = F.coalesce(F.upper(strip_text(F.col("LBNRIND"))) == derived, F.lit(False))
     return bronze_lb.select(
         "_source_key", "_line", "LBTESTCD", v.alias("LBSTRESN"), lo.alias("LBORNRLO"), hi.alias("LBORNRHI"),
         "LBNRIND", derived.alias("derived_nrind"), agrees.alias("agrees"),
@@ -160,7 +160,7 @@ def range_indicator(bronze_lb: DataFrame) -> DataFrame:
 
 def standardize_results(bronze_lb: DataFrame) -> DataFrame:
     """Standard unit, normal range and rounded value of each lab result from the test dictionary."""
-    code = F.upper(F.trim(F.col("LBTESTCD")))
+    code = F.upper(strip_text(F.col("LBTESTCD")))
     types = {f.name: f.dataType for f in bronze_lb.schema.fields}
     value = to_double(F.col("LBSTRESN"), types["LBSTRESN"])
     rounded = F.lit(None).cast(T.DoubleType())
@@ -179,7 +179,7 @@ def standardize_results(bronze_lb: DataFrame) -> DataFrame:
 
 def ae_coding(bronze_ae: DataFrame) -> DataFrame:
     """Body system from the term dictionary, lowest-level term, seriousness, and resolved end dates."""
-    term = F.trim(F.col("AETERM"))
+    term = strip_text(F.col("AETERM"))
     systems = _map([(t.lower(), s) for t, s in AE_BODY_SYSTEMS])
     severe = F.coalesce(F.upper(F.col("AESEV")) == "SEVERE", F.lit(False))
     fatal = F.coalesce(F.upper(F.col("AEOUT")) == "FATAL", F.lit(False))
@@ -195,7 +195,7 @@ def ae_coding(bronze_ae: DataFrame) -> DataFrame:
 
 def source_mapping(raw_dm: DataFrame) -> DataFrame:
     """Compose USUBJID from study, site and subject parts as given; code SEX as M, F or U."""
-    sex = F.upper(F.trim(F.col("SEX")))
+    sex = F.upper(strip_text(F.col("SEX")))
     coded = F.when(sex.isin("M", "MALE"), F.lit("M")).when(sex.isin("F", "FEMALE"), F.lit("F")).otherwise(F.lit("U"))
     usubjid = F.concat(F.col("STUDYID"), F.lit("-"), F.col("SITEID"), F.lit("-"), F.col("SUBJID"))
     return raw_dm.select("_source_key", "_line", usubjid.alias("USUBJID"), coded.alias("SEX"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialforge.functions.columns import strip_text
+
 
 def subject_token(salt: str, usubjid: Column) -> Column:
     """A salted SHA-256 token: equal for equal ids under one salt, and revealing neither."""
@@ -21,7 +23,7 @@ def deidentify(dim: DataFrame, sites: DataFrame, salt: str) -> DataFrame:
 
 
 def normalized_id(c: Column) -> Column:
-    return F.upper(F.trim(c))
+    return F.upper(strip_text(c))
 
 
 def approved_erasures(requests: DataFrame) -> DataFrame:

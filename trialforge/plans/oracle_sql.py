@@ -1,11 +1,690 @@
 """Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
 
-Views carry the delivered tables' names. The SQL builders here mirror the
+Views carry the delivered tables' names. The expression builders mirror the
 library's definitions: text read as numbers through DECIMAL(38,9) and
 truncated, lenient ISO dates, rounding half away from zero on the decimal
-value, and the 60-bit MD5 surrogate key.
+value, and the 60-bit MD5 surrogate key. The run time is the library's
+default run time.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+RUN_TS = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+RUN_DATE = "DATE '2026-01-01'"
+
+
+def text_int(c: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST(trim(CAST({c} AS VARCHAR)) AS DECIMAL(38,9))) AS INTEGER)"
+
+
+def nan_null(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+def lenient_date(c: str) -> str:
+    month = f"lpad(coalesce(nullif(regexp_extract({c}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0')"
+    day = f"lpad(coalesce(nullif(regexp_extract({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0')"
+    return (f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}})?)?([T ].*)?') "
+            f"THEN TRY_CAST(substr({c}, 1, 4) || '-' || {month} || '-' || {day} AS DATE) END)")
+
+
+def rnd(x: str, k: int) -> str:
+    return f"CAST(round(CAST({x} AS DECIMAL(38,9)), {k}) AS DOUBLE)"
+
+
+def div(a: str, b: str) -> str:
+    return f"(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0))"
+
+
+def key60(*parts: str) -> str:
+    encoded = ", ".join(f"coalesce('v' || CAST({p} AS VARCHAR), 'n')" for p in parts)
+    return f"CAST('0x' || substr(md5(concat_ws(chr(31), {encoded})), 1, 15) AS BIGINT)"
+
+
+def count_if(cond: str) -> str:
+    return f"CAST(coalesce(sum(CASE WHEN {cond} THEN 1 ELSE 0 END), 0) AS BIGINT)"
+
+
+SILVER_DM_SQL = f"""
+SELECT STUDYID, 'DM' AS DOMAIN, USUBJID, SUBJID, SITEID, {text_int('AGE')} AS AGE, AGEU, upper(SEX) AS SEX,
+       upper(RACE) AS RACE, ETHNIC, COUNTRY, ARM, ARMCD, RFSTDTC, RFENDTC,
+       {RUN_TS} AS PROCESSING_TS, {RUN_DATE} AS PROCESSING_DATE
+FROM bronze_dm
+WHERE USUBJID IS NOT NULL AND {text_int('AGE')} BETWEEN 0 AND 120 AND upper(SEX) IN ('M', 'F', 'U')
+"""
+
+SILVER_AE_SQL = f"""
+SELECT STUDYID, 'AE' AS DOMAIN, USUBJID, {text_int('AESEQ')} AS AESEQ, AETERM, AEDECOD, AEBODSYS,
+       upper(AESEV) AS AESEV, upper(AESER) AS AESER, AEREL, AEOUT, AESTDTC, AEENDTC,
+       {RUN_TS} AS PROCESSING_TS, {RUN_DATE} AS PROCESSING_DATE
+FROM bronze_ae
+WHERE USUBJID IS NOT NULL AND AETERM IS NOT NULL
+"""
+
+SILVER_VS_SQL = f"""
+SELECT STUDYID, 'VS' AS DOMAIN, USUBJID, TRY_CAST(VSSEQ AS INTEGER) AS VSSEQ, VSTESTCD, VSTEST, VSORRES, VSORRESU,
+       {nan_null('VSSTRESN')} AS VSSTRESN, VSSTRESU, VSNRIND, TRY_CAST(VISITNUM AS INTEGER) AS VISITNUM, VISIT, VSDTC,
+       {RUN_TS} AS PROCESSING_TS, {RUN_DATE} AS PROCESSING_DATE
+FROM bronze_vs
+WHERE USUBJID IS NOT NULL
+"""
+
+SILVER_LB_SQL = f"""
+SELECT STUDYID, 'LB' AS DOMAIN, USUBJID, TRY_CAST(LBSEQ AS INTEGER) AS LBSEQ, LBTESTCD, LBTEST, LBORRES, LBORRESU,
+       {nan_null('LBSTRESN')} AS LBSTRESN, LBSTRESU, LBNRIND, {nan_null('LBORNRLO')} AS LBORNRLO,
+       {nan_null('LBORNRHI')} AS LBORNRHI, TRY_CAST(VISITNUM AS INTEGER) AS VISITNUM, VISIT, LBDTC,
+       {RUN_TS} AS PROCESSING_TS, {RUN_DATE} AS PROCESSING_DATE
+FROM bronze_lb
+WHERE USUBJID IS NOT NULL
+"""
+
+_SURVIVOR_ORDER = ", ".join(
+    f"{c} ASC NULLS LAST" for c in (
+        "STUDYID", "DOMAIN", "SUBJID", "SITEID", "AGE", "AGEU", "SEX", "RACE", "ETHNIC", "COUNTRY", "ARM",
+        "ARMCD", "RFSTDTC", "RFENDTC", "PROCESSING_DATE",
+    )
+)
+
+DIM_SUBJECT_SQL = f"""
+WITH dm AS ({SILVER_DM_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY USUBJID ORDER BY PROCESSING_TS DESC, {_SURVIVOR_ORDER}) AS rn FROM dm
+)
+SELECT {key60('USUBJID')} AS subject_key, USUBJID AS usubjid, STUDYID AS study_id, SUBJID AS subject_id,
+       SITEID AS site_id, AGE AS age, SEX AS sex, RACE AS race, ETHNIC AS ethnicity, COUNTRY AS country,
+       ARM AS treatment_arm, ARMCD AS treatment_arm_code, {lenient_date('RFSTDTC')} AS enrollment_date,
+       {lenient_date('RFENDTC')} AS end_date, {RUN_TS} AS etl_timestamp
+FROM ranked WHERE rn = 1
+"""
+
+# Common table expressions: dim (dim_subject), fae / fvs / flb (facts without row keys).
+_FACT_CTES = f"""
+dim AS ({DIM_SUBJECT_SQL}),
+sae AS ({SILVER_AE_SQL}),
+svs AS ({SILVER_VS_SQL}),
+slb AS ({SILVER_LB_SQL}),
+fae AS (
+  SELECT d.subject_key, a.USUBJID AS usubjid, a.AESEQ AS ae_sequence, a.AETERM AS ae_term,
+         a.AEDECOD AS ae_preferred_term, a.AEBODSYS AS body_system, a.AESEV AS severity, a.AESER AS is_serious,
+         a.AEREL AS relationship, a.AEOUT AS outcome, {lenient_date('a.AESTDTC')} AS start_date,
+         {lenient_date('a.AEENDTC')} AS end_date,
+         CAST({lenient_date('a.AEENDTC')} - {lenient_date('a.AESTDTC')} AS INTEGER) AS duration_days
+  FROM sae a LEFT JOIN dim d ON a.USUBJID = d.usubjid
+),
+fvs AS (
+  SELECT d.subject_key, v.USUBJID AS usubjid, v.VSTESTCD AS test_code, v.VSTEST AS test_name,
+         v.VSSTRESN AS result_value, v.VSSTRESU AS result_unit, v.VSNRIND AS normal_range_indicator,
+         v.VISITNUM AS visit_number, v.VISIT AS visit_name, {lenient_date('v.VSDTC')} AS measurement_date
+  FROM svs v LEFT JOIN dim d ON v.USUBJID = d.usubjid
+),
+flb AS (
+  SELECT d.subject_key, l.USUBJID AS usubjid, l.LBTESTCD AS test_code, l.LBTEST AS test_name,
+         l.LBSTRESN AS result_value, l.LBSTRESU AS result_unit, l.LBNRIND AS normal_range_indicator,
+         l.LBORNRLO AS normal_range_low, l.LBORNRHI AS normal_range_high, l.VISITNUM AS visit_number,
+         l.VISIT AS visit_name, {lenient_date('l.LBDTC')} AS collection_date
+  FROM slb l LEFT JOIN dim d ON l.USUBJID = d.usubjid
+)
+"""
+
+DIM_SITE_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL})
+SELECT DISTINCT {key60('site_id', 'country')} AS site_key, site_id, country, {RUN_TS} AS etl_timestamp FROM dim
+"""
+
+SUMMARY_SUBJECTS_BY_SITE_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL})
+SELECT site_id, treatment_arm, count(*) AS subject_count, CAST(avg(age) AS DOUBLE) AS avg_age,
+       min(age) AS min_age, max(age) AS max_age, {RUN_TS} AS etl_timestamp
+FROM dim GROUP BY site_id, treatment_arm
+"""
+
+ENROLLMENT_SUMMARY_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL})
+SELECT site_id, treatment_arm, count(*) AS subject_count, {rnd('avg(age)', 1)} AS avg_age,
+       min(age) AS min_age, max(age) AS max_age, {count_if("sex = 'M'")} AS male_count,
+       {count_if("sex = 'F'")} AS female_count, min(enrollment_date) AS first_enrollment,
+       max(enrollment_date) AS last_enrollment
+FROM dim GROUP BY site_id, treatment_arm
+ORDER BY site_id ASC NULLS LAST, treatment_arm ASC NULLS LAST
+"""
+
+_AE_JOINED = """
+j AS (SELECT f.*, d.treatment_arm, d.site_id FROM fae f JOIN dim d ON f.subject_key = d.subject_key)
+"""
+
+AE_INCIDENCE_SQL = f"""
+WITH {_FACT_CTES}, {_AE_JOINED},
+arms AS (SELECT treatment_arm, count(*) AS n FROM dim GROUP BY treatment_arm),
+g AS (
+  SELECT treatment_arm, ae_preferred_term, severity, count(*) AS event_count,
+         count(DISTINCT usubjid) AS subjects_affected, avg(duration_days) AS avg_d
+  FROM j GROUP BY treatment_arm, ae_preferred_term, severity HAVING count(*) >= 3
+)
+SELECT g.treatment_arm, g.ae_preferred_term, g.severity, CAST(g.event_count AS BIGINT) AS event_count,
+       CAST(g.subjects_affected AS BIGINT) AS subjects_affected,
+       {rnd(div('g.subjects_affected * 100', 'a.n'), 2)} AS pct_subjects_affected,
+       {rnd('g.avg_d', 1)} AS avg_duration_days
+FROM g LEFT JOIN arms a ON g.treatment_arm = a.treatment_arm
+ORDER BY g.treatment_arm ASC NULLS LAST, g.event_count DESC
+"""
+
+AE_FREQUENCY_SQL = f"""
+WITH {_FACT_CTES}, {_AE_JOINED}
+SELECT treatment_arm, ae_preferred_term, severity, CAST(count(*) AS BIGINT) AS event_count,
+       CAST(count(DISTINCT usubjid) AS BIGINT) AS subjects_affected
+FROM j GROUP BY treatment_arm, ae_preferred_term, severity
+ORDER BY event_count DESC
+"""
+
+SERIOUS_AE_LISTING_SQL = f"""
+WITH {_FACT_CTES}, {_AE_JOINED}
+SELECT usubjid, site_id, treatment_arm, ae_term, ae_preferred_term, body_system, severity, relationship, outcome,
+       start_date, end_date, duration_days
+FROM j WHERE is_serious = 'Y'
+ORDER BY start_date DESC NULLS LAST
+"""
+
+VITAL_TRENDS_SQL = f"""
+WITH {_FACT_CTES},
+j AS (SELECT f.*, d.treatment_arm FROM fvs f JOIN dim d ON f.subject_key = d.subject_key)
+SELECT treatment_arm, test_code, test_name, visit_name, visit_number, CAST(count(*) AS BIGINT) AS measurement_count,
+       {rnd('avg(result_value)', 2)} AS avg_value, {rnd('stddev_samp(result_value)', 2)} AS std_dev,
+       min(result_value) AS min_value, max(result_value) AS max_value,
+       {count_if("normal_range_indicator = 'HIGH'")} AS high_count,
+       {count_if("normal_range_indicator = 'LOW'")} AS low_count
+FROM j WHERE test_code IN ('SYSBP', 'DIABP', 'HR')
+GROUP BY treatment_arm, test_code, test_name, visit_name, visit_number
+ORDER BY treatment_arm ASC NULLS LAST, test_code ASC NULLS LAST, visit_number ASC NULLS LAST
+"""
+
+LAB_OUTLIERS_SQL = f"""
+WITH {_FACT_CTES},
+j AS (
+  SELECT f.*, d.treatment_arm, d.site_id,
+         {rnd('''CASE WHEN f.normal_range_indicator = 'HIGH'
+                   THEN (f.result_value - f.normal_range_high) / nullif(f.normal_range_high, 0) * 100
+                   WHEN f.normal_range_indicator = 'LOW'
+                   THEN (f.normal_range_low - f.result_value) / nullif(f.normal_range_low, 0) * 100 END''', 1)}
+           AS pct_outside_range
+  FROM flb f JOIN dim d ON f.subject_key = d.subject_key
+  WHERE f.normal_range_indicator IN ('HIGH', 'LOW')
+)
+SELECT usubjid, site_id, treatment_arm, test_code, test_name, result_value, result_unit, normal_range_low,
+       normal_range_high, normal_range_indicator, visit_name, collection_date, pct_outside_range
+FROM j
+ORDER BY abs(pct_outside_range) DESC NULLS LAST, usubjid ASC NULLS LAST, test_code ASC NULLS LAST,
+         collection_date ASC NULLS LAST, result_value ASC NULLS LAST
+LIMIT 100
+"""
+
+CHANGE_FROM_BASELINE_SQL = f"""
+WITH {_FACT_CTES},
+pairs AS (
+  SELECT usubjid, test_code,
+         avg(CASE WHEN visit_name = 'BASELINE' THEN result_value END) AS baseline,
+         avg(CASE WHEN visit_name = 'END OF TREATMENT' THEN result_value END) AS endpoint
+  FROM fvs WHERE test_code IN ('SYSBP', 'DIABP') AND visit_name IN ('BASELINE', 'END OF TREATMENT')
+  GROUP BY usubjid, test_code
+  HAVING max(CASE WHEN visit_name = 'BASELINE' THEN 1 ELSE 0 END) = 1
+     AND max(CASE WHEN visit_name = 'END OF TREATMENT' THEN 1 ELSE 0 END) = 1
+)
+SELECT d.treatment_arm, p.test_code, CAST(count(*) AS BIGINT) AS subject_count,
+       {rnd('avg(p.baseline)', 1)} AS avg_baseline, {rnd('avg(p.endpoint)', 1)} AS avg_endpoint,
+       {rnd('avg(p.endpoint - p.baseline)', 1)} AS avg_change,
+       {rnd('avg((p.endpoint - p.baseline) / nullif(p.baseline, 0) * 100)', 1)} AS pct_change
+FROM pairs p JOIN dim d ON p.usubjid = d.usubjid
+GROUP BY d.treatment_arm, p.test_code
+ORDER BY d.treatment_arm ASC NULLS LAST, p.test_code ASC NULLS LAST
+"""
+
+SITE_PERFORMANCE_SQL = f"""
+WITH {_FACT_CTES},
+site AS (SELECT DISTINCT site_id, country FROM dim),
+rows AS (
+  SELECT s.site_id, s.country, d.usubjid, d.enrollment_date, d.end_date, f.usubjid AS ae_usubjid, f.is_serious
+  FROM site s JOIN dim d ON s.site_id = d.site_id LEFT JOIN fae f ON f.subject_key = d.subject_key
+)
+SELECT site_id, country, CAST(count(DISTINCT usubjid) AS BIGINT) AS enrolled_subjects,
+       {rnd(div('count(DISTINCT usubjid) * 30', 'max(enrollment_date) - min(enrollment_date)'), 2)}
+         AS subjects_per_month,
+       CAST(count(DISTINCT ae_usubjid) AS BIGINT) AS subjects_with_ae,
+       {count_if("is_serious = 'Y'")} AS serious_ae_count,
+       {rnd(div('count(DISTINCT CASE WHEN end_date IS NOT NULL THEN usubjid END) * 100', 'count(DISTINCT usubjid)'), 1)}
+         AS completion_rate_pct
+FROM rows GROUP BY site_id, country
+ORDER BY enrolled_subjects DESC
+"""
+
+
+def _demographics(group: str, category: str, arm: str) -> str:
+    n = "count(*)"
+    return f"""
+SELECT '{category}' AS category, {arm} AS treatment_arm, CAST({n} AS BIGINT) AS n, {rnd('avg(age)', 1)} AS age_mean,
+       {rnd('stddev_samp(age)', 1)} AS age_sd, min(age) AS age_min, max(age) AS age_max,
+       {count_if("sex = 'M'")} AS male_n, {rnd(div(count_if("sex = 'M'") + ' * 100', n), 1)} AS male_pct,
+       {count_if("sex = 'F'")} AS female_n, {rnd(div(count_if("sex = 'F'") + ' * 100', n), 1)} AS female_pct,
+       {count_if("race = 'WHITE'")} AS white_n, {rnd(div(count_if("race = 'WHITE'") + ' * 100', n), 1)} AS white_pct,
+       {count_if("race = 'BLACK OR AFRICAN AMERICAN'")} AS black_n, {count_if("race = 'ASIAN'")} AS asian_n
+FROM dim {group}
+"""
+
+
+DEMOGRAPHICS_TABLE_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL})
+SELECT * FROM (
+  {_demographics('GROUP BY treatment_arm', 'All Subjects', 'treatment_arm')}
+  UNION ALL
+  {_demographics('', 'Total', "'ALL'")}
+) ORDER BY category ASC NULLS LAST, treatment_arm ASC NULLS LAST
+"""
+
+
+def _completeness(label: str, table: str, a: str, b: str, c: str, incomplete: str) -> str:
+    return f"""
+SELECT '{label}' AS domain, CAST(count(*) AS BIGINT) AS total_records, {count_if('usubjid IS NULL')} AS null_usubjid,
+       {count_if(f'{a} IS NULL')} AS null_age, {count_if(f'{b} IS NULL')} AS null_sex,
+       {count_if(f'{c} IS NULL')} AS null_arm,
+       {rnd(f"100 - {div(count_if(incomplete) + ' * 100', 'count(*)')}", 1)} AS completeness_pct
+FROM {table}
+"""
+
+
+COMPLETENESS_REPORT_SQL = f"""
+WITH {_FACT_CTES}
+{_completeness('Demographics (DM)', 'dim', 'age', 'sex', 'treatment_arm',
+               'age IS NULL OR sex IS NULL OR treatment_arm IS NULL')}
+UNION ALL
+{_completeness('Adverse Events (AE)', 'fae', 'ae_term', 'severity', 'start_date', 'ae_term IS NULL OR severity IS NULL')}
+UNION ALL
+{_completeness('Vital Signs (VS)', 'fvs', 'test_code', 'result_value', 'measurement_date', 'result_value IS NULL')}
+UNION ALL
+{_completeness('Lab Results (LB)', 'flb', 'test_code', 'result_value', 'collection_date', 'result_value IS NULL')}
+"""
+
+STUDY_DASHBOARD_SQL = f"""
+WITH {_FACT_CTES}
+SELECT (SELECT count(*) FROM dim) AS total_enrolled,
+       (SELECT count(DISTINCT site_id) FROM dim) AS active_sites,
+       (SELECT count(*) FROM fae) AS total_aes,
+       (SELECT count(*) FROM fae WHERE is_serious = 'Y') AS total_saes,
+       (SELECT count(DISTINCT usubjid) FROM fae WHERE is_serious = 'Y') AS subjects_with_sae,
+       (SELECT count(*) FROM fvs) AS total_vital_signs,
+       (SELECT count(*) FROM flb) AS total_lab_results,
+       (SELECT count(*) FROM dim WHERE treatment_arm = 'PLACEBO') AS placebo_count,
+       (SELECT count(*) FROM dim WHERE treatment_arm = 'TREATMENT_LOW') AS treatment_low_count,
+       (SELECT count(*) FROM dim WHERE treatment_arm = 'TREATMENT_HIGH') AS treatment_high_count
+"""
+
+ARM_DISTRIBUTION_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL}),
+c AS (SELECT treatment_arm, count(*) AS subjects FROM dim GROUP BY treatment_arm)
+SELECT treatment_arm, CAST(subjects AS BIGINT) AS subjects,
+       {rnd(div('subjects * 100', 'sum(subjects) OVER ()'), 1)} AS share_pct
+FROM c ORDER BY treatment_arm ASC NULLS LAST
+"""
+
+LAB_SAFETY_SIGNALS_SQL = f"""
+WITH {_FACT_CTES},
+j AS (SELECT f.* FROM flb f JOIN dim d ON f.subject_key = d.subject_key),
+base AS (SELECT usubjid, avg(result_value) AS b FROM j WHERE test_code = 'CREAT' AND visit_name = 'BASELINE'
+         GROUP BY usubjid),
+sig AS (
+  SELECT DISTINCT usubjid, 'alt_gt_3x_uln' AS signal FROM j
+    WHERE test_code = 'ALT' AND result_value > 3 * normal_range_high
+  UNION
+  SELECT DISTINCT j.usubjid, 'creat_gt_1_5x_baseline' FROM j JOIN base ON j.usubjid = base.usubjid
+    WHERE j.test_code = 'CREAT' AND (j.visit_name IS NULL OR j.visit_name <> 'BASELINE') AND j.result_value > 1.5 * base.b
+  UNION
+  SELECT DISTINCT usubjid, 'hgb_lt_10' FROM j WHERE test_code = 'HGB' AND result_value < 10
+),
+arms AS (SELECT treatment_arm, count(*) AS arm_subjects FROM dim GROUP BY treatment_arm),
+names AS (SELECT unnest(['alt_gt_3x_uln', 'creat_gt_1_5x_baseline', 'hgb_lt_10']) AS signal),
+counts AS (
+  SELECT d.treatment_arm, s.signal, count(DISTINCT s.usubjid) AS subjects
+  FROM sig s JOIN dim d ON s.usubjid = d.usubjid GROUP BY d.treatment_arm, s.signal
+)
+SELECT a.treatment_arm, n.signal, CAST(coalesce(c.subjects, 0) AS BIGINT) AS subjects,
+       CAST(a.arm_subjects AS BIGINT) AS arm_subjects,
+       {rnd(div('coalesce(c.subjects, 0) * 100', 'a.arm_subjects'), 1)} AS pct
+FROM arms a CROSS JOIN names n
+LEFT JOIN counts c ON c.treatment_arm IS NOT DISTINCT FROM a.treatment_arm AND c.signal = n.signal
+ORDER BY a.treatment_arm ASC NULLS LAST, n.signal
+"""
+
+CHANGE_BY_VISIT_SQL = f"""
+WITH {_FACT_CTES},
+j AS (SELECT f.*, d.treatment_arm FROM fvs f JOIN dim d ON f.subject_key = d.subject_key
+      WHERE f.test_code IN ('SYSBP', 'DIABP')),
+base AS (SELECT usubjid, test_code, avg(result_value) AS b FROM j WHERE visit_name = 'BASELINE'
+         GROUP BY usubjid, test_code),
+g AS (
+  SELECT j.test_code, j.visit_number, j.visit_name, j.treatment_arm,
+         count(DISTINCT CASE WHEN j.result_value IS NOT NULL THEN j.usubjid END) AS n_subjects,
+         avg(j.result_value) AS mean_value,
+         avg(j.result_value - base.b) AS mean_change
+  FROM j LEFT JOIN base ON j.usubjid = base.usubjid AND j.test_code = base.test_code
+  GROUP BY j.test_code, j.visit_number, j.visit_name, j.treatment_arm
+)
+SELECT g.test_code, g.visit_number, g.visit_name, g.treatment_arm, CAST(g.n_subjects AS BIGINT) AS n_subjects,
+       g.mean_value, g.mean_change, g.mean_change - p.mean_change AS diff_vs_placebo
+FROM g LEFT JOIN g p ON p.treatment_arm = 'PLACEBO' AND p.test_code = g.test_code
+  AND p.visit_number IS NOT DISTINCT FROM g.visit_number AND p.visit_name IS NOT DISTINCT FROM g.visit_name
+ORDER BY g.test_code ASC NULLS LAST, g.visit_number ASC NULLS LAST, g.visit_name ASC NULLS LAST,
+         g.treatment_arm ASC NULLS LAST
+"""
+
+_ARM_COLUMNS = """
+CAST(count(DISTINCT CASE WHEN treatment_arm = 'PLACEBO' THEN {x} END) AS BIGINT) AS placebo,
+CAST(count(DISTINCT CASE WHEN treatment_arm = 'TREATMENT_LOW' THEN {x} END) AS BIGINT) AS treatment_low,
+CAST(count(DISTINCT CASE WHEN treatment_arm = 'TREATMENT_HIGH' THEN {x} END) AS BIGINT) AS treatment_high,
+CAST(count(DISTINCT {x}) AS BIGINT) AS total
+"""
+
+_ARM_EVENT_COLUMNS = f"""
+{count_if("treatment_arm = 'PLACEBO'")} AS placebo,
+{count_if("treatment_arm = 'TREATMENT_LOW'")} AS treatment_low,
+{count_if("treatment_arm = 'TREATMENT_HIGH'")} AS treatment_high,
+CAST(count(*) AS BIGINT) AS total
+"""
+
+AE_CROSSTAB_SQL = f"""
+WITH {_FACT_CTES}, {_AE_JOINED}
+SELECT * FROM (
+  SELECT 'severity' AS section, severity AS label, {_ARM_EVENT_COLUMNS} FROM j GROUP BY severity
+  UNION ALL
+  SELECT 'term', ae_preferred_term, {_ARM_COLUMNS.format(x='usubjid')} FROM j GROUP BY ae_preferred_term
+  UNION ALL
+  SELECT 'serious_outcome', outcome, {_ARM_EVENT_COLUMNS} FROM j WHERE is_serious = 'Y' GROUP BY outcome
+) ORDER BY section, label ASC NULLS LAST
+"""
+
+ENROLLMENT_VS_TARGET_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL}),
+e AS (SELECT site_id, count(*) AS enrolled FROM dim WHERE site_id IS NOT NULL GROUP BY site_id),
+t AS (SELECT site_id, target_enrollment FROM site_targets WHERE site_id IS NOT NULL)
+SELECT coalesce(e.site_id, t.site_id) AS site_id, CAST(coalesce(e.enrolled, 0) AS BIGINT) AS enrolled,
+       CAST(t.target_enrollment AS INTEGER) AS target_enrollment,
+       {rnd(div('coalesce(e.enrolled, 0) * 100', 't.target_enrollment'), 1)} AS pct_of_target
+FROM e FULL OUTER JOIN t ON e.site_id = t.site_id
+ORDER BY site_id ASC NULLS LAST
+"""
+
+DIM_DATE_SQL = f"""
+WITH {_FACT_CTES},
+d AS (
+  SELECT start_date AS d FROM fae UNION ALL SELECT end_date FROM fae
+  UNION ALL SELECT measurement_date FROM fvs UNION ALL SELECT collection_date FROM flb
+),
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM d WHERE d IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM span
+         WHERE lo IS NOT NULL),
+h AS (SELECT holiday_date, list_sort(list_distinct(list(country))) AS c FROM holidays GROUP BY holiday_date)
+SELECT CAST(year(calendar_date) * 10000 + month(calendar_date) * 100 + day(calendar_date) AS INTEGER) AS date_key,
+       calendar_date, CAST(year(calendar_date) AS INTEGER) AS year, CAST(quarter(calendar_date) AS INTEGER) AS quarter,
+       CAST(month(calendar_date) AS INTEGER) AS month, CAST(day(calendar_date) AS INTEGER) AS day,
+       CAST(isodow(calendar_date) AS INTEGER) AS day_of_week, isodow(calendar_date) >= 6 AS is_weekend,
+       coalesce(len(h.c), 0) > 0 AS is_holiday, coalesce(h.c, []) AS holiday_countries
+FROM days LEFT JOIN h ON h.holiday_date = days.calendar_date
+"""
+
+
+def _rule_rows(domain_table: str, rules: list[tuple[str, str, str]], base: str) -> str:
+    parts = []
+    for name, severity, cond in rules:
+        parts.append(f"""
+SELECT '{name}' AS rule_name, '{severity}' AS severity, {count_if(cond)} = 0 AS passed,
+       CAST(count(*) AS BIGINT) AS records_checked, {count_if(cond)} AS records_failed,
+       CASE WHEN count(*) = 0 THEN 0.0 ELSE {rnd(div(count_if(cond) + ' * 100', 'count(*)'), 2)} END
+         AS failure_percentage
+FROM {base}""")
+    return " UNION ALL ".join(parts)
+
+
+_DM_RULE_BASE = f"""(
+  SELECT b.*, {text_int('b.AGE')} AS _age,
+         (SELECT count(*) FROM bronze_dm x WHERE x.USUBJID IS NOT DISTINCT FROM b.USUBJID) AS _copies,
+         substr(b.RFSTDTC, 1, 10) AS _head
+  FROM bronze_dm b
+)"""
+
+_REAL_DATE = ("(regexp_full_match(_head, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND substr(_head, 1, 4) <> '0000' AND "
+              "TRY_CAST(split_part(_head, '-', 1) || '-' || lpad(split_part(_head, '-', 2), 2, '0') || '-' || "
+              "lpad(split_part(_head, '-', 3), 2, '0') AS DATE) IS NOT NULL)")
+
+RULES_DM_SQL = _rule_rows("bronze_dm", [
+    ("DM_001", "error", "_copies > 1"),
+    ("DM_002", "error", "USUBJID IS NULL"),
+    ("DM_003", "error", "coalesce(_age < 0 OR _age > 120, false)"),
+    ("DM_004", "error", "SEX IS NULL OR upper(SEX) NOT IN ('M', 'F', 'U', 'UNDIFFERENTIATED')"),
+    ("DM_005", "warning", "ARM IS NULL"),
+    ("DM_006", "error", f"RFSTDTC IS NULL OR NOT coalesce({_REAL_DATE}, false)"),
+], _DM_RULE_BASE)
+
+RULES_AE_SQL = _rule_rows("bronze_ae", [
+    ("AE_001", "error", "USUBJID IS NULL"),
+    ("AE_002", "error", "AETERM IS NULL"),
+    ("AE_003", "error", "AESEV IS NULL OR upper(AESEV) NOT IN ('MILD', 'MODERATE', 'SEVERE')"),
+    ("AE_004", "error", "AESER IS NULL OR upper(AESER) NOT IN ('Y', 'N')"),
+    ("AE_005", "error", "coalesce(AEENDTC < AESTDTC, false)"),
+], "bronze_ae")
+
+_VS_BASE = f"(SELECT *, {nan_null('VSSTRESN')} AS _v FROM bronze_vs)"
+
+RULES_VS_SQL = _rule_rows("bronze_vs", [
+    ("VS_001", "error", "USUBJID IS NULL"),
+    ("VS_002", "error", "VSTESTCD IS NULL"),
+    ("VS_003", "warning", "coalesce(_v < 0, false)"),
+    ("VS_004", "warning", "coalesce(VSTESTCD = 'HR' AND NOT (_v BETWEEN 20 AND 250), false) OR "
+                          "coalesce(VSTESTCD = 'SYSBP' AND NOT (_v BETWEEN 50 AND 250), false) OR "
+                          "coalesce(VSTESTCD = 'TEMP' AND NOT (_v BETWEEN 30 AND 45), false)"),
+], _VS_BASE)
+
+_LB_BASE = f"(SELECT *, {nan_null('LBORNRLO')} AS _lo, {nan_null('LBORNRHI')} AS _hi FROM bronze_lb)"
+
+RULES_LB_SQL = _rule_rows("bronze_lb", [
+    ("LB_001", "error", "USUBJID IS NULL"),
+    ("LB_002", "error", "LBTESTCD IS NULL"),
+    ("LB_003", "warning", "coalesce(upper(LBNRIND) NOT IN ('LOW', 'NORMAL', 'HIGH', 'ABNORMAL'), false)"),
+    ("LB_004", "error", "coalesce(_lo >= _hi, false)"),
+], _LB_BASE)
+
+RANGE_INDICATOR_SQL = f"""
+WITH b AS (SELECT _source_key, _line, LBTESTCD, {nan_null('LBSTRESN')} AS v, {nan_null('LBORNRLO')} AS lo,
+                  {nan_null('LBORNRHI')} AS hi, LBNRIND FROM bronze_lb),
+d AS (SELECT *, CASE WHEN v IS NULL THEN NULL WHEN lo IS NOT NULL AND v < lo THEN 'LOW'
+                     WHEN hi IS NOT NULL AND v > hi THEN 'HIGH' ELSE 'NORMAL' END AS derived_nrind FROM b)
+SELECT _source_key, _line, LBTESTCD, v AS LBSTRESN, lo AS LBORNRLO, hi AS LBORNRHI, LBNRIND, derived_nrind,
+       coalesce(upper(trim(LBNRIND)) = derived_nrind, false) AS agrees
+FROM d
+"""
+
+SOURCE_MAPPING_SQL = """
+SELECT _source_key, _line, STUDYID || '-' || SITEID || '-' || SUBJID AS USUBJID,
+       CASE WHEN upper(trim(SEX)) IN ('M', 'MALE') THEN 'M' WHEN upper(trim(SEX)) IN ('F', 'FEMALE') THEN 'F'
+            ELSE 'U' END AS SEX
+FROM bronze_dm
+"""
+
+AE_CODING_SQL = """
+WITH t AS (SELECT * FROM (VALUES
+  ('headache', 'NERVOUS SYSTEM DISORDERS'), ('dizziness', 'NERVOUS SYSTEM DISORDERS'),
+  ('nausea', 'GASTROINTESTINAL DISORDERS'), ('diarrhea', 'GASTROINTESTINAL DISORDERS'),
+  ('constipation', 'GASTROINTESTINAL DISORDERS'), ('fatigue', 'GENERAL DISORDERS'),
+  ('peripheral edema', 'GENERAL DISORDERS'), ('insomnia', 'PSYCHIATRIC DISORDERS'),
+  ('anxiety', 'PSYCHIATRIC DISORDERS'), ('depression', 'PSYCHIATRIC DISORDERS'),
+  ('rash', 'SKIN AND SUBCUTANEOUS TISSUE DISORDERS'), ('back pain', 'MUSCULOSKELETAL DISORDERS'),
+  ('arthralgia', 'MUSCULOSKELETAL DISORDERS'), ('upper respiratory infection', 'INFECTIONS AND INFESTATIONS'),
+  ('hypertension', 'VASCULAR DISORDERS')) AS v(term, system))
+SELECT a._source_key, a._line, upper(trim(a.AETERM)) AS lowest_term, t.system AS body_system,
+       CASE WHEN coalesce(upper(a.AESEV) = 'SEVERE', false) OR coalesce(upper(a.AEOUT) = 'FATAL', false)
+            THEN 'Y' ELSE 'N' END AS serious,
+       CASE WHEN a.AEOUT IN ('RECOVERED/RESOLVED', 'RECOVERED/RESOLVED WITH SEQUELAE') THEN a.AEENDTC END
+         AS end_date_kept
+FROM bronze_ae a LEFT JOIN t ON lower(trim(a.AETERM)) = t.term
+"""
+
+STUDY_DAY_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL}),
+r AS (
+  SELECT 'AE' AS domain, _source_key, _line, USUBJID, {lenient_date('AESTDTC')} AS event_date FROM bronze_ae
+  UNION ALL SELECT 'VS', _source_key, _line, USUBJID, {lenient_date('VSDTC')} FROM bronze_vs
+  UNION ALL SELECT 'LB', _source_key, _line, USUBJID, {lenient_date('LBDTC')} FROM bronze_lb
+)
+SELECT r.domain, r._source_key, r._line, r.USUBJID, r.event_date,
+       CAST(r.event_date - d.enrollment_date + 1 AS INTEGER) AS study_day
+FROM r LEFT JOIN dim d ON r.USUBJID = d.usubjid
+"""
+
+SEQUENCE_NUMBERS_SQL = f"""
+WITH r AS (SELECT USUBJID, _source_key, _line, LBTESTCD, {lenient_date('LBDTC')} AS lab_date FROM bronze_lb
+           WHERE USUBJID IS NOT NULL)
+SELECT USUBJID, _source_key, _line, lab_date,
+       CAST(row_number() OVER (PARTITION BY USUBJID ORDER BY lab_date ASC NULLS LAST, LBTESTCD ASC NULLS LAST,
+                                _source_key ASC NULLS LAST, _line ASC NULLS LAST) AS INTEGER) AS derived_seq,
+       CASE WHEN lab_date IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY USUBJID, lab_date IS NULL
+                                                                   ORDER BY lab_date) AS INTEGER) END
+         AS derived_visitnum
+FROM r
+"""
+
+ERASE_SUBJECTS_SQL = f"""
+WITH dm AS ({SILVER_DM_SQL}),
+e AS (SELECT DISTINCT upper(trim(usubjid)) AS k FROM erasure_requests WHERE status = 'approved')
+SELECT dm.* FROM dm WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.k = upper(trim(dm.USUBJID)))
+"""
+
+KEY_INTEGRITY_SQL = f"""
+WITH dm AS ({SILVER_DM_SQL}), ae AS ({SILVER_AE_SQL}), vs AS ({SILVER_VS_SQL}), lb AS ({SILVER_LB_SQL})
+SELECT 'DM' AS domain, 'duplicate_key' AS issue, USUBJID AS key_value, CAST(count(*) AS BIGINT) AS occurrences
+  FROM dm WHERE USUBJID IS NOT NULL GROUP BY USUBJID HAVING count(*) > 1
+UNION ALL
+SELECT 'AE', 'duplicate_key', USUBJID || '|' || CAST(AESEQ AS VARCHAR), count(*)
+  FROM ae WHERE USUBJID IS NOT NULL AND AESEQ IS NOT NULL GROUP BY USUBJID, AESEQ HAVING count(*) > 1
+UNION ALL
+SELECT 'VS', 'duplicate_key', USUBJID || '|' || CAST(VSSEQ AS VARCHAR), count(*)
+  FROM vs WHERE USUBJID IS NOT NULL AND VSSEQ IS NOT NULL GROUP BY USUBJID, VSSEQ HAVING count(*) > 1
+UNION ALL
+SELECT 'LB', 'duplicate_key', USUBJID || '|' || CAST(LBSEQ AS VARCHAR), count(*)
+  FROM lb WHERE USUBJID IS NOT NULL AND LBSEQ IS NOT NULL GROUP BY USUBJID, LBSEQ HAVING count(*) > 1
+UNION ALL
+SELECT 'AE', 'orphan_subject', USUBJID, count(*) FROM ae WHERE USUBJID NOT IN (SELECT USUBJID FROM dm) GROUP BY USUBJID
+UNION ALL
+SELECT 'VS', 'orphan_subject', USUBJID, count(*) FROM vs WHERE USUBJID NOT IN (SELECT USUBJID FROM dm) GROUP BY USUBJID
+UNION ALL
+SELECT 'LB', 'orphan_subject', USUBJID, count(*) FROM lb WHERE USUBJID NOT IN (SELECT USUBJID FROM dm) GROUP BY USUBJID
+"""
+
+AE_DATE_CONSISTENCY_SQL = f"""
+WITH {_FACT_CTES}
+SELECT f.usubjid, f.ae_sequence, f.ae_term, f.start_date, d.enrollment_date,
+       CAST(d.enrollment_date - f.start_date AS INTEGER) AS days_before
+FROM fae f JOIN dim d ON f.usubjid = d.usubjid
+WHERE f.start_date IS NOT NULL AND d.enrollment_date IS NOT NULL AND f.start_date < d.enrollment_date
+"""
+
+SCHEMA_FINGERPRINT_SQL = """
+SELECT contract_name, version,
+       substr(md5('[' || array_to_string(list_transform(columns, lambda c: '["' || c.name || '", "' || c.dtype || '", ' ||
+              CASE WHEN c.nullable THEN 'true' ELSE 'false' END || ']'), ', ') || ']'), 1, 8) AS schema_hash
+FROM contract_specs
+"""
+
+OBSERVED_SCHEMAS_SQL = """
+SELECT object_key,
+       CASE WHEN starts_with(object_key, 'landing/') AND len(string_split(object_key, '/')) >= 4
+            THEN upper(string_split(object_key, '/')[3]) END AS domain,
+       CAST(ordinal AS INTEGER) AS ordinal, column_name,
+       CASE WHEN lower(data_type) IN ('tinyint', 'smallint', 'int', 'integer', 'bigint', 'long') THEN 'int64'
+            WHEN lower(data_type) IN ('float', 'double', 'real') THEN 'float64'
+            WHEN lower(data_type) IN ('string', 'varchar') THEN 'string'
+            WHEN lower(data_type) IN ('date', 'timestamp') THEN 'datetime64'
+            WHEN lower(data_type) = 'boolean' THEN 'boolean'
+            ELSE data_type END AS observed_type
+FROM delivery_columns
+"""
+
+LINEAGE_EDGES_SQL = """
+SELECT DISTINCT event_id, 'input' AS role, coalesce(a.location, '') AS location
+  FROM (SELECT event_id, unnest(input_assets) AS a FROM lineage_log)
+UNION
+SELECT DISTINCT event_id, 'output', coalesce(a.location, '')
+  FROM (SELECT event_id, unnest(output_assets) AS a FROM lineage_log)
+"""
+
+LINEAGE_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM lineage_log)
+SELECT event_id, event_type, CAST(timestamp AS TIMESTAMP) AT TIME ZONE 'UTC' AS event_time, triggered_by,
+       CAST(len(input_assets) AS INTEGER) AS n_inputs, CAST(len(output_assets) AS INTEGER) AS n_outputs,
+       CAST(coalesce(list_sum(list_transform(input_assets, lambda a: coalesce(a.record_count, 0))), 0) AS BIGINT)
+         AS records_in,
+       CAST(coalesce(list_sum(list_transform(output_assets, lambda a: coalesce(a.record_count, 0))), 0) AS BIGINT)
+         AS records_out,
+       CAST(records_rejected AS BIGINT) AS records_rejected, validation_status,
+       CAST(duration_seconds AS DOUBLE) AS duration_seconds
+FROM e
+"""
+
+FRESHNESS_SLO_SQL = """
+WITH o AS (
+  SELECT coalesce(CASE WHEN starts_with(object_key, 'landing/') AND len(string_split(object_key, '/')) >= 4
+                       THEN upper(string_split(object_key, '/')[3]) END, 'UNKNOWN') AS domain,
+         CAST(timezone('UTC', last_modified) AS DATE) AS arrival_date, last_modified
+  FROM landing_objects
+),
+f AS (SELECT domain, arrival_date, min(last_modified) AS actual_arrival FROM o GROUP BY domain, arrival_date)
+SELECT domain, arrival_date, timezone('UTC', CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR) AS expected_arrival,
+       actual_arrival,
+       CAST(trunc((epoch_us(actual_arrival) - epoch_us(timezone('UTC', CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR)))
+                  / 60000000.0) AS BIGINT) AS latency_minutes,
+       CAST(CASE domain WHEN 'DM' THEN 240 WHEN 'AE' THEN 120 WHEN 'VS' THEN 60 WHEN 'LB' THEN 60 ELSE 240 END
+            AS INTEGER) AS slo_minutes,
+       trunc((epoch_us(actual_arrival) - epoch_us(timezone('UTC', CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR)))
+             / 60000000.0)
+         <= CASE domain WHEN 'DM' THEN 240 WHEN 'AE' THEN 120 WHEN 'VS' THEN 60 WHEN 'LB' THEN 60 ELSE 240 END
+         AS freshness_slo_met
+FROM f
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "silver_dm": SILVER_DM_SQL,
+    "silver_ae": SILVER_AE_SQL,
+    "silver_vs": SILVER_VS_SQL,
+    "silver_lb": SILVER_LB_SQL,
+    "dim_subject": DIM_SUBJECT_SQL,
+    "dim_site": DIM_SITE_SQL,
+    "summary_subjects_by_site": SUMMARY_SUBJECTS_BY_SITE_SQL,
+    "enrollment_summary": ENROLLMENT_SUMMARY_SQL,
+    "ae_incidence": AE_INCIDENCE_SQL,
+    "ae_frequency": AE_FREQUENCY_SQL,
+    "serious_ae_listing": SERIOUS_AE_LISTING_SQL,
+    "vital_trends": VITAL_TRENDS_SQL,
+    "lab_outliers": LAB_OUTLIERS_SQL,
+    "change_from_baseline": CHANGE_FROM_BASELINE_SQL,
+    "site_performance": SITE_PERFORMANCE_SQL,
+    "demographics_table": DEMOGRAPHICS_TABLE_SQL,
+    "completeness_report": COMPLETENESS_REPORT_SQL,
+    "study_dashboard": STUDY_DASHBOARD_SQL,
+    "arm_distribution": ARM_DISTRIBUTION_SQL,
+    "lab_safety_signals": LAB_SAFETY_SIGNALS_SQL,
+    "change_by_visit": CHANGE_BY_VISIT_SQL,
+    "ae_crosstab": AE_CROSSTAB_SQL,
+    "enrollment_vs_target": ENROLLMENT_VS_TARGET_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "rules_dm": RULES_DM_SQL,
+    "rules_ae": RULES_AE_SQL,
+    "rules_vs": RULES_VS_SQL,
+    "rules_lb": RULES_LB_SQL,
+    "range_indicator": RANGE_INDICATOR_SQL,
+    "source_mapping": SOURCE_MAPPING_SQL,
+    "ae_coding": AE_CODING_SQL,
+    "study_day": STUDY_DAY_SQL,
+    "sequence_numbers": SEQUENCE_NUMBERS_SQL,
+    "erase_subjects": ERASE_SUBJECTS_SQL,
+    "key_integrity": KEY_INTEGRITY_SQL,
+    "ae_date_consistency": AE_DATE_CONSISTENCY_SQL,
+    "schema_fingerprint": SCHEMA_FINGERPRINT_SQL,
+    "observed_schemas": OBSERVED_SCHEMAS_SQL,
+    "lineage_edges": LINEAGE_EDGES_SQL,
+    "lineage_events": LINEAGE_EVENTS_SQL,
+    "freshness_slo": FRESHNESS_SLO_SQL,
+}
