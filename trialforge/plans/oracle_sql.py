@@ -644,47 +644,3 @@ SELECT domain, arrival_date, timezone('UTC', CAST(arrival_date AS TIMESTAMP) + I
          AS freshness_slo_met
 FROM f
 """
-
-ORACLE_SQL: dict[str, str] = {
-    "silver_dm": SILVER_DM_SQL,
-    "silver_ae": SILVER_AE_SQL,
-    "silver_vs": SILVER_VS_SQL,
-    "silver_lb": SILVER_LB_SQL,
-    "dim_subject": DIM_SUBJECT_SQL,
-    "dim_site": DIM_SITE_SQL,
-    "summary_subjects_by_site": SUMMARY_SUBJECTS_BY_SITE_SQL,
-    "enrollment_summary": ENROLLMENT_SUMMARY_SQL,
-    "ae_incidence": AE_INCIDENCE_SQL,
-    "ae_frequency": AE_FREQUENCY_SQL,
-    "serious_ae_listing": SERIOUS_AE_LISTING_SQL,
-    "vital_trends": VITAL_TRENDS_SQL,
-    "lab_outliers": LAB_OUTLIERS_SQL,
-    "change_from_baseline": CHANGE_FROM_BASELINE_SQL,
-    "site_performance": SITE_PERFORMANCE_SQL,
-    "demographics_table": DEMOGRAPHICS_TABLE_SQL,
-    "completeness_report": COMPLETENESS_REPORT_SQL,
-    "study_dashboard": STUDY_DASHBOARD_SQL,
-    "arm_distribution": ARM_DISTRIBUTION_SQL,
-    "lab_safety_signals": LAB_SAFETY_SIGNALS_SQL,
-    "change_by_visit": CHANGE_BY_VISIT_SQL,
-    "ae_crosstab": AE_CROSSTAB_SQL,
-    "enrollment_vs_target": ENROLLMENT_VS_TARGET_SQL,
-    "dim_date": DIM_DATE_SQL,
-    "rules_dm": RULES_DM_SQL,
-    "rules_ae": RULES_AE_SQL,
-    "rules_vs": RULES_VS_SQL,
-    "rules_lb": RULES_LB_SQL,
-    "range_indicator": RANGE_INDICATOR_SQL,
-    "source_mapping": SOURCE_MAPPING_SQL,
-    "ae_coding": AE_CODING_SQL,
-    "study_day": STUDY_DAY_SQL,
-    "sequence_numbers": SEQUENCE_NUMBERS_SQL,
-    "erase_subjects": ERASE_SUBJECTS_SQL,
-    "key_integrity": KEY_INTEGRITY_SQL,
-    "ae_date_consistency": AE_DATE_CONSISTENCY_SQL,
-    "schema_fingerprint": SCHEMA_FINGERPRINT_SQL,
-    "observed_schemas": OBSERVED_SCHEMAS_SQL,
-    "lineage_edges": LINEAGE_EDGES_SQL,
-    "lineage_events": LINEAGE_EVENTS_SQL,
-    "freshness_slo": FRESHNESS_SLO_SQL,
-}
