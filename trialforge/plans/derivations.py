@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialforge.operators import derive, integrity, privacy
+from trialforge.plans import pipeline
 from trialforge.operators.silver import SPECS
 from trialforge.plans.layers import StudyLayers
 from trialforge.sources.storage import fresh_dir, write_json
@@ -67,10 +68,9 @@ def deidentify(spark: SparkSession, tables_dir: str, salt: str = DEFAULT_RELEASE
     return privacy.deidentify(layers.dim_subject, layers.table("site_targets"), salt)
 
 
-def erase_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver demographics without the subjects of approved erasure requests."""
-    layers = StudyLayers(spark, tables_dir)
-    return privacy.erase_subjects(layers.silver("DM"), layers.table("erasure_requests"))
+def erase_subjects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild Silver and Gold without erased subjects; return Silver demographics as written."""
+    return pipeline.rebuild_with_erasure(spark, tables_dir, out_dir)
 
 
 def key_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from trialforge.functions.columns import DEFAULT_RUN_TS
 from trialforge.operators import gold, silver
 from trialforge.operators import rules as R
+from trialforge.operators.lineage import step_records
+from trialforge.operators.privacy import erase_subjects
 from trialforge.operators.rule_packs import rule_pack
 from trialforge.plans.governance import gate_results
 from trialforge.sources.storage import fresh_dir, write_json, write_parquet
@@ -32,6 +34,26 @@ def _observed_write(df: DataFrame, path: str, partition_by: list[str] | None, na
     return int(obs.get["rows"])
 
 
+def write_silver_domain(spark: SparkSession, bronze: DataFrame, domain: str, out_dir: str,
+                        run_ts: datetime | None = None) -> int:
+    """Write one domain's Silver rows (by PROCESSING_DATE, overwriting) and its rejected rows with reasons."""
+    spec = silver.SPECS[domain]
+    n = _observed_write(silver.conform(bronze, spec, run_ts), f"{out_dir}/silver/{domain.lower()}",
+                        ["PROCESSING_DATE"], f"silver_{domain.lower()}")
+    write_parquet(silver.silver_rejects(bronze, spec, run_ts), f"{out_dir}/quarantine/{domain.lower()}",
+                  ["PROCESSING_DATE"])
+    return n
+
+
+def silver_domain(spark: SparkSession, tables_dir: str, domain: str, out_dir: str | None = None,
+                  run_ts: datetime | None = None) -> DataFrame:
+    """Conform and write one Silver domain; return the rows as written, in Silver column order."""
+    out = out_dir or fresh_dir(spark, f"silver-{domain.lower()}")
+    write_silver_domain(spark, read_table(spark, tables_dir, BRONZE_TABLES[domain]), domain, out, run_ts)
+    cols = list(silver.SPECS[domain].columns) + ["PROCESSING_TS", "PROCESSING_DATE"]
+    return spark.read.parquet(f"{out}/silver/{domain.lower()}").select(*cols)
+
+
 def write_silver(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: datetime | None = None) -> dict[str, int]:
     """Conform each present Bronze domain and write Silver partitioned by PROCESSING_DATE.
 
@@ -44,11 +66,7 @@ def write_silver(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dat
         if bronze is None:
             counts[domain] = 0
             continue
-        spec = silver.SPECS[domain]
-        counts[domain] = _observed_write(silver.conform(bronze, spec, run_ts), f"{out_dir}/silver/{domain.lower()}",
-                                         ["PROCESSING_DATE"], f"silver_{domain.lower()}")
-        write_parquet(silver.silver_rejects(bronze, spec, run_ts), f"{out_dir}/quarantine/{domain.lower()}",
-                      ["PROCESSING_DATE"])
+        counts[domain] = write_silver_domain(spark, bronze, domain, out_dir, run_ts)
     return counts
 
 
@@ -111,6 +129,27 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def rebuild_with_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         run_ts: datetime | None = None) -> DataFrame:
+    """Rebuild Silver and Gold without the subjects of approved erasure requests.
+
+    The same erasure (ids trimmed and upper-cased, approved requests only)
+    applies to every Silver domain before anything is written, so the
+    dimensions and facts built from them hold no erased subject either.
+    Returns the Silver demographics as written.
+    """
+    out = out_dir or fresh_dir(spark, "erasure-rebuild")
+    ts = run_ts or DEFAULT_RUN_TS
+    requests = read_table(spark, tables_dir, "erasure_requests")
+    for domain in DOMAINS:
+        conformed = silver.conform(read_table(spark, tables_dir, BRONZE_TABLES[domain]), silver.SPECS[domain], ts)
+        write_parquet(erase_subjects(conformed, requests), f"{out}/silver/{domain.lower()}", ["PROCESSING_DATE"])
+    frames = {d: spark.read.parquet(f"{out}/silver/{d.lower()}") for d in DOMAINS}
+    write_gold(spark, frames, out, ts)
+    cols = list(silver.SPECS["DM"].columns) + ["PROCESSING_TS", "PROCESSING_DATE"]
+    return frames["DM"].select(*cols)
+
+
 GOLD_TABLE_OF = {"DM": "dim_subject", "AE": "fact_adverse_events", "VS": "fact_vital_signs", "LB": "fact_lab_results"}
 
 
@@ -154,6 +193,16 @@ def study_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         received = accepted.count()
         accounting.append((domain, n_files, n_held, received, received - n_silver, n_silver))
     gold_counts = write_gold(spark, silver_frames, out, ts)
+    steps = []
+    for domain, _, _, received, rejected, kept in accounting:
+        d = domain.lower()
+        steps.append((f"validation:{d}", "validation", "job:study_refresh",
+                      [(f"{tables_dir}/{BRONZE_TABLES[domain]}.parquet", "bronze", received)],
+                      [(f"{out}/silver/{d}", "silver", kept), (f"{out}/quarantine/rules/{d}", "quarantine", rejected)],
+                      rejected))
+        steps.append((f"promotion:{d}", "promotion", "job:study_refresh", [(f"{out}/silver/{d}", "silver", kept)],
+                      [(f"{out}/gold/{GOLD_TABLE_OF[domain]}", "gold", gold_counts[GOLD_TABLE_OF[domain]])], 0))
+    write_json(step_records(spark, steps, ts), f"{out}/lineage", mode="overwrite")
     rows = [(d, fa, fq, rr, rq, sr, gold_counts[GOLD_TABLE_OF[d]]) for d, fa, fq, rr, rq, sr in accounting]
     schema = "domain string, files_accepted bigint, files_quarantined bigint, rows_received bigint, " \
              "rows_quarantined bigint, silver_rows bigint, gold_rows bigint"

@@ -12,27 +12,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trialforge.operators import gold, reports, silver
+from trialforge.plans import pipeline
 from trialforge.plans.layers import StudyLayers
+from trialforge.sources.storage import fresh_dir, write_parquet
 
 
-def silver_dm(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Typed Silver demographics: integer age, upper-case sex and race, plausible subjects only."""
-    return StudyLayers(spark, tables_dir, run_ts).silver("DM")
+def silver_dm(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
+              out_dir: str | None = None) -> DataFrame:
+    """Typed Silver demographics (integer age, upper-case sex and race, plausible subjects only),
+    written by processing date with dropped rows quarantined; returns the rows as written."""
+    return pipeline.silver_domain(spark, tables_dir, "DM", out_dir, run_ts)
 
 
-def silver_ae(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Typed Silver adverse events: integer sequence, upper-case severity and seriousness."""
-    return StudyLayers(spark, tables_dir, run_ts).silver("AE")
+def silver_ae(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
+              out_dir: str | None = None) -> DataFrame:
+    """Typed Silver adverse events (integer sequence, upper-case severity and seriousness), written
+    by processing date with dropped rows quarantined; returns the rows as written."""
+    return pipeline.silver_domain(spark, tables_dir, "AE", out_dir, run_ts)
 
 
-def silver_vs(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Typed Silver vital signs: integer sequence and visit, numeric result with NaN as null."""
-    return StudyLayers(spark, tables_dir, run_ts).silver("VS")
+def silver_vs(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
+              out_dir: str | None = None) -> DataFrame:
+    """Typed Silver vital signs (integer sequence and visit, numeric result with NaN as null),
+    written by processing date; returns the rows as written."""
+    return pipeline.silver_domain(spark, tables_dir, "VS", out_dir, run_ts)
 
 
-def silver_lb(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
-    """Typed Silver lab results: integer sequence and visit, numeric result and limits."""
-    return StudyLayers(spark, tables_dir, run_ts).silver("LB")
+def silver_lb(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
+              out_dir: str | None = None) -> DataFrame:
+    """Typed Silver lab results (integer sequence and visit, numeric result and limits), written by
+    processing date; returns the rows as written."""
+    return pipeline.silver_domain(spark, tables_dir, "LB", out_dir, run_ts)
 
 
 def silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,15 +80,29 @@ def summary_subjects_by_site(spark: SparkSession, tables_dir: str, run_ts: datet
     return gold.summary_subjects_by_site(StudyLayers(spark, tables_dir, run_ts).dim_subject, run_ts)
 
 
-def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar dimension over every fact date with weekday, weekend and holiday countries."""
+def dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Calendar dimension over every fact date with weekday, weekend and holiday countries.
+
+    Writes the calendar and the three facts keyed with `date_key` and
+    `site_key` under `out_dir`, and returns the calendar as written.
+    """
+    out = out_dir or fresh_dir(spark, "dim-date")
     layers = StudyLayers(spark, tables_dir)
+    facts = {
+        "fact_adverse_events": (layers.fact_adverse_events(), "start_date"),
+        "fact_vital_signs": (layers.fact_vital_signs(), "measurement_date"),
+        "fact_lab_results": (layers.fact_lab_results(), "collection_date"),
+    }
     dates = gold.fact_dates(
         layers.fact_adverse_events(row_keys=False),
         layers.fact_vital_signs(row_keys=False),
         layers.fact_lab_results(row_keys=False),
     )
-    return gold.dim_date(dates, layers.table("holidays"))
+    calendar = gold.dim_date(dates, layers.table("holidays"))
+    write_parquet(calendar, f"{out}/dim_date")
+    for name, (fact, date_column) in facts.items():
+        write_parquet(gold.with_date_and_site_keys(fact, date_column, layers.dim_subject), f"{out}/{name}_keyed")
+    return spark.read.parquet(f"{out}/dim_date").select(*calendar.columns)
 
 
 def enrollment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
