@@ -644,3 +644,226 @@ SELECT domain, arrival_date, timezone('UTC', CAST(arrival_date AS TIMESTAMP) + I
          AS freshness_slo_met
 FROM f
 """
+
+
+def _silver_dm_with_provenance() -> str:
+    return SILVER_DM_SQL.replace(
+        "{RUN_TS} AS PROCESSING_TS", "_source_key, _line, _ingested_at, {RUN_TS} AS PROCESSING_TS"
+    ).replace("RFENDTC,\n       " + RUN_TS, "RFENDTC, _source_key, _line, _ingested_at,\n       " + RUN_TS)
+
+
+SILVER_DEDUP_SQL = f"""
+WITH k AS ({_silver_dm_with_provenance()}),
+r AS (SELECT *, row_number() OVER (PARTITION BY USUBJID ORDER BY _ingested_at DESC, _source_key DESC, _line DESC)
+        AS rn FROM k)
+SELECT USUBJID, STUDYID, SUBJID, SITEID, AGE, SEX, RACE, ETHNIC, COUNTRY, ARM, ARMCD, RFSTDTC, RFENDTC,
+       _source_key, _ingested_at
+FROM r WHERE rn = 1
+"""
+
+SUBJECT_IDENTIFIERS_SQL = """
+WITH n AS (SELECT *, TRY_CAST(trim(SUBJID) AS DECIMAL(38,9)) AS d FROM bronze_dm)
+SELECT _source_key, _line,
+       CASE WHEN STUDYID IS NOT NULL AND SITEID IS NOT NULL AND d = floor(d) AND TRY_CAST(d AS BIGINT) IS NOT NULL
+            THEN STUDYID || '-' || SITEID || '-' || printf('%04d', CAST(d AS BIGINT)) END AS USUBJID,
+       CASE ARM WHEN 'PLACEBO' THEN 'PBO' WHEN 'TREATMENT_LOW' THEN 'TRT_L' WHEN 'TREATMENT_HIGH' THEN 'TRT_H'
+                ELSE substr(ARM, 1, 5) END AS ARMCD,
+       ARM AS ACTARM
+FROM n
+"""
+
+STANDARDIZE_RESULTS_SQL = f"""
+WITH d AS (SELECT * FROM (VALUES
+  ('ALT', 'U/L', 7.0, 56.0, 1), ('AST', 'U/L', 10.0, 40.0, 1), ('CREAT', 'mg/dL', 0.7, 1.3, 2),
+  ('GLUC', 'mg/dL', 70.0, 100.0, 1), ('HGB', 'g/dL', 12.0, 17.5, 1), ('WBC', '10^9/L', 4.5, 11.0, 1),
+  ('PLT', '10^9/L', 150.0, 400.0, 1), ('SODIUM', 'mmol/L', 136.0, 145.0, 1), ('POTASSIUM', 'mmol/L', 3.5, 5.0, 1),
+  ('CHOL', 'mg/dL', 0.0, 200.0, 1)) AS v(code, unit, lo, hi, digits)),
+l AS (SELECT _source_key, _line, upper(trim(LBTESTCD)) AS test_code, {nan_null('LBSTRESN')} AS v FROM bronze_lb)
+SELECT l._source_key, l._line, l.test_code,
+       CASE WHEN d.digits = 2 THEN {rnd('l.v', 2)} WHEN d.digits = 1 THEN {rnd('l.v', 1)} END AS std_value,
+       d.unit AS std_unit, CAST(d.lo AS DOUBLE) AS std_low, CAST(d.hi AS DOUBLE) AS std_high,
+       CAST(CASE WHEN d.digits = 2 THEN {rnd('l.v', 2)} WHEN d.digits = 1 THEN {rnd('l.v', 1)} END AS VARCHAR)
+         AS std_text
+FROM l LEFT JOIN d ON l.test_code = d.code
+"""
+
+DEIDENTIFY_SQL = f"""
+WITH dim AS ({DIM_SUBJECT_SQL}),
+s AS (SELECT site_id, any_value(region) AS region FROM site_targets GROUP BY site_id)
+SELECT sha256('trialforge-release' || chr(31) || d.usubjid || chr(31) || 'trialforge-release') AS subject_token,
+       d.age, d.sex, d.race, d.treatment_arm, s.region
+FROM dim d LEFT JOIN s ON d.site_id = s.site_id
+"""
+
+CONTRACT_REGISTRY_SQL = """
+WITH v AS (
+  SELECT *, list_transform(string_split(version, '.'), lambda p: coalesce(TRY_CAST(regexp_extract(p, '([0-9]+)', 1) AS INTEGER), 0)) AS vk
+  FROM contract_specs
+),
+m AS (SELECT contract_name, max(vk) AS top FROM v GROUP BY contract_name),
+e AS (SELECT v.*, v.vk = m.top AS latest, generate_subscripts(v.columns, 1) AS pos, unnest(v.columns) AS c
+      FROM v JOIN m USING (contract_name))
+SELECT contract_name, version, domain, compatibility_mode, latest, CAST(pos AS INTEGER) AS position,
+       c.name AS column_name, c.dtype AS dtype, c.nullable AS nullable, c."unique" AS is_unique,
+       c.allowed_values AS allowed_values, CAST(c.min_value AS DOUBLE) AS min_value,
+       CAST(c.max_value AS DOUBLE) AS max_value, c.pattern AS pattern
+FROM e
+"""
+
+_LATEST_CONTRACT_COLUMNS = """
+latest_cols AS (
+  SELECT * FROM (
+    SELECT domain, compatibility_mode, version, contract_name,
+           list_transform(string_split(version, '.'), lambda p: coalesce(TRY_CAST(regexp_extract(p, '([0-9]+)', 1) AS INTEGER), 0)) AS vk,
+           columns
+    FROM contract_specs
+  ) QUALIFY row_number() OVER (PARTITION BY domain ORDER BY vk DESC) = 1
+),
+contract_cols AS (
+  SELECT domain, compatibility_mode, contract_name, version AS contract_version, c.name AS column_name,
+         c.dtype AS dtype, c.nullable AS nullable, c."unique" AS is_unique, c.allowed_values AS allowed_values,
+         c.min_value AS min_value, c.max_value AS max_value, c.pattern AS pattern
+  FROM (SELECT *, unnest(columns) AS c FROM latest_cols)
+)
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH obs AS ({OBSERVED_SCHEMAS_SQL}),
+{_LATEST_CONTRACT_COLUMNS},
+files AS (SELECT DISTINCT o.object_key, o.domain, c.compatibility_mode FROM obs o
+          JOIN (SELECT DISTINCT domain, compatibility_mode FROM contract_cols) c ON o.domain = c.domain),
+expected AS (SELECT f.object_key, c.column_name, c.dtype FROM files f JOIN contract_cols c ON f.domain = c.domain),
+seen AS (SELECT o.object_key, o.column_name, o.observed_type FROM obs o JOIN files f ON o.object_key = f.object_key),
+b AS (
+  SELECT coalesce(e.object_key, s.object_key) AS object_key, coalesce(e.column_name, s.column_name) AS column_name,
+         e.dtype, s.observed_type
+  FROM expected e FULL OUTER JOIN seen s ON e.object_key = s.object_key AND e.column_name = s.column_name
+),
+c AS (
+  SELECT b.*, f.compatibility_mode AS mode,
+         CASE WHEN b.dtype IS NULL THEN 'added' WHEN b.observed_type IS NULL THEN 'removed'
+              WHEN b.dtype <> b.observed_type AND NOT (b.observed_type = 'int64' AND b.dtype = 'float64')
+              THEN 'type_changed' END AS change_type
+  FROM b JOIN files f ON b.object_key = f.object_key
+)
+SELECT object_key, change_type, column_name, dtype AS old_value, observed_type AS new_value,
+       CASE change_type WHEN 'added' THEN mode = 'forward' WHEN 'removed' THEN mode IN ('backward', 'full')
+            ELSE true END AS is_breaking
+FROM c WHERE change_type IS NOT NULL
+"""
+
+LINEAGE_ASSETS_SQL = """
+WITH a AS (
+  SELECT event_id, unnest(input_assets) AS x FROM lineage_log
+  UNION ALL SELECT event_id, unnest(output_assets) FROM lineage_log
+)
+SELECT coalesce(x.location, '') AS location, substr(md5(coalesce(x.location, '')), 1, 12) AS asset_id,
+       regexp_extract(coalesce(x.location, ''), '([^/]*)$', 1) AS name, 'file' AS asset_type, min(x.layer) AS layer,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS event_count
+FROM a GROUP BY coalesce(x.location, '')
+"""
+
+
+def _lineage_search(attach_role: str, next_role: str, depth: int = 10) -> str:
+    return f"""
+WITH RECURSIVE e AS ({LINEAGE_EDGES_SQL}),
+att AS (SELECT event_id, location FROM e WHERE role = '{attach_role}'),
+nxt AS (SELECT event_id, location FROM e WHERE role = '{next_role}'),
+step AS (SELECT DISTINCT a.location AS from_loc, n.location AS to_loc FROM att a JOIN nxt n ON a.event_id = n.event_id),
+walk(seed, location, distance) AS (
+  SELECT DISTINCT location, location, 0 FROM e WHERE location <> ''
+  UNION
+  SELECT w.seed, s.to_loc, w.distance + 1 FROM walk w JOIN step s ON w.location = s.from_loc WHERE w.distance < {depth}
+),
+best AS (SELECT seed, location, min(distance) AS distance FROM walk GROUP BY seed, location)
+SELECT b.seed, CAST(b.distance AS INTEGER) AS distance, b.location, a.event_id
+FROM best b JOIN att a ON a.location = b.location
+"""
+
+
+LINEAGE_UPSTREAM_SQL = _lineage_search("output", "input")
+LINEAGE_DOWNSTREAM_SQL = _lineage_search("input", "output")
+
+_NOTICE_RECORDS = """
+r AS (
+  SELECT notice_id, CAST(generate_subscripts(Records, 1) - 1 AS INTEGER) AS record_index, unnest(Records) AS x
+  FROM storage_notices
+),
+m0 AS (
+  SELECT notice_id, record_index, x.s3.bucket.name AS bucket, x.s3.object.key AS raw_key,
+         x.s3.object.size AS raw_size, x.eventTime AS event_time,
+         coalesce(url_decode(replace(x.s3.object.key, '+', ' ')), x.s3.object.key) AS source_key
+  FROM r
+),
+m1 AS (
+  SELECT m0.*, CAST(coalesce(raw_size, 0) AS BIGINT) AS size_bytes,
+         regexp_extract(source_key, '([^/]*)$', 1) AS filename,
+         (len(string_split(source_key, '/')) >= 4 AND string_split(source_key, '/')[1] = 'landing') AS landing_path,
+         EXISTS (SELECT 1 FROM landing_objects o WHERE o.object_key = m0.source_key) AS present
+  FROM m0
+),
+m2 AS (
+  SELECT m1.*, CASE WHEN contains(filename, '.') THEN lower(regexp_extract(filename, '\\.([^.]*)$', 1)) ELSE '' END
+           AS file_extension
+  FROM m1
+),
+manifest AS (
+  SELECT m2.*,
+         CASE WHEN size_bytes > 5368709120 THEN 'too large' WHEN size_bytes = 0 THEN 'empty'
+              WHEN file_extension NOT IN ('csv', 'parquet', 'json', 'xml') THEN 'type'
+              WHEN NOT present THEN 'missing' END AS reason_code
+  FROM m2
+)
+"""
+
+INGESTION_OUTCOME_SQL = f"""
+WITH {_NOTICE_RECORDS},
+per AS (SELECT notice_id, count(*) AS processed, sum(CASE WHEN reason_code IS NULL THEN 1 ELSE 0 END) AS ok
+        FROM manifest GROUP BY notice_id)
+SELECT n.notice_id, CAST(coalesce(p.processed, 0) AS INTEGER) AS processed,
+       CAST(coalesce(p.ok, 0) AS INTEGER) AS successful,
+       CAST(coalesce(p.processed, 0) - coalesce(p.ok, 0) AS INTEGER) AS failed,
+       CAST(CASE WHEN coalesce(p.processed, 0) - coalesce(p.ok, 0) > 0 THEN 207 ELSE 200 END AS INTEGER)
+         AS status_code
+FROM storage_notices n LEFT JOIN per p ON n.notice_id = p.notice_id
+"""
+
+_ID = ("concat_ws(chr(31), coalesce('v' || bucket, 'n'), coalesce('v' || raw_key, 'n'), "
+       "coalesce('v' || CAST(raw_size AS VARCHAR), 'n'), coalesce('v' || event_time, 'n'))")
+_UUID = (f"substr(md5({_ID}), 1, 8) || '-' || substr(md5({_ID}), 9, 4) || '-' || substr(md5({_ID}), 13, 4) || '-' || "
+         f"substr(md5({_ID}), 17, 4) || '-' || substr(md5({_ID}), 21, 12)")
+
+INGESTION_LINEAGE_SQL = f"""
+WITH {_NOTICE_RECORDS}
+SELECT {_UUID} AS ingestion_id, source_key,
+       'bronze/' || CASE WHEN landing_path THEN string_split(source_key, '/')[2] ELSE 'unknown' END || '/' ||
+       CASE WHEN landing_path THEN string_split(source_key, '/')[3] ELSE 'unknown' END ||
+       '/year=2026/month=01/day=01/' || {_UUID} || '_' || filename AS bronze_key,
+       'source_file' AS upstream_type, 's3://' || bucket || '/' || source_key AS upstream_location,
+       CAST(0 AS INTEGER) AS downstream_count, '2026' AS lineage_year, '01' AS lineage_month
+FROM manifest WHERE reason_code IS NULL
+"""
+
+INCREMENTAL_LANDING_SQL = """
+WITH o AS (
+  SELECT *, regexp_extract(object_key, '([^/]*)$', 1) AS filename,
+         (len(string_split(object_key, '/')) >= 4 AND string_split(object_key, '/')[1] = 'landing') AS landing_path
+  FROM landing_objects
+),
+a AS (
+  SELECT * FROM o
+  WHERE size_bytes BETWEEN 1 AND 5368709120
+    AND (CASE WHEN contains(filename, '.') THEN lower(regexp_extract(filename, '\\.([^.]*)$', 1)) ELSE '' END)
+        IN ('csv', 'parquet', 'json', 'xml')
+),
+rows AS (
+  SELECT _source_key, count(*) AS n FROM (
+    SELECT _source_key FROM bronze_dm UNION ALL SELECT _source_key FROM bronze_ae
+    UNION ALL SELECT _source_key FROM bronze_vs UNION ALL SELECT _source_key FROM bronze_lb
+  ) GROUP BY _source_key
+)
+SELECT a.object_key, CASE WHEN landing_path THEN string_split(object_key, '/')[2] ELSE 'unknown' END AS source_system,
+       CASE WHEN landing_path THEN string_split(object_key, '/')[3] ELSE 'unknown' END AS domain,
+       a.size_bytes, a.last_modified AS arrived_at, CAST(coalesce(rows.n, 0) AS BIGINT) AS rows_ingested
+FROM a LEFT JOIN rows ON rows._source_key = a.object_key
+"""
