@@ -185,3 +185,18 @@ def test_report_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
         assert "Python" not in plan
     plan = study.serious_ae_listing(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(USUBJID)" in plan or "IsNotNull(USUBJID)" in plan
+
+
+def test_approximate_profile_within_five_percent_of_exact(spark, sf001):
+    from trialforge.plans import quality
+
+    exact = {(r.table_name, r.column_name): r for r in quality.dataset_profile(spark, sf001).collect()}
+    approx = {(r.table_name, r.column_name): r for r in quality.approx_dataset_profile(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.row_count, a.null_count) == (e.row_count, e.null_count)
+        if e.distinct_count == 0:
+            assert a.approx_distinct == 0
+        else:
+            assert abs(a.approx_distinct - e.distinct_count) <= 0.05 * e.distinct_count, key

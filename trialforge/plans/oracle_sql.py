@@ -451,42 +451,47 @@ _REAL_DATE = ("(regexp_full_match(_head, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND s
               "TRY_CAST(split_part(_head, '-', 1) || '-' || lpad(split_part(_head, '-', 2), 2, '0') || '-' || "
               "lpad(split_part(_head, '-', 3), 2, '0') AS DATE) IS NOT NULL)")
 
-RULES_DM_SQL = _rule_rows("bronze_dm", [
+DM_RULE_CONDITIONS = [
     ("DM_001", "error", "_copies > 1"),
     ("DM_002", "error", "USUBJID IS NULL"),
     ("DM_003", "error", "coalesce(_age < 0 OR _age > 120, false)"),
     ("DM_004", "error", "SEX IS NULL OR upper(SEX) NOT IN ('M', 'F', 'U', 'UNDIFFERENTIATED')"),
     ("DM_005", "warning", "ARM IS NULL"),
     ("DM_006", "error", f"RFSTDTC IS NULL OR NOT coalesce({_REAL_DATE}, false)"),
-], _DM_RULE_BASE)
+]
+RULES_DM_SQL = _rule_rows("bronze_dm", DM_RULE_CONDITIONS, _DM_RULE_BASE)
 
-RULES_AE_SQL = _rule_rows("bronze_ae", [
+AE_RULE_CONDITIONS = [
     ("AE_001", "error", "USUBJID IS NULL"),
     ("AE_002", "error", "AETERM IS NULL"),
     ("AE_003", "error", "AESEV IS NULL OR upper(AESEV) NOT IN ('MILD', 'MODERATE', 'SEVERE')"),
     ("AE_004", "error", "AESER IS NULL OR upper(AESER) NOT IN ('Y', 'N')"),
     ("AE_005", "error", "coalesce(AEENDTC < AESTDTC, false)"),
-], "bronze_ae")
+]
+_AE_BASE = "(SELECT * FROM bronze_ae)"
+RULES_AE_SQL = _rule_rows("bronze_ae", AE_RULE_CONDITIONS, _AE_BASE)
 
 _VS_BASE = f"(SELECT *, {nan_null('VSSTRESN')} AS _v FROM bronze_vs)"
 
-RULES_VS_SQL = _rule_rows("bronze_vs", [
+VS_RULE_CONDITIONS = [
     ("VS_001", "error", "USUBJID IS NULL"),
     ("VS_002", "error", "VSTESTCD IS NULL"),
     ("VS_003", "warning", "coalesce(_v < 0, false)"),
     ("VS_004", "warning", "coalesce(VSTESTCD = 'HR' AND NOT (_v BETWEEN 20 AND 250), false) OR "
                           "coalesce(VSTESTCD = 'SYSBP' AND NOT (_v BETWEEN 50 AND 250), false) OR "
                           "coalesce(VSTESTCD = 'TEMP' AND NOT (_v BETWEEN 30 AND 45), false)"),
-], _VS_BASE)
+]
+RULES_VS_SQL = _rule_rows("bronze_vs", VS_RULE_CONDITIONS, _VS_BASE)
 
 _LB_BASE = f"(SELECT *, {nan_null('LBORNRLO')} AS _lo, {nan_null('LBORNRHI')} AS _hi FROM bronze_lb)"
 
-RULES_LB_SQL = _rule_rows("bronze_lb", [
+LB_RULE_CONDITIONS = [
     ("LB_001", "error", "USUBJID IS NULL"),
     ("LB_002", "error", "LBTESTCD IS NULL"),
     ("LB_003", "warning", "coalesce(upper(LBNRIND) NOT IN ('LOW', 'NORMAL', 'HIGH', 'ABNORMAL'), false)"),
     ("LB_004", "error", "coalesce(_lo >= _hi, false)"),
-], _LB_BASE)
+]
+RULES_LB_SQL = _rule_rows("bronze_lb", LB_RULE_CONDITIONS, _LB_BASE)
 
 RANGE_INDICATOR_SQL = f"""
 WITH b AS (SELECT _source_key, _line, LBTESTCD, {nan_null('LBSTRESN')} AS v, {nan_null('LBORNRLO')} AS lo,
@@ -867,3 +872,339 @@ SELECT a.object_key, CASE WHEN landing_path THEN string_split(object_key, '/')[2
        a.size_bytes, a.last_modified AS arrived_at, CAST(coalesce(rows.n, 0) AS BIGINT) AS rows_ingested
 FROM a LEFT JOIN rows ON rows._source_key = a.object_key
 """
+
+
+# Bronze column lists (provenance excluded) and the double-typed columns among them.
+BRONZE_COLUMNS = {
+    "DM": ("STUDYID", "DOMAIN", "USUBJID", "SUBJID", "SITEID", "AGE", "AGEU", "SEX", "RACE", "ETHNIC", "COUNTRY",
+           "ARM", "ARMCD", "RFSTDTC", "RFENDTC", "DTHDTC", "DTHFL", "DMDY"),
+    "AE": ("STUDYID", "DOMAIN", "USUBJID", "AESEQ", "AETERM", "AEDECOD", "AEBODSYS", "AESEV", "AESER", "AEREL",
+           "AEOUT", "AESTDTC", "AEENDTC", "AEACN"),
+    "VS": ("STUDYID", "DOMAIN", "USUBJID", "VSSEQ", "VSTESTCD", "VSTEST", "VSORRES", "VSORRESU", "VSSTRESN",
+           "VSSTRESC", "VSSTRESU", "VSNRIND", "VSORNRLO", "VSORNRHI", "VISITNUM", "VISIT", "VSDTC", "VSPOS", "VSTPT",
+           "VSBLFL", "EPOCH"),
+    "LB": ("STUDYID", "DOMAIN", "USUBJID", "LBSEQ", "LBTESTCD", "LBTEST", "LBORRES", "LBORRESU", "LBSTRESN",
+           "LBSTRESC", "LBSTRESU", "LBNRIND", "LBORNRLO", "LBORNRHI", "VISITNUM", "VISIT", "LBDTC", "LBSPEC",
+           "LBMETHOD", "LBCAT", "LBFAST", "LBBLFL", "EPOCH", "LBREFID", "LBNAM", "LBCOMM"),
+}
+DOUBLE_COLUMNS = {"VSSTRESN", "VSORNRLO", "VSORNRHI", "LBSTRESN", "LBORNRLO", "LBORNRHI"}
+BRONZE_TABLE = {"DM": "bronze_dm", "AE": "bronze_ae", "VS": "bronze_vs", "LB": "bronze_lb"}
+DOMAIN_KEYS = {"DM": ("USUBJID",), "AE": ("USUBJID", "AESEQ"), "VS": ("USUBJID", "VSSEQ"), "LB": ("USUBJID", "LBSEQ")}
+
+
+def _as_text(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS VARCHAR) END" if c in DOUBLE_COLUMNS \
+        else f"CAST({c} AS VARCHAR)"
+
+
+def _cells(domain: str) -> str:
+    cols = BRONZE_COLUMNS[domain]
+    select = ", ".join(f"{_as_text(c)} AS {c}" for c in cols)
+    return (f"SELECT '{domain}' AS domain, _source_key, value, column_name FROM "
+            f"(SELECT _source_key, {select} FROM {BRONZE_TABLE[domain]}) "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(cols)}))")
+
+
+_FILE_CHECKS = f"""
+{_LATEST_CONTRACT_COLUMNS},
+cells AS ({" UNION ALL ".join(_cells(d) for d in ("DM", "AE", "VS", "LB"))}),
+files AS (
+  SELECT DISTINCT object_key,
+         CASE WHEN starts_with(object_key, 'landing/') AND len(string_split(object_key, '/')) >= 4
+              THEN upper(string_split(object_key, '/')[3]) END AS domain
+  FROM delivery_columns
+),
+listed AS (SELECT DISTINCT object_key, column_name FROM delivery_columns),
+checks AS (
+  SELECT x._source_key AS object_key, x.column_name, any_value(cc.nullable) AS nullable,
+         any_value(cc.is_unique) AS is_unique, any_value(cc.allowed_values) IS NOT NULL AS has_allowed,
+         (any_value(cc.min_value) IS NOT NULL OR any_value(cc.max_value) IS NOT NULL) AS has_range,
+         any_value(cc.pattern) AS pattern,
+         {count_if('x.value IS NULL')} AS null_count,
+         CAST(count(*) - count(DISTINCT x.value) - max(CASE WHEN x.value IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+           AS duplicate_count,
+         {count_if('x.value IS NOT NULL AND NOT list_contains(cc.allowed_values, x.value)')} AS invalid_count,
+         {count_if('TRY_CAST(trim(x.value) AS DECIMAL(38,9)) < cc.min_value')} AS below_min,
+         {count_if('TRY_CAST(trim(x.value) AS DECIMAL(38,9)) > cc.max_value')} AS above_max,
+         {count_if("x.value IS NOT NULL AND NOT regexp_matches(x.value, '^(?:' || cc.pattern || ')')")} AS violations
+  FROM cells x
+  JOIN contract_cols cc ON cc.domain = x.domain AND cc.column_name = x.column_name
+  JOIN files f ON f.object_key = x._source_key AND f.domain = x.domain
+  JOIN listed l ON l.object_key = x._source_key AND l.column_name = x.column_name
+  GROUP BY x._source_key, x.column_name
+)
+"""
+
+CONTRACT_NOT_NULL_SQL = f"""
+WITH {_FILE_CHECKS}
+SELECT object_key, column_name, null_count FROM checks WHERE NOT nullable
+"""
+
+CONTRACT_UNIQUE_SQL = f"""
+WITH {_FILE_CHECKS}
+SELECT object_key, column_name, duplicate_count FROM checks WHERE is_unique
+"""
+
+CONTRACT_ALLOWED_VALUES_SQL = f"""
+WITH {_FILE_CHECKS}
+SELECT object_key, column_name, invalid_count FROM checks WHERE has_allowed
+"""
+
+CONTRACT_RANGE_SQL = f"""
+WITH {_FILE_CHECKS}
+SELECT object_key, column_name, below_min, above_max FROM checks WHERE has_range
+"""
+
+CONTRACT_PATTERN_SQL = f"""
+WITH {_FILE_CHECKS}
+SELECT object_key, column_name, pattern, violations FROM checks WHERE pattern IS NOT NULL
+"""
+
+_BRONZE_KEYS = " UNION ALL ".join(f"SELECT _source_key FROM {t}" for t in BRONZE_TABLE.values())
+
+CONTRACT_GATE_SQL = f"""
+WITH {_FILE_CHECKS},
+drift AS ({SCHEMA_DRIFT_SQL}),
+ch AS (SELECT object_key, count(*) AS schema_changes, {count_if('is_breaking')} AS breaking_changes
+       FROM drift GROUP BY object_key),
+fl AS (SELECT object_key, sum(CASE WHEN NOT nullable THEN null_count ELSE 0 END
+                              + CASE WHEN is_unique THEN duplicate_count ELSE 0 END
+                              + CASE WHEN has_allowed THEN invalid_count ELSE 0 END
+                              + CASE WHEN has_range THEN below_min + above_max ELSE 0 END) AS failed_records
+       FROM checks GROUP BY object_key),
+tot AS (SELECT _source_key AS object_key, count(*) AS total_records FROM ({_BRONZE_KEYS}) GROUP BY _source_key),
+gf AS (SELECT DISTINCT f.object_key, f.domain, c.contract_name, c.contract_version
+       FROM files f JOIN (SELECT DISTINCT domain, contract_name, contract_version FROM contract_cols) c
+       ON f.domain = c.domain),
+g AS (
+  SELECT gf.*, CAST(coalesce(ch.schema_changes, 0) AS BIGINT) AS schema_changes,
+         CAST(coalesce(ch.breaking_changes, 0) AS BIGINT) AS breaking_changes,
+         CAST(coalesce(tot.total_records, 0) AS BIGINT) AS total_records,
+         CAST(coalesce(fl.failed_records, 0) AS BIGINT) AS failed_records
+  FROM gf LEFT JOIN ch USING (object_key) LEFT JOIN fl USING (object_key) LEFT JOIN tot USING (object_key)
+),
+d AS (
+  SELECT g.*, CASE WHEN breaking_changes > 0
+                        OR coalesce(CAST(failed_records AS DOUBLE) / nullif(total_records, 0), 0) > 0.05
+                   THEN 'quarantine' WHEN failed_records > 0 OR schema_changes > 0 THEN 'alert'
+                   ELSE 'accept' END AS action
+  FROM g
+)
+SELECT object_key, domain, contract_name, contract_version, schema_changes, breaking_changes, total_records,
+       failed_records, action, action <> 'quarantine' AS is_valid
+FROM d
+"""
+
+
+def _domain_rows(domain: str) -> str:
+    """Per Bronze row of a domain: arrival day, file, error and any-rule failure, null cells, key."""
+    conditions = {"DM": DM_RULE_CONDITIONS, "AE": AE_RULE_CONDITIONS, "VS": VS_RULE_CONDITIONS,
+                  "LB": LB_RULE_CONDITIONS}[domain]
+    base = {"DM": _DM_RULE_BASE, "AE": _AE_BASE, "VS": _VS_BASE, "LB": _LB_BASE}[domain]
+    errors = " OR ".join(f"({c})" for _, sev, c in conditions if sev == "error") or "false"
+    anyfail = " OR ".join(f"({c})" for _, _, c in conditions)
+    nulls = " + ".join(
+        f"CASE WHEN {c} IS NULL{f' OR isnan({c})' if c in DOUBLE_COLUMNS else ''} THEN 1 ELSE 0 END"
+        for c in BRONZE_COLUMNS[domain]
+    )
+    key = ", ".join(f"coalesce('v' || CAST({k} AS VARCHAR), 'n')" for k in DOMAIN_KEYS[domain])
+    return (f"SELECT '{domain}' AS domain, CAST(_ingested_at AS DATE) AS metric_date, _source_key, "
+            f"coalesce({errors}, false) AS q, coalesce({anyfail}, false) AS f, {nulls} AS nulls, "
+            f"concat_ws(chr(31), {key}) AS k, {len(BRONZE_COLUMNS[domain])} AS ncols FROM {base}")
+
+
+DOMAIN_METRICS_SQL = f"""
+WITH rows AS ({" UNION ALL ".join(_domain_rows(d) for d in ("DM", "AE", "VS", "LB"))}),
+m AS (
+  SELECT domain, metric_date, count(*) AS received, {count_if('q')} AS quarantined, {count_if('NOT f')} AS passed,
+         sum(nulls) AS null_cells, any_value(ncols) AS ncols, count(DISTINCT k) AS keys
+  FROM rows GROUP BY domain, metric_date
+),
+obs AS ({OBSERVED_SCHEMAS_SQL}),
+drift AS ({SCHEMA_DRIFT_SQL.replace("WITH obs AS (" + OBSERVED_SCHEMAS_SQL + "),", "WITH")}),
+per_file AS (SELECT object_key, count(*) AS n, {count_if('is_breaking')} AS b FROM drift GROUP BY object_key),
+day_files AS (SELECT DISTINCT domain, metric_date, _source_key FROM rows),
+sc AS (SELECT d.domain, d.metric_date, sum(p.n) AS n, sum(p.b) AS b FROM day_files d
+       JOIN per_file p ON p.object_key = d._source_key GROUP BY d.domain, d.metric_date)
+SELECT m.domain, m.metric_date, CAST(m.received AS BIGINT) AS records_received,
+       CAST(m.received - m.quarantined AS BIGINT) AS records_processed, CAST(m.quarantined AS BIGINT) AS records_quarantined,
+       {rnd(div('m.quarantined', 'greatest(m.received, 1)'), 4)} AS quarantine_rate,
+       {rnd(div('m.passed', 'm.received'), 4)} AS validation_pass_rate,
+       {rnd(div('m.null_cells', 'm.received * m.ncols'), 4)} AS null_rate,
+       {rnd(div('m.received - m.keys', 'm.received'), 4)} AS duplicate_rate,
+       CAST(coalesce(sc.n, 0) AS BIGINT) AS schema_changes_detected,
+       CAST(coalesce(sc.b, 0) AS BIGINT) AS breaking_changes_detected
+FROM m LEFT JOIN sc ON sc.domain = m.domain AND sc.metric_date = m.metric_date
+"""
+
+STREAMING_DOMAIN_METRICS_SQL = f"""
+SELECT domain, metric_date, records_received, records_quarantined, records_processed, quarantine_rate
+FROM ({DOMAIN_METRICS_SQL})
+"""
+
+WEEKLY_KPIS_SQL = f"""
+WITH dm AS ({DOMAIN_METRICS_SQL}),
+fr AS ({FRESHNESS_SLO_SQL}),
+w AS (
+  SELECT CAST(date_trunc('week', metric_date) AS DATE) AS period_start, sum(records_received) AS rec,
+         sum(records_processed) AS proc, sum(records_quarantined) AS quar,
+         sum(validation_pass_rate * records_received) AS weighted,
+         {div(count_if('validation_pass_rate >= 0.98'), 'count(*)')} AS quality,
+         sum(schema_changes_detected) AS sc, sum(breaking_changes_detected) AS bc
+  FROM dm GROUP BY 1
+),
+f AS (SELECT CAST(date_trunc('week', arrival_date) AS DATE) AS period_start,
+             {div(count_if('freshness_slo_met'), 'count(*)')} AS fresh FROM fr GROUP BY 1)
+SELECT w.period_start, CAST(rec AS BIGINT) AS total_received, CAST(proc AS BIGINT) AS total_processed,
+       CAST(quar AS BIGINT) AS total_quarantined, {rnd(f"coalesce({div('weighted', 'rec')}, 0)", 4)} AS pass_rate,
+       {rnd('f.fresh', 4)} AS freshness_compliance, {rnd('quality', 4)} AS quality_slo_compliance,
+       {rnd(div('quar', 'greatest(proc, 1)'), 4)} AS quarantine_rate,
+       CAST(sc AS BIGINT) AS schema_changes, CAST(bc AS BIGINT) AS breaking_changes
+FROM w LEFT JOIN f ON f.period_start = w.period_start
+"""
+
+QUALITY_ALERTS_SQL = f"""
+WITH wk AS ({WEEKLY_KPIS_SQL}),
+fr AS ({FRESHNESS_SLO_SQL}),
+late AS (SELECT CAST(date_trunc('week', arrival_date) AS DATE) AS period_start,
+                list_sort(list_distinct(list(domain))) AS late FROM fr WHERE NOT freshness_slo_met GROUP BY 1)
+SELECT wk.period_start, 'freshness' AS alert_type, freshness_compliance AS value, coalesce(late.late, []) AS late_domains
+  FROM wk LEFT JOIN late ON late.period_start = wk.period_start WHERE freshness_compliance < 0.95
+UNION ALL
+SELECT period_start, 'breaking_change', CAST(breaking_changes AS DOUBLE), [] FROM wk WHERE breaking_changes > 0
+UNION ALL
+SELECT period_start, 'quarantine', {div('total_quarantined', 'total_received')}, [] FROM wk
+  WHERE {div('total_quarantined', 'total_received')} > 0.05
+"""
+
+QUALITY_TRENDS_SQL = f"""
+WITH wk AS ({WEEKLY_KPIS_SQL}),
+l AS (SELECT period_start, total_received, pass_rate, quarantine_rate,
+             lag(total_received) OVER (ORDER BY period_start) AS pr, lag(pass_rate) OVER (ORDER BY period_start) AS pp,
+             lag(quarantine_rate) OVER (ORDER BY period_start) AS pq FROM wk),
+c AS (SELECT period_start, {div('total_received - pr', 'pr')} * 100 AS vol, (pass_rate - pp) * 100 AS qual,
+             (quarantine_rate - pq) * 100 AS quar, pr IS NOT NULL AS has_prev FROM l)
+SELECT period_start, {rnd('vol', 1)} AS volume_change_pct, {rnd('qual', 2)} AS quality_change,
+       {rnd('quar', 1)} AS quarantine_change,
+       CASE WHEN NOT has_prev OR vol IS NULL THEN NULL WHEN vol > 5 THEN 'increasing' WHEN vol < -5 THEN 'decreasing'
+            ELSE 'stable' END AS volume_trend,
+       CASE WHEN qual IS NULL THEN NULL WHEN qual > 0.5 THEN 'improving' WHEN qual < -0.5 THEN 'degrading'
+            ELSE 'stable' END AS quality_trend
+FROM c
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH wk AS ({WEEKLY_KPIS_SQL}),
+h AS (SELECT *, CASE WHEN pass_rate >= 0.98 AND freshness_compliance >= 0.95 THEN 'HEALTHY'
+                     WHEN pass_rate >= 0.95 AND freshness_compliance >= 0.90 THEN 'WARNING' ELSE 'CRITICAL' END AS hs
+      FROM wk)
+SELECT period_start, 'pass_rate' AS kpi, pass_rate AS value, 0.98 AS target, coalesce(pass_rate >= 0.98, false) AS met,
+       hs AS health_status FROM h
+UNION ALL SELECT period_start, 'quarantine_rate', quarantine_rate, 0.05, coalesce(quarantine_rate < 0.05, false), hs FROM h
+UNION ALL SELECT period_start, 'freshness_compliance', freshness_compliance, 0.95,
+                 coalesce(freshness_compliance >= 0.95, false), hs FROM h
+UNION ALL SELECT period_start, 'quality_slo_compliance', quality_slo_compliance, 0.95,
+                 coalesce(quality_slo_compliance >= 0.95, false), hs FROM h
+"""
+
+
+def _profile(domain: str) -> str:
+    table = BRONZE_TABLE[domain]
+    cols = list(BRONZE_COLUMNS[domain]) + ["_source_key", "_line", "_ingested_at"]
+    parts = []
+    for c in cols:
+        v = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if c in DOUBLE_COLUMNS else c
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+                     f"CAST({len(cols)} AS INTEGER) AS column_count, {count_if(f'{v} IS NULL')} AS null_count, "
+                     f"CAST(count(DISTINCT {v}) AS BIGINT) AS distinct_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+DATASET_PROFILE_SQL = " UNION ALL ".join(_profile(d) for d in ("DM", "AE", "VS", "LB"))
+
+
+def _failed_ids(domain: str) -> str:
+    conditions = {"DM": DM_RULE_CONDITIONS, "AE": AE_RULE_CONDITIONS, "VS": VS_RULE_CONDITIONS,
+                  "LB": LB_RULE_CONDITIONS}[domain]
+    base = {"DM": _DM_RULE_BASE, "AE": _AE_BASE, "VS": _VS_BASE, "LB": _LB_BASE}[domain]
+    parts = []
+    for name, _, cond in conditions:
+        parts.append(f"SELECT '{domain}' AS domain, '{name}' AS rule_name, {count_if(cond)} AS failed_count, "
+                     f"coalesce(list(CASE WHEN {cond} THEN USUBJID END ORDER BY USUBJID ASC NULLS LAST) "
+                     f"FILTER (WHERE {cond}), [])[1:100] AS failed_ids FROM {base}")
+    return " UNION ALL ".join(parts)
+
+
+FAILED_RECORD_IDS_SQL = " UNION ALL ".join(_failed_ids(d) for d in ("DM", "AE", "VS", "LB"))
+
+
+def _quarantined(domain: str) -> str:
+    conditions = {"DM": DM_RULE_CONDITIONS, "AE": AE_RULE_CONDITIONS, "VS": VS_RULE_CONDITIONS,
+                  "LB": LB_RULE_CONDITIONS}[domain]
+    base = {"DM": _DM_RULE_BASE, "AE": _AE_BASE, "VS": _VS_BASE, "LB": _LB_BASE}[domain]
+
+    def names(sev: str) -> str:
+        chosen = sorted((n, c) for n, s_, c in conditions if s_ == sev)
+        if not chosen:
+            return "CAST([] AS VARCHAR[])"
+        items = ", ".join(f"CASE WHEN coalesce({c}, false) THEN '{n}' END" for n, c in chosen)
+        return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+    return (f"SELECT '{domain}' AS domain, _source_key, _line, USUBJID, {names('error')} AS error_rules, "
+            f"{names('warning')} AS warning_rules FROM {base}")
+
+
+QUARANTINE_SPLIT_SQL = ("SELECT * FROM (" + " UNION ALL ".join(_quarantined(d) for d in ("DM", "AE", "VS", "LB"))
+                        + ") WHERE len(error_rules) > 0")
+
+VALIDATE_AND_QUARANTINE_SQL = f"""
+WITH r AS (
+  SELECT 'DM' AS domain, * FROM ({RULES_DM_SQL}) UNION ALL SELECT 'AE', * FROM ({RULES_AE_SQL})
+  UNION ALL SELECT 'VS', * FROM ({RULES_VS_SQL}) UNION ALL SELECT 'LB', * FROM ({RULES_LB_SQL})
+),
+q AS (SELECT domain, count(*) AS n FROM ({QUARANTINE_SPLIT_SQL}) GROUP BY domain),
+s AS (
+  SELECT domain, CAST(count(*) AS INTEGER) AS total_checks, CAST(sum(CASE WHEN passed THEN 1 ELSE 0 END) AS INTEGER)
+           AS passed_checks,
+         CAST(sum(CASE WHEN NOT passed THEN 1 ELSE 0 END) AS INTEGER) AS failed_checks,
+         CAST(sum(CASE WHEN NOT passed AND severity = 'error' THEN 1 ELSE 0 END) AS INTEGER) AS error_failures,
+         CAST(sum(CASE WHEN NOT passed AND severity = 'warning' THEN 1 ELSE 0 END) AS INTEGER) AS warning_failures,
+         max(records_checked) AS records_checked
+  FROM r GROUP BY domain
+)
+SELECT s.domain, CASE WHEN error_failures > 0 THEN 'failed' WHEN warning_failures > 0 THEN 'passed_with_warnings'
+                      ELSE 'passed' END AS status,
+       total_checks, passed_checks, failed_checks, error_failures, warning_failures, CAST(records_checked AS BIGINT)
+         AS records_checked, CAST(coalesce(q.n, 0) AS BIGINT) AS records_quarantined
+FROM s LEFT JOIN q ON q.domain = s.domain
+"""
+
+BRONZE_TO_SILVER_SQL = f"""
+SELECT 'bronze_to_silver' AS job_name, {RUN_TS} AS run_ts, 'dev' AS environment,
+       (SELECT count(*) FROM ({SILVER_DM_SQL})) AS dm_rows, (SELECT count(*) FROM ({SILVER_AE_SQL})) AS ae_rows,
+       (SELECT count(*) FROM ({SILVER_VS_SQL})) AS vs_rows, (SELECT count(*) FROM ({SILVER_LB_SQL})) AS lb_rows
+"""
+
+SILVER_TO_GOLD_SQL = f"""
+WITH {_FACT_CTES}
+SELECT 'dim_subject' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim
+UNION ALL SELECT 'dim_site', count(*) FROM (SELECT DISTINCT site_id, country FROM dim)
+UNION ALL SELECT 'fact_adverse_events', count(*) FROM fae
+UNION ALL SELECT 'fact_vital_signs', count(*) FROM fvs
+UNION ALL SELECT 'fact_lab_results', count(*) FROM flb
+UNION ALL SELECT 'summary_subjects_by_site', count(*) FROM (SELECT DISTINCT site_id, treatment_arm FROM dim)
+"""
+
+EXPORT_DOMAINS_SQL = f"""
+WITH dm AS ({SILVER_DM_SQL}), ae AS ({SILVER_AE_SQL}), vs AS ({SILVER_VS_SQL}), lb AS ({SILVER_LB_SQL}),
+lists AS (SELECT coalesce(list_sort(list_distinct(list(SITEID))), []) AS sites,
+                 coalesce(list_sort(list_distinct(list(ARM))), []) AS arms FROM dm),
+c AS (
+  SELECT 'DM' AS domain, count(*) AS row_count, count(DISTINCT USUBJID) AS subject_count FROM dm
+  UNION ALL SELECT 'AE', count(*), count(DISTINCT USUBJID) FROM ae
+  UNION ALL SELECT 'VS', count(*), count(DISTINCT USUBJID) FROM vs
+  UNION ALL SELECT 'LB', count(*), count(DISTINCT USUBJID) FROM lb
+)
+SELECT domain, CAST(row_count AS BIGINT) AS row_count, CAST(subject_count AS BIGINT) AS subject_count, sites, arms
+FROM c, lists WHERE row_count > 0
+"""
