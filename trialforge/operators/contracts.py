@@ -234,12 +234,17 @@ def _as_number(c: Column, dtype: T.DataType | None) -> Column:
     return c.cast(T.DoubleType())
 
 
-def file_value_checks(bronze: DataFrame, contract: Contract) -> DataFrame:
-    """Per delivered file (`_source_key`) and contract column: every value-check count.
+ALL_CHECKS = ("not_null", "unique", "allowed", "range", "pattern")
 
-    One grouped aggregate over the Bronze table gives all counts for all
+
+def file_value_checks(bronze: DataFrame, contract: Contract, kinds: Sequence[str] = ALL_CHECKS) -> DataFrame:
+    """Per delivered file (`_source_key`) and contract column: the value-check counts of `kinds`.
+
+    One grouped aggregate over the Bronze table gives the counts for all
     columns; its rows (one per file) are then unpivoted to one row per column.
     Uniqueness counts repeats after the first, null counting as one value.
+    Checks not asked for are constant zeros, so their aggregates (notably the
+    distinct counts behind uniqueness) are never computed.
     """
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     entries = []
@@ -247,20 +252,22 @@ def file_value_checks(bronze: DataFrame, contract: Contract) -> DataFrame:
         value, dtype = _value(bronze, spec.name)
         text = value.cast(T.StringType())
         number = _as_number(value, dtype)
-        aggs.append(count_where(value.isNull()).alias(f"n{i}"))
-        if spec.unique:
+        zero = F.lit(0).cast(T.LongType())
+        aggs.append((count_where(value.isNull()) if "not_null" in kinds else zero).alias(f"n{i}"))
+        if spec.unique and "unique" in kinds:
             aggs.append((F.count(F.lit(1)) - F.count_distinct(F.struct(value.alias("v")))).alias(f"u{i}"))
         else:
             aggs.append(F.lit(0).cast(T.LongType()).alias(f"u{i}"))
-        if spec.allowed_values is not None:
+        if spec.allowed_values is not None and "allowed" in kinds:
             aggs.append(count_where(text.isNotNull() & ~text.isin(*spec.allowed_values)).alias(f"a{i}"))
         else:
             aggs.append(F.lit(0).cast(T.LongType()).alias(f"a{i}"))
-        lo = count_where(number < F.lit(spec.min_value)) if spec.min_value is not None else F.lit(0).cast("long")
-        hi = count_where(number > F.lit(spec.max_value)) if spec.max_value is not None else F.lit(0).cast("long")
+        ranged = "range" in kinds
+        lo = count_where(number < F.lit(spec.min_value)) if ranged and spec.min_value is not None else zero
+        hi = count_where(number > F.lit(spec.max_value)) if ranged and spec.max_value is not None else zero
         aggs.append(lo.alias(f"lo{i}"))
         aggs.append(hi.alias(f"hi{i}"))
-        if spec.pattern is not None:
+        if spec.pattern is not None and "pattern" in kinds:
             anchored = f"^(?:{spec.pattern})"
             aggs.append(count_where(text.isNotNull() & ~text.rlike(anchored)).alias(f"p{i}"))
         else:
