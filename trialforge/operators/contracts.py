@@ -290,8 +290,17 @@ def file_value_checks(bronze: DataFrame, contract: Contract, kinds: Sequence[str
         )
     per_file = bronze.groupBy(F.col("_source_key").alias("object_key")).agg(*aggs)
     return per_file.select(
-        "object_key", F.col("_rows").alias("total_records"), F.explode(F.array(*entries)).alias("e")
-    ).select("object_key", "total_records", "e.*")
+        "object_key", F.col("_rows").alias("total_records"), F.array(*entries).alias("checks")
+    )
+
+
+def explode_checks(per_file: DataFrame) -> DataFrame:
+    """One row per file and contract column from `file_value_checks` output."""
+    return per_file.select("object_key", "total_records", F.explode("checks").alias("e"), *[
+        c for c in per_file.columns if c not in ("object_key", "total_records", "checks")
+    ]).select("object_key", "total_records", "e.*", *[
+        c for c in per_file.columns if c not in ("object_key", "total_records", "checks")
+    ])
 
 
 def checks_for_listed_columns(checks: DataFrame, delivery_columns: DataFrame) -> DataFrame:
