@@ -209,3 +209,54 @@ def test_streaming_metrics_restart_equals_one_pass(spark, sf0001, run_dir):
     got = spark_rows(streamed_metrics(spark, f"{run_dir}/out").select(
         "domain", "metric_date", "records_received", "records_quarantined", "records_processed", "quarantine_rate"))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _single_file(df, fmt, target, **options):
+    """Write `df` as one file of `fmt` at `target` (a landed object key under a bucket folder)."""
+    import glob
+    import os
+    import tempfile
+
+    tmp = tempfile.mkdtemp(prefix="run-one-")
+    writer = df.coalesce(1).write.mode("overwrite").format(fmt)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save(f"{tmp}/out")
+    part = [f for f in glob.glob(f"{tmp}/out/part-*") if not f.endswith(".crc")][0]
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.replace(part, target)
+    return os.path.getsize(target)
+
+
+def test_landing_stream_reads_csv_json_parquet_and_xml_files(spark, run_dir):
+    import os
+
+    from trialforge.streaming.landing import rows_from_landed_files
+
+    rows = spark.createDataFrame(
+        [("S-1", "HR", "72", "2024-01-01"), ("S-2", "SYSBP", "120", None), ("S-3", None, "x", "2024-01-03")],
+        "USUBJID string, VSTESTCD string, VSORRES string, VSDTC string",
+    )
+    bucket = f"{run_dir}/bucket"
+    keys = {
+        "csv": ("landing/edc/vs/a.csv", {"header": "true"}),
+        "json": ("landing/edc/vs/b.json", {}),
+        "parquet": ("landing/edc/vs/c.parquet", {}),
+        "xml": ("landing/edc/vs/d.xml", {"rowTag": "row", "rootTag": "rows"}),
+    }
+    listing = []
+    for fmt, (key, options) in keys.items():
+        size = _single_file(rows, fmt, f"{bucket}/{key}", **options)
+        listing.append((key, "bucket", size, dt.datetime(2024, 1, 2, 8, 30, tzinfo=dt.timezone.utc), "e", "STANDARD"))
+    listing.append(("landing/edc/vs/e.exe", "bucket", 10, dt.datetime(2024, 1, 2, 9, tzinfo=dt.timezone.utc), "e", "S"))
+    spark.createDataFrame(listing, LISTING_SCHEMA).coalesce(1).write.parquet(f"{run_dir}/listing")
+    q = start_incremental_landing(spark, f"{run_dir}/listing", rows_from_landed_files(bucket), f"{run_dir}/out",
+                                  f"{run_dir}/ckpt")
+    q.awaitTermination()
+    landed = {r.object_key: r.rows_ingested for r in landed_objects(spark, f"{run_dir}/out").collect()}
+    assert landed == {key: 3 for key, _ in keys.values()}
+    bronze = spark.read.parquet(f"{run_dir}/out/bronze/vs")
+    got = sorted((r.USUBJID, r.VSTESTCD, str(r.VSORRES)) for r in bronze.collect())
+    expected = sorted((r.USUBJID, r.VSTESTCD, r.VSORRES) for r in rows.collect()) * 4
+    assert got == sorted(expected)
+    assert os.path.isdir(f"{run_dir}/out/dead_letters")

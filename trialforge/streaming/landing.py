@@ -11,6 +11,8 @@ flagged as freshness-SLO breaches and landed like any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +43,48 @@ def _earlier_registry(spark: SparkSession, out_dir: str, epoch_id: int) -> DataF
     return reg.filter(F.col("epoch") < epoch_id)
 
 
-def land_batch(batch: DataFrame, epoch_id: int, bronze: dict[str, DataFrame], out_dir: str) -> None:
+RowsOf = Callable[[DataFrame], dict[str, DataFrame]]
+
+DOMAIN_OF_SEGMENT = {"dm": "DM", "ae": "AE", "vs": "VS", "lb": "LB"}
+
+
+def rows_from_landed_files(root: str, xml_row_tag: str = "row") -> RowsOf:
+    """Read the accepted objects of a micro-batch from the landing bucket, per domain and format.
+
+    Only the batch's own files are read (their keys are the batch's listing
+    rows), so the work of a batch grows with its files, not with Bronze.
+    """
+    from trialforge.plans.ingestion import read_landed_files
+
+    def read(accepted: DataFrame) -> dict[str, DataFrame]:
+        keys = accepted.select("object_key", "domain").collect()
+        out: dict[str, DataFrame] = {}
+        for segment, domain in DOMAIN_OF_SEGMENT.items():
+            by_format: dict[str, list[str]] = {}
+            for r in keys:
+                if (r["domain"] or "").lower() == segment:
+                    ext = r["object_key"].rsplit(".", 1)[-1].lower()
+                    by_format.setdefault(ext, []).append(f"{root.rstrip('/')}/{r['object_key']}")
+            if by_format:
+                df = read_landed_files(accepted.sparkSession, by_format, xml_row_tag)
+                prefix = root.rstrip("/") + "/"
+                out[domain] = df.withColumn("_source_key", F.regexp_replace("_source_key", rf"^.*?\Q{prefix}\E", ""))
+        return out
+
+    return read
+
+
+def rows_from_tables(bronze: dict[str, DataFrame]) -> RowsOf:
+    """Take a batch's rows from already parsed tables keyed by `_source_key` (the landed object's key)."""
+
+    def read(accepted: DataFrame) -> dict[str, DataFrame]:
+        keys = accepted.select(F.col("object_key").alias("_source_key"))
+        return {domain: rows.join(keys, "_source_key", "left_semi") for domain, rows in bronze.items()}
+
+    return read
+
+
+def land_batch(batch: DataFrame, epoch_id: int, rows_of: RowsOf, out_dir: str) -> None:
     """Land one micro-batch of listing rows: gate, skip objects already landed, write rows and registry."""
     spark = batch.sparkSession
     gated = listing_gate(batch)
@@ -49,13 +92,13 @@ def land_batch(batch: DataFrame, epoch_id: int, bronze: dict[str, DataFrame], ou
     accepted = gated.filter(F.col("reason").isNull()).dropDuplicates(["object_key"])
     if earlier is not None:
         accepted = accepted.join(earlier.select("object_key"), "object_key", "left_anti")
-    keys = accepted.select(F.col("object_key").alias("_source_key"))
     counts = []
-    for domain, rows in bronze.items():
-        landed = rows.join(keys, "_source_key", "left_semi")
+    for domain, landed in rows_of(accepted).items():
         landed.write.mode("overwrite").parquet(f"{out_dir}/bronze/{domain.lower()}/epoch={epoch_id}")
         counts.append(spark.read.parquet(f"{out_dir}/bronze/{domain.lower()}/epoch={epoch_id}")
                       .groupBy("_source_key").agg(F.count(F.lit(1)).alias("n")))
+    if not counts:
+        counts.append(spark.createDataFrame([], "_source_key string, n bigint"))
     per_file = counts[0]
     for c in counts[1:]:
         per_file = per_file.unionByName(c)
@@ -73,16 +116,23 @@ def land_batch(batch: DataFrame, epoch_id: int, bronze: dict[str, DataFrame], ou
     )
 
 
-def start_incremental_landing(spark: SparkSession, listing_dir: str, bronze: dict[str, DataFrame], out_dir: str,
-                              checkpoint_dir: str, max_files_per_trigger: int = 1,
+def start_incremental_landing(spark: SparkSession, listing_dir: str, rows_of: RowsOf | dict[str, DataFrame],
+                              out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
                               available_now: bool = True) -> StreamingQuery:
-    """Start the landing stream over a folder of listing files (Parquet with the listing schema)."""
+    """Start the landing stream over a folder of listing files (Parquet with the listing schema).
+
+    `rows_of` gives a batch's rows per domain: `rows_from_landed_files(root)`
+    reads the objects from the bucket; a dict of parsed tables is taken as
+    `rows_from_tables`.
+    """
+    if isinstance(rows_of, dict):
+        rows_of = rows_from_tables(rows_of)
     stream = (
         spark.readStream.schema(LISTING_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(listing_dir)
     )
-    writer = stream.writeStream.foreachBatch(lambda df, epoch: land_batch(df, epoch, bronze, out_dir)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, epoch: land_batch(df, epoch, rows_of, out_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
