@@ -177,6 +177,21 @@ def any_failure(outcomes: Sequence[RuleOutcome]) -> Column:
     return out
 
 
+def tag_failures(flagged: DataFrame, outcomes: Sequence[RuleOutcome]) -> DataFrame:
+    """Replace the per-rule flags by `error_rules`, `warning_rules` and `held` (fails an error rule).
+
+    Writing this one frame partitioned by `held` stores the clean and the
+    quarantined rows in a single pass over the input.
+    """
+    flag_cols = [flag_name(o.rule) for o in outcomes]
+    tagged = flagged.select(
+        *[c for c in flagged.columns if c not in flag_cols],
+        failed_names(outcomes, ERROR).alias("error_rules"),
+        failed_names(outcomes, WARNING).alias("warning_rules"),
+    )
+    return tagged.withColumn("held", F.size("error_rules") > 0)
+
+
 def quarantine_split(flagged: DataFrame, outcomes: Sequence[RuleOutcome]) -> tuple[DataFrame, DataFrame]:
     """Split flagged rows into clean rows (no error failure) and quarantined rows.
 

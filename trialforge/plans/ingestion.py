@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trialforge.functions.columns import run_ts_literal, utc_date
 from trialforge.operators import ingest as I
-from trialforge.sources.storage import fresh_dir, path_exists, write_json, write_parquet
+from trialforge.sources.storage import fresh_dir, path_exists, read_written, write_json, write_parquet
 from trialforge.sources.tables import BRONZE_TABLES, read_table
 
 BRONZE_BUCKET = "trialdata-lake"
@@ -41,7 +41,7 @@ def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dat
     """
     m = manifest(spark, tables_dir, run_ts)
     write_parquet(m, f"{out_dir}/manifest", mode="overwrite")
-    m = spark.read.parquet(f"{out_dir}/manifest")
+    m = read_written(spark, f"{out_dir}/manifest", m)
     # One landing per object: a redelivered notice (same key and size, later event time)
     # gets its own ingestion id but does not land the object again.
     first = Window.partitionBy("source_key", "size_bytes").orderBy("event_time", "notice_id", "record_index")

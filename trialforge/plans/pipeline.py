@@ -21,7 +21,7 @@ from trialforge.operators.lineage import step_records
 from trialforge.operators.privacy import erase_subjects
 from trialforge.operators.rule_packs import rule_pack
 from trialforge.plans.governance import gate_results
-from trialforge.sources.storage import fresh_dir, write_json, write_parquet
+from trialforge.sources.storage import fresh_dir, read_written, write_json, write_parquet
 from trialforge.sources.tables import BRONZE_TABLES, DOMAINS, read_optional, read_table
 
 RUN_METRICS_SCHEMA = "job_name string, run_ts timestamp, environment string, dm_rows bigint, ae_rows bigint, " \
@@ -49,9 +49,15 @@ def silver_domain(spark: SparkSession, tables_dir: str, domain: str, out_dir: st
                   run_ts: datetime | None = None) -> DataFrame:
     """Conform and write one Silver domain; return the rows as written, in Silver column order."""
     out = out_dir or fresh_dir(spark, f"silver-{domain.lower()}")
-    write_silver_domain(spark, read_table(spark, tables_dir, BRONZE_TABLES[domain]), domain, out, run_ts)
+    bronze = read_table(spark, tables_dir, BRONZE_TABLES[domain])
+    write_silver_domain(spark, bronze, domain, out, run_ts)
     cols = list(silver.SPECS[domain].columns) + ["PROCESSING_TS", "PROCESSING_DATE"]
-    return spark.read.parquet(f"{out}/silver/{domain.lower()}").select(*cols)
+    return read_silver(spark, f"{out}/silver/{domain.lower()}", bronze, domain).select(*cols)
+
+
+def read_silver(spark: SparkSession, path: str, bronze: DataFrame, domain: str) -> DataFrame:
+    """Read back one written Silver domain with its schema (an empty domain reads as empty)."""
+    return read_written(spark, path, silver.conform(bronze, silver.SPECS[domain]))
 
 
 def write_silver(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: datetime | None = None) -> dict[str, int]:
@@ -100,11 +106,11 @@ def write_gold(spark: SparkSession, silver_frames: dict[str, DataFrame], out_dir
     counts: dict[str, int] = {}
     dim = gold.dim_subject(silver_frames["DM"], run_ts)
     counts["dim_subject"] = _observed_write(dim, f"{out_dir}/gold/dim_subject", None, "dim_subject")
-    written_dim = spark.read.parquet(f"{out_dir}/gold/dim_subject")
+    written_dim = read_written(spark, f"{out_dir}/gold/dim_subject", dim)
     check_unique_keys(written_dim, "subject_key", ["usubjid"])
     site = gold.dim_site(written_dim, run_ts)
     counts["dim_site"] = _observed_write(site, f"{out_dir}/gold/dim_site", None, "dim_site")
-    check_unique_keys(spark.read.parquet(f"{out_dir}/gold/dim_site"), "site_key", ["site_id", "country"])
+    check_unique_keys(read_written(spark, f"{out_dir}/gold/dim_site", site), "site_key", ["site_id", "country"])
     facts = {
         "fact_adverse_events": gold.fact_adverse_events(silver_frames["AE"], written_dim, run_ts),
         "fact_vital_signs": gold.fact_vital_signs(silver_frames["VS"], written_dim, run_ts),
@@ -124,7 +130,8 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or fresh_dir(spark, "silver-to-gold")
     ts = run_ts or DEFAULT_RUN_TS
     write_silver(spark, tables_dir, out, ts)
-    frames = {d: spark.read.parquet(f"{out}/silver/{d.lower()}") for d in DOMAINS}
+    frames = {d: read_silver(spark, f"{out}/silver/{d.lower()}", read_table(spark, tables_dir, BRONZE_TABLES[d]), d)
+              for d in DOMAINS}
     counts = write_gold(spark, frames, out, ts)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
@@ -144,7 +151,8 @@ def rebuild_with_erasure(spark: SparkSession, tables_dir: str, out_dir: str | No
     for domain in DOMAINS:
         conformed = silver.conform(read_table(spark, tables_dir, BRONZE_TABLES[domain]), silver.SPECS[domain], ts)
         write_parquet(erase_subjects(conformed, requests), f"{out}/silver/{domain.lower()}", ["PROCESSING_DATE"])
-    frames = {d: spark.read.parquet(f"{out}/silver/{d.lower()}") for d in DOMAINS}
+    frames = {d: read_silver(spark, f"{out}/silver/{d.lower()}", read_table(spark, tables_dir, BRONZE_TABLES[d]), d)
+              for d in DOMAINS}
     write_gold(spark, frames, out, ts)
     cols = list(silver.SPECS["DM"].columns) + ["PROCESSING_TS", "PROCESSING_DATE"]
     return frames["DM"].select(*cols)
@@ -173,32 +181,33 @@ def study_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     silver_frames = {}
     for domain in DOMAINS:
         bronze = read_table(spark, tables_dir, BRONZE_TABLES[domain])
-        held_files = held.filter(F.col("domain") == domain).select("_source_key")
-        accepted = bronze.join(held_files, "_source_key", "left_anti")
+        held_files = held.filter(F.col("domain") == domain).select("_source_key", F.lit(True).alias("_held_file"))
+        marked = bronze.join(held_files, "_source_key", "left")
+        accepted = marked.filter(F.col("_held_file").isNull()).drop("_held_file")
         flagged, outcomes = R.flag_rows(accepted, rule_pack(domain))
-        clean, bad = R.quarantine_split(flagged, outcomes)
-        write_parquet(bad, f"{out}/quarantine/rules/{domain.lower()}")
+        d = domain.lower()
+        tagged = R.tag_failures(flagged, outcomes)
+        write_parquet(tagged, f"{out}/rules/{d}", ["held"])
+        clean_rows = read_written(spark, f"{out}/rules/{d}", tagged).filter(~F.col("held")).select(*bronze.columns)
         spec = silver.SPECS[domain]
-        kept_cols = [c for c in bronze.columns]
-        clean_rows = clean.select(*kept_cols, "warning_rules")
-        write_parquet(silver.silver_rejects(clean_rows.drop("warning_rules"), spec, ts),
-                      f"{out}/quarantine/silver/{domain.lower()}")
-        silver_rows = silver.conform(clean_rows.drop("warning_rules"), spec, ts)
-        n_silver = _observed_write(silver_rows, f"{out}/silver/{domain.lower()}", ["PROCESSING_DATE"],
-                                   f"refresh_silver_{domain.lower()}")
-        silver_frames[domain] = spark.read.parquet(f"{out}/silver/{domain.lower()}")
-        files = bronze.select("_source_key").distinct()
-        n_files = files.join(held_files, "_source_key", "left_anti").count()
+        write_parquet(silver.silver_rejects(clean_rows, spec, ts), f"{out}/quarantine/silver/{d}")
+        n_silver = _observed_write(silver.conform(clean_rows, spec, ts), f"{out}/silver/{d}", ["PROCESSING_DATE"],
+                                   f"refresh_silver_{d}")
+        silver_frames[domain] = read_silver(spark, f"{out}/silver/{d}", bronze, domain)
+        counts = marked.agg(
+            F.count_distinct(F.when(F.col("_held_file").isNull(), F.col("_source_key"))).alias("files"),
+            F.count(F.when(F.col("_held_file").isNull(), F.lit(1))).alias("received"),
+        ).first()
         n_held = gate.filter((F.col("domain") == domain) & (F.col("action") == "quarantine")).count()
-        received = accepted.count()
-        accounting.append((domain, n_files, n_held, received, received - n_silver, n_silver))
+        received = int(counts["received"])
+        accounting.append((domain, int(counts["files"]), n_held, received, received - n_silver, n_silver))
     gold_counts = write_gold(spark, silver_frames, out, ts)
     steps = []
     for domain, _, _, received, rejected, kept in accounting:
         d = domain.lower()
         steps.append((f"validation:{d}", "validation", "job:study_refresh",
                       [(f"{tables_dir}/{BRONZE_TABLES[domain]}.parquet", "bronze", received)],
-                      [(f"{out}/silver/{d}", "silver", kept), (f"{out}/quarantine/rules/{d}", "quarantine", rejected)],
+                      [(f"{out}/silver/{d}", "silver", kept), (f"{out}/rules/{d}/held=true", "quarantine", rejected)],
                       rejected))
         steps.append((f"promotion:{d}", "promotion", "job:study_refresh", [(f"{out}/silver/{d}", "silver", kept)],
                       [(f"{out}/gold/{GOLD_TABLE_OF[domain]}", "gold", gold_counts[GOLD_TABLE_OF[domain]])], 0))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialforge.operators import gold, reports, silver
 from trialforge.plans import pipeline
 from trialforge.plans.layers import StudyLayers
-from trialforge.sources.storage import fresh_dir, write_parquet
+from trialforge.sources.storage import fresh_dir, read_written, write_parquet
 
 
 def silver_dm(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
@@ -102,7 +102,7 @@ def dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     write_parquet(calendar, f"{out}/dim_date")
     for name, (fact, date_column) in facts.items():
         write_parquet(gold.with_date_and_site_keys(fact, date_column, layers.dim_subject), f"{out}/{name}_keyed")
-    return spark.read.parquet(f"{out}/dim_date").select(*calendar.columns)
+    return read_written(spark, f"{out}/dim_date", calendar).select(*calendar.columns)
 
 
 def enrollment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

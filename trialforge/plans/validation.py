@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trialforge.operators import rules as R
 from trialforge.operators.rule_packs import rule_pack
-from trialforge.sources.storage import fresh_dir, write_json, write_parquet
+from trialforge.sources.storage import fresh_dir, read_written, write_json, write_parquet
 from trialforge.sources.tables import DOMAINS, read_bronze
 
 RESULT_COLUMNS = ["rule_name", "severity", "passed", "records_checked", "records_failed", "failure_percentage"]
@@ -126,19 +126,23 @@ def quarantined_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
 def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold back every Bronze row failing an error rule; warnings travel on as flags.
 
-    Writes the clean rows (with warning flags, per domain) and the quarantined
-    rows (with their error rules) under `out_dir`, then returns the quarantined
-    rows as written.
+    Writes every Bronze row once per domain under `rows/<domain>`, partitioned
+    by `held`: `held=false` are the clean rows with their warning flags,
+    `held=true` the quarantined rows with the error rules they fail. Returns
+    the quarantined rows as written.
     """
     out = out_dir or fresh_dir(spark, "quarantine")
+    held = []
     for domain in DOMAINS:
         flagged, outcomes = R.flag_rows(read_bronze(spark, tables_dir, domain), rule_pack(domain))
-        clean, bad = R.quarantine_split(flagged, outcomes)
-        write_parquet(clean, f"{out}/clean/{domain.lower()}")
-        write_parquet(bad, f"{out}/quarantined/domain={domain}")
-    written = spark.read.option("basePath", f"{out}/quarantined").parquet(
-        *[f"{out}/quarantined/domain={d}" for d in DOMAINS])
-    return written.select("domain", "_source_key", "_line", "USUBJID", "error_rules", "warning_rules")
+        tagged = R.tag_failures(flagged, outcomes)
+        write_parquet(tagged, f"{out}/rows/{domain.lower()}", ["held"])
+        held.append(read_written(spark, f"{out}/rows/{domain.lower()}", tagged).filter(F.col("held")).select(
+            F.lit(domain).alias("domain"), "_source_key", "_line", "USUBJID", "error_rules", "warning_rules"))
+    written = held[0]
+    for h in held[1:]:
+        written = written.unionByName(h)
+    return written
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,9 +169,7 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
         flagged, outcomes = R.flag_rows(read_bronze(spark, tables_dir, domain), rule_pack(domain))
         write_parquet(R.rule_results(flagged, outcomes).withColumn("domain", F.lit(domain)),
                       f"{out}/rule_results", ["domain"], mode="append")
-        clean, bad = R.quarantine_split(flagged, outcomes)
-        write_parquet(clean, f"{out}/clean/{domain.lower()}")
-        write_parquet(bad, f"{out}/quarantined/{domain.lower()}")
+        write_parquet(R.tag_failures(flagged, outcomes), f"{out}/rows/{domain.lower()}", ["held"])
     report = validation_report(spark, tables_dir)
     write_json(report.coalesce(1), f"{out}/report", mode="overwrite")
     return spark.read.schema(report.schema).json(f"{out}/report").select(*report.columns)

@@ -45,6 +45,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back Parquet this job wrote from `like`, with its schema, so an empty result reads as empty."""
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "append") -> None:
     writer = df.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trialforge.functions.columns import MICROS_PER_MINUTE, utc_date, utc_micros, utc_time_on
 from trialforge.operators.ingest import listing_gate
 from trialforge.operators.kpis import EXPECTED_DELIVERY_HOUR_UTC, slo_minutes
-from trialforge.sources.storage import path_exists
+from trialforge.sources.storage import path_exists, read_written
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -95,7 +95,7 @@ def land_batch(batch: DataFrame, epoch_id: int, rows_of: RowsOf, out_dir: str) -
     counts = []
     for domain, landed in rows_of(accepted).items():
         landed.write.mode("overwrite").parquet(f"{out_dir}/bronze/{domain.lower()}/epoch={epoch_id}")
-        counts.append(spark.read.parquet(f"{out_dir}/bronze/{domain.lower()}/epoch={epoch_id}")
+        counts.append(read_written(spark, f"{out_dir}/bronze/{domain.lower()}/epoch={epoch_id}", landed)
                       .groupBy("_source_key").agg(F.count(F.lit(1)).alias("n")))
     if not counts:
         counts.append(spark.createDataFrame([], "_source_key string, n bigint"))

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trialforge.functions.columns import count_where, ratio, round_half_up, utc_date
 from trialforge.operators import rules as R
 from trialforge.operators.rule_packs import rule_pack
-from trialforge.sources.storage import path_exists
+from trialforge.sources.storage import path_exists, read_written
 
 CROSS_ROW_RULES = {"DM": ("DM_001",)}
 
@@ -79,8 +79,9 @@ def metrics_batch(batch: DataFrame, epoch_id: int, out_dir: str) -> None:
         F.count(F.lit(1)).alias("received"), count_where(F.col("error")).alias("quarantined")
     )
     partial.write.mode("overwrite").parquet(f"{out_dir}/partials/epoch={epoch_id}")
-    metrics_from(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/metrics_next")
-    spark.read.parquet(f"{out_dir}/metrics_next").write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    current = metrics_from(spark, out_dir)
+    current.write.mode("overwrite").parquet(f"{out_dir}/metrics_next")
+    read_written(spark, f"{out_dir}/metrics_next", current).write.mode("overwrite").parquet(f"{out_dir}/metrics")
 
 
 def start_streaming_domain_metrics(spark: SparkSession, sources: dict[str, tuple[str, T.StructType]], out_dir: str,
