@@ -236,3 +236,10 @@ def with_date_and_site_keys(fact: DataFrame, date_column: str, dim: DataFrame) -
         key60(F.col("site_id"), F.col("country")).alias("site_key"),
     )
     return fact.withColumn("date_key", date_key(date_column)).join(sites, "subject_key", "left")
+
+
+def sites_with_region(dim_site_df: DataFrame, targets: DataFrame) -> DataFrame:
+    """The site dimension with each site's region from the site reference table (null when unknown)."""
+    regions = targets.select("site_id", "region").dropDuplicates(["site_id"])
+    return dim_site_df.join(regions, "site_id", "left").select("site_key", "site_id", "country", "region",
+                                                                "etl_timestamp")

@@ -18,6 +18,7 @@ from trialforge.functions.columns import (
     key60,
     landing_segment,
     run_ts_literal,
+    utc_date,
     utc_day_text,
     utc_month_text,
     utc_year_text,
@@ -144,6 +145,23 @@ def ingestion_lineage(manifest: DataFrame, run_ts: datetime | None = None) -> Da
     )
 
 
+def ingestion_metadata(manifest: DataFrame, run_ts: datetime | None = None, environment: str = "dev",
+                       run_id: str | None = None) -> DataFrame:
+    """The provenance record of each accepted file: ids, source, description, size, time and status."""
+    ts = run_ts_literal(run_ts)
+    return manifest.filter(F.col("valid")).select(
+        "ingestion_id",
+        ts.alias("ingestion_timestamp"),
+        utc_date(ts).alias("ingestion_date"),
+        F.col("bucket").alias("source_bucket"),
+        "source_key", "source_system", "domain", "filename", "file_extension",
+        F.col("size_bytes").alias("file_size_bytes"),
+        F.lit(environment).alias("environment"),
+        F.lit(run_id).cast(T.StringType()).alias("run_id"),
+        F.lit("ingested").alias("processing_status"),
+    )
+
+
 def ingestion_lineage_events(lineage: DataFrame, bronze_bucket: str, run_ts: datetime | None = None) -> DataFrame:
     """Ingestion lineage records projected to the lineage-event shape (one event per ingestion id)."""
     ts = run_ts_literal(run_ts)

@@ -4,6 +4,7 @@ The landing job writes, under one output folder:
 
 * `bronze/<domain>/ingestion_date=...`: the accepted files' parsed rows with provenance,
 * `ingested/`: the registry of objects already landed (a rerun or a redelivery skips them),
+* `metadata/ingestion_date=...`: one JSON provenance record per landed file,
 * `lineage/lineage_year=.../lineage_month=...`: one JSON lineage record per accepted file,
 * `lineage_events/`: the same records in the lineage-event shape,
 * `dead_letters/`: rejected records with their reason,
@@ -59,6 +60,7 @@ def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dat
         write_parquet(rows.withColumn("ingestion_date", utc_date(ts)), f"{out_dir}/bronze/{domain.lower()}",
                       ["ingestion_date"], mode="append")
     write_parquet(accepted.select("ingestion_id", "source_key", "size_bytes", "bronze_key"), registry, mode="append")
+    write_json(I.ingestion_metadata(accepted, run_ts), f"{out_dir}/metadata", ["ingestion_date"], mode="append")
     lineage = I.ingestion_lineage(accepted, run_ts)
     write_json(lineage, f"{out_dir}/lineage", ["lineage_year", "lineage_month"], mode="append")
     write_json(I.ingestion_lineage_events(lineage, BRONZE_BUCKET, run_ts), f"{out_dir}/lineage_events", mode="append")

@@ -83,8 +83,9 @@ def summary_subjects_by_site(spark: SparkSession, tables_dir: str, run_ts: datet
 def dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calendar dimension over every fact date with weekday, weekend and holiday countries.
 
-    Writes the calendar and the three facts keyed with `date_key` and
-    `site_key` under `out_dir`, and returns the calendar as written.
+    Writes the calendar, the three facts keyed with `date_key` and
+    `site_key`, and the sites with their region under `out_dir`, and returns
+    the calendar as written.
     """
     out = out_dir or fresh_dir(spark, "dim-date")
     layers = StudyLayers(spark, tables_dir)
@@ -102,6 +103,7 @@ def dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     write_parquet(calendar, f"{out}/dim_date")
     for name, (fact, date_column) in facts.items():
         write_parquet(gold.with_date_and_site_keys(fact, date_column, layers.dim_subject), f"{out}/{name}_keyed")
+    write_parquet(gold.sites_with_region(layers.dim_site, layers.table("site_targets")), f"{out}/dim_site")
     return read_written(spark, f"{out}/dim_date", calendar).select(*calendar.columns)
 
 
