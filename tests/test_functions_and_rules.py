@@ -145,3 +145,24 @@ def test_failed_ids_keep_repeats_and_nulls_last_and_cut(spark):
     small = spark.createDataFrame([("B",), (None,), ("A",), ("A",)], "USUBJID string")
     flagged, outcomes = R.flag_rows(small, [R.Rule("ANY", "every row fails", lambda d: F.lit(True))])
     assert R.failed_ids(flagged, outcomes, "USUBJID", 100).first().failed_ids == ["A", "A", "B", None]
+
+
+def test_study_day_skip_zero_convention(spark):
+    from trialforge.operators.derive import study_days
+
+    dim = spark.createDataFrame([("S1", dt.date(2024, 1, 10))], "usubjid string, enrollment_date date")
+    rows = spark.createDataFrame([("k", 1, "S1", "2024-01-09"), ("k", 2, "S1", "2024-01-10"), ("k", 3, "S1", "2024-01-08")],
+                                 "_source_key string, _line long, USUBJID string, AESTDTC string")
+    plain = {r._line: r.study_day for r in study_days(rows, "AE", "AESTDTC", dim).collect()}
+    skip = {r._line: r.study_day for r in study_days(rows, "AE", "AESTDTC", dim, skip_zero=True).collect()}
+    assert plain == {1: 0, 2: 1, 3: -1} and skip == {1: -1, 2: 1, 3: -2}
+
+
+def test_read_domain_files_keeps_csv_as_text(spark, run_dir):
+    from trialforge.sources.tables import read_domain_files
+
+    (spark.createDataFrame([("S1", "045"), ("S2", " 45 ")], "USUBJID string, AGE string").coalesce(1).write
+     .option("header", "true").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(f"{run_dir}/dm.csv"))
+    df = read_domain_files(spark, f"{run_dir}/dm.csv")
+    assert dict(df.dtypes)["AGE"] == "string" and sorted(r.AGE for r in df.collect()) == [" 45 ", "045"]

@@ -83,14 +83,20 @@ def subject_identifiers(bronze_dm: DataFrame) -> DataFrame:
     return bronze_dm.select("_source_key", "_line", usubjid.alias("USUBJID"), armcd.alias("ARMCD"), arm.alias("ACTARM"))
 
 
-def study_days(rows: DataFrame, domain: str, date_column: str, dim: DataFrame) -> DataFrame:
-    """Study day (date minus the subject's enrolment date, plus 1) of each row of a domain."""
+def study_days(rows: DataFrame, domain: str, date_column: str, dim: DataFrame, skip_zero: bool = False) -> DataFrame:
+    """Study day of each row of a domain: date minus the subject's enrolment date, plus 1.
+
+    By that formula the day before enrolment is day 0. With `skip_zero` the
+    SDTM convention applies instead: days before enrolment count -1, -2, ...
+    and there is no day 0.
+    """
     ref = dim.select(F.col("usubjid").alias("USUBJID"), F.col("enrollment_date").alias("_ref"))
+    diff = F.datediff("event_date", "_ref")
+    day = F.when(diff < 0, diff).otherwise(diff + 1) if skip_zero else diff + 1
     return rows.select(
         F.lit(domain).alias("domain"), "_source_key", "_line", "USUBJID", lenient_date(date_column).alias("event_date")
     ).join(ref, "USUBJID", "left").select(
-        "domain", "_source_key", "_line", "USUBJID", "event_date",
-        (F.datediff("event_date", "_ref") + 1).cast(T.IntegerType()).alias("study_day"),
+        "domain", "_source_key", "_line", "USUBJID", "event_date", day.cast(T.IntegerType()).alias("study_day"),
     )
 
 

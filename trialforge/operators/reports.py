@@ -174,12 +174,15 @@ def change_from_baseline(vs_fact: DataFrame, dim: DataFrame, tests: tuple[str, .
     )
 
 
-def site_performance(dim_site_df: DataFrame, dim: DataFrame, ae_fact: DataFrame) -> DataFrame:
+def site_performance(dim_site_df: DataFrame, dim: DataFrame, ae_fact: DataFrame,
+                     legacy_fanout: bool = False) -> DataFrame:
     """Enrolment, enrolment rate, subjects with events, serious events and completion per site.
 
     Events are aggregated per subject before the join, so the join is one row
     per subject and site and nothing fans out. Completion counts each subject
-    once.
+    once; `legacy_fanout=True` instead counts completed subjects once per
+    joined event row (at least once), over distinct subjects, which can exceed
+    100 and is offered only to reproduce older reports.
     """
     per_subject = ae_fact.filter(F.col("subject_key").isNotNull()).groupBy("subject_key").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -198,7 +201,8 @@ def site_performance(dim_site_df: DataFrame, dim: DataFrame, ae_fact: DataFrame)
             span.alias("_span"),
             count_where(F.col("n_events") > 0).alias("subjects_with_ae"),
             F.coalesce(F.sum("n_serious"), F.lit(0)).cast(T.LongType()).alias("serious_ae_count"),
-            count_where(F.col("end_date").isNotNull()).alias("_completed"),
+            (F.sum(F.when(F.col("end_date").isNotNull(), F.greatest(F.coalesce("n_events", F.lit(0)), F.lit(1))))
+             if legacy_fanout else count_where(F.col("end_date").isNotNull())).alias("_completed"),
         )
         .select(
             "site_id",

@@ -111,7 +111,8 @@ def read_landed_files(spark: SparkSession, paths_by_format: dict[str, list[str]]
             continue
         reader = spark.read
         if fmt == "csv":
-            reader = reader.option("header", "true").option("inferSchema", "false")
+            reader = (reader.option("header", "true").option("inferSchema", "false")
+                      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
         elif fmt == "xml":
             reader = reader.option("rowTag", xml_row_tag)
         elif fmt == "json":

@@ -41,3 +41,18 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
 
 def read_bronze(spark: SparkSession, tables_dir: str, domain: str) -> DataFrame:
     return read_table(spark, tables_dir, BRONZE_TABLES[domain])
+
+
+def read_domain_files(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Read one domain's delivered files: Parquet, or CSV with a header and every column as text.
+
+    The format is given or taken from the path's extension; CSV stays text so
+    that a failed cast is visible downstream instead of silently null.
+    """
+    kind = (fmt or path.rstrip("/").rsplit(".", 1)[-1]).lower()
+    if kind == "csv":
+        return (spark.read.option("header", "true").option("inferSchema", "false")
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    if kind in ("json", "xml"):
+        return spark.read.format(kind).load(path)
+    return spark.read.parquet(path)
