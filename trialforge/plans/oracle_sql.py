@@ -1208,3 +1208,65 @@ c AS (
 SELECT domain, CAST(row_count AS BIGINT) AS row_count, CAST(subject_count AS BIGINT) AS subject_count, sites, arms
 FROM c, lists WHERE row_count > 0
 """
+
+
+LANDING_TO_BRONZE_SQL = f"""
+WITH {_NOTICE_RECORDS}
+SELECT notice_id, record_index, source_key, size_bytes,
+       CASE WHEN landing_path THEN string_split(source_key, '/')[2] ELSE 'unknown' END AS source_system,
+       CASE WHEN landing_path THEN string_split(source_key, '/')[3] ELSE 'unknown' END AS domain,
+       filename, file_extension, reason_code IS NULL AS valid,
+       CASE reason_code WHEN 'too large' THEN 'file exceeds the 5 GiB limit' WHEN 'empty' THEN 'file is empty'
+            WHEN 'type' THEN 'unsupported file type' WHEN 'missing' THEN 'file not found in the landing bucket' END
+         AS reason,
+       {_UUID} AS ingestion_id,
+       CASE WHEN reason_code IS NULL THEN
+         'bronze/' || CASE WHEN landing_path THEN string_split(source_key, '/')[2] ELSE 'unknown' END || '/' ||
+         CASE WHEN landing_path THEN string_split(source_key, '/')[3] ELSE 'unknown' END ||
+         '/year=2026/month=01/day=01/' || {_UUID} || '_' || filename END AS bronze_key,
+       CASE WHEN reason_code IS NULL THEN 'ingested' ELSE 'rejected' END AS status
+FROM manifest
+"""
+
+DECLARATIVE_RULES_SQL = f"""
+WITH spec AS (
+  SELECT generate_subscripts(columns, 1) AS pos, unnest(columns) AS c FROM (
+    SELECT columns, list_transform(string_split(version, '.'),
+                                   lambda p: coalesce(TRY_CAST(regexp_extract(p, '([0-9]+)', 1) AS INTEGER), 0)) AS vk
+    FROM contract_specs WHERE contract_name = 'clinical_dm'
+  ) QUALIFY row_number() OVER (ORDER BY vk DESC) = 1
+),
+cells AS ({_cells("DM")}),
+n AS (SELECT count(*) AS n FROM bronze_dm),
+present AS (SELECT DISTINCT column_name FROM cells),
+repeated AS (SELECT column_name, value FROM cells GROUP BY column_name, value HAVING count(*) > 1),
+rules AS (
+  SELECT pos, 1 AS k, c.name || '_not_null' AS rule_name, c.name AS column_name, 'not_null' AS kind FROM spec
+    WHERE NOT c.nullable
+  UNION ALL SELECT pos, 2, c.name || '_unique', c.name, 'unique' FROM spec WHERE c."unique"
+  UNION ALL SELECT pos, 3, c.name || '_allowed', c.name, 'allowed' FROM spec WHERE c.allowed_values IS NOT NULL
+  UNION ALL SELECT pos, 4, c.name || '_range', c.name, 'range' FROM spec
+    WHERE c.min_value IS NOT NULL OR c.max_value IS NOT NULL
+),
+fails AS (
+  SELECT r.rule_name,
+         sum(CASE
+           WHEN r.kind = 'not_null' THEN CASE WHEN x.value IS NULL THEN 1 ELSE 0 END
+           WHEN r.kind = 'unique' THEN CASE WHEN EXISTS (SELECT 1 FROM repeated q WHERE q.column_name = x.column_name
+                                                         AND q.value IS NOT DISTINCT FROM x.value) THEN 1 ELSE 0 END
+           WHEN r.kind = 'allowed' THEN CASE WHEN x.value IS NOT NULL
+                                              AND NOT list_contains(s.c.allowed_values, x.value) THEN 1 ELSE 0 END
+           ELSE CASE WHEN coalesce({text_int('x.value')} < s.c.min_value, false)
+                       OR coalesce({text_int('x.value')} > s.c.max_value, false) THEN 1 ELSE 0 END
+         END) AS failed
+  FROM rules r JOIN spec s ON s.pos = r.pos JOIN cells x ON x.column_name = r.column_name
+  GROUP BY r.rule_name
+)
+SELECT r.rule_name, r.column_name, r.kind, 'error' AS severity, CAST(n.n AS BIGINT) AS records_checked,
+       CAST(CASE WHEN r.column_name IN (SELECT column_name FROM present) THEN coalesce(f.failed, 0) ELSE n.n END
+            AS BIGINT) AS records_failed,
+       CASE WHEN r.column_name IN (SELECT column_name FROM present) THEN coalesce(f.failed, 0) ELSE n.n END = 0
+         AS passed
+FROM rules r CROSS JOIN n LEFT JOIN fails f ON f.rule_name = r.rule_name
+ORDER BY r.pos, r.k
+"""
