@@ -260,3 +260,27 @@ def test_landing_stream_reads_csv_json_parquet_and_xml_files(spark, run_dir):
     expected = sorted((r.USUBJID, r.VSTESTCD, r.VSORRES) for r in rows.collect()) * 4
     assert got == sorted(expected)
     assert os.path.isdir(f"{run_dir}/out/dead_letters")
+
+
+def test_lineage_store_round_trips_as_json(spark, sf001, run_dir):
+    from trialforge.operators import lineage as L
+
+    edges, events = lineage.store_lineage(spark, sf001, run_dir)
+    log = spark.read.parquet(f"{sf001}/lineage_log.parquet")
+    assert edges.exceptAll(L.edges(log)).isEmpty() and L.edges(log).exceptAll(edges).isEmpty()
+    assert events.count() == L.events(log).count()
+    assert set(r[0] for r in events.select("event_type").distinct().collect()) == \
+        set(r[0] for r in log.select("event_type").distinct().collect())
+
+
+def test_erase_everywhere_applies_one_request_set_to_all_layers(spark):
+    from trialforge.operators.privacy import erase_everywhere
+
+    # Made-up subjects and requests for the test.
+    requests = spark.createDataFrame([("s-1 ", "approved"), ("S-2", "pending"), ("S-3", None)],
+                                     "usubjid string, status string")
+    dm = spark.createDataFrame([("S-1",), ("S-2",), (None,)], "USUBJID string")
+    fact = spark.createDataFrame([("S-1", 1), ("S-3", 2)], "usubjid string, n int")
+    out = erase_everywhere({"dm": (dm, "USUBJID"), "fact": (fact, "usubjid")}, requests)
+    assert sorted(r[0] or "" for r in out["dm"].collect()) == ["", "S-2"]
+    assert [r.usubjid for r in out["fact"].collect()] == ["S-3"]

@@ -74,11 +74,6 @@ def to_double(c: Column | str, dtype: T.DataType) -> Column:
     return nan_to_null(col_of(c).try_cast(T.DoubleType()))
 
 
-def to_number(c: Column | str, dtype: T.DataType) -> Column:
-    """A number for range checks: text trimmed and read as a decimal, doubles with NaN as null."""
-    if isinstance(dtype, T.StringType):
-        return text_to_decimal(c).cast(T.DoubleType())
-    return nan_to_null(col_of(c).cast(T.DoubleType()))
 
 
 def lenient_date(c: Column | str) -> Column:

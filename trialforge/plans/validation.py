@@ -107,20 +107,6 @@ def rule_errors(spark: SparkSession, tables_dir: str, pack: str = "DM", table: s
     )
 
 
-def quarantined_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean and quarantined Bronze rows of all domains, each with its failed rule names."""
-    clean_parts, bad_parts = [], []
-    for domain in DOMAINS:
-        flagged, outcomes = R.flag_rows(read_bronze(spark, tables_dir, domain), rule_pack(domain))
-        clean, bad = R.quarantine_split(flagged, outcomes)
-        keep = ["_source_key", "_line", "USUBJID", "error_rules", "warning_rules"]
-        clean_parts.append(clean.select(F.lit(domain).alias("domain"), *keep))
-        bad_parts.append(bad.select(F.lit(domain).alias("domain"), *keep))
-    clean_all, bad_all = clean_parts[0], bad_parts[0]
-    for c, b in zip(clean_parts[1:], bad_parts[1:]):
-        clean_all = clean_all.unionByName(c)
-        bad_all = bad_all.unionByName(b)
-    return clean_all, bad_all
 
 
 def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
