@@ -1,0 +1,18 @@
+"""DataFrame-level helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the session's parallelism when it arrives in fewer partitions.
+
+    A large input already spans many partitions and is returned unchanged;
+    only a narrow input (a single small file) is spread before heavy per-row
+    work, so every core takes part.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
