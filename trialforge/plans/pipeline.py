@@ -187,8 +187,8 @@ def study_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         flagged, outcomes = R.flag_rows(accepted, rule_pack(domain))
         d = domain.lower()
         tagged = R.tag_failures(flagged, outcomes)
-        write_parquet(tagged, f"{out}/rules/{d}", ["held"])
-        clean_rows = read_written(spark, f"{out}/rules/{d}", tagged).filter(~F.col("held")).select(*bronze.columns)
+        write_parquet(tagged.filter(F.col("held")), f"{out}/quarantine/rules/{d}")
+        clean_rows = tagged.filter(~F.col("held")).select(*bronze.columns)
         spec = silver.SPECS[domain]
         write_parquet(silver.silver_rejects(clean_rows, spec, ts), f"{out}/quarantine/silver/{d}")
         n_silver = _observed_write(silver.conform(clean_rows, spec, ts), f"{out}/silver/{d}", ["PROCESSING_DATE"],
@@ -207,7 +207,7 @@ def study_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         d = domain.lower()
         steps.append((f"validation:{d}", "validation", "job:study_refresh",
                       [(f"{tables_dir}/{BRONZE_TABLES[domain]}.parquet", "bronze", received)],
-                      [(f"{out}/silver/{d}", "silver", kept), (f"{out}/rules/{d}/held=true", "quarantine", rejected)],
+                      [(f"{out}/silver/{d}", "silver", kept), (f"{out}/quarantine/rules/{d}", "quarantine", rejected)],
                       rejected))
         steps.append((f"promotion:{d}", "promotion", "job:study_refresh", [(f"{out}/silver/{d}", "silver", kept)],
                       [(f"{out}/gold/{GOLD_TABLE_OF[domain]}", "gold", gold_counts[GOLD_TABLE_OF[domain]])], 0))
