@@ -284,3 +284,14 @@ def test_erase_everywhere_applies_one_request_set_to_all_layers(spark):
     out = erase_everywhere({"dm": (dm, "USUBJID"), "fact": (fact, "usubjid")}, requests)
     assert sorted(r[0] or "" for r in out["dm"].collect()) == ["", "S-2"]
     assert [r.usubjid for r in out["fact"].collect()] == ["S-3"]
+
+
+def test_bucket_listing_lists_files_without_reading_them(spark, run_dir):
+    from trialforge.sources.landing import bucket_listing
+
+    df = spark.createDataFrame([("S-1", "72")], "USUBJID string, VSORRES string")
+    size = _single_file(df, "csv", f"{run_dir}/bucket/landing/edc/vs/a.csv", header="true")
+    listing = bucket_listing(spark, f"{run_dir}/bucket", "bucket")
+    rows = listing.collect()
+    assert [(r.object_key, r.size_bytes, r.bucket) for r in rows] == [("landing/edc/vs/a.csv", size, "bucket")]
+    assert "content" not in listing._jdf.queryExecution().executedPlan().toString().split("ReadSchema")[-1][:200]

@@ -11,7 +11,8 @@ The landing job writes, under one output folder:
 * `outcome/`: per-notice counts and status.
 
 Parsed rows come from the Bronze tables (`_source_key` is the landed object's
-key); `read_landed_files` reads real landed files of the four formats.
+key); `trialforge.sources.landing.read_landed_files` reads real landed files
+of the four formats.
 """
 
 from __future__ import annotations
@@ -96,34 +97,3 @@ def ingestion_lineage(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_json(lineage, f"{out}/lineage", ["lineage_year", "lineage_month"], mode="append")
     write_json(I.ingestion_lineage_events(lineage, BRONZE_BUCKET, run_ts), f"{out}/lineage_events", mode="append")
     return lineage.orderBy("ingestion_id", "source_key")
-
-
-def read_landed_files(spark: SparkSession, paths_by_format: dict[str, list[str]], xml_row_tag: str = "row") -> DataFrame:
-    """Read landed files of the accepted formats into one frame with a `_source_key` provenance column.
-
-    CSV is read with a header and every column as text, so failed casts stay
-    visible downstream. Frames of different formats are combined by column
-    name, missing columns as nulls.
-    """
-    frames = []
-    for fmt, paths in paths_by_format.items():
-        if not paths:
-            continue
-        reader = spark.read
-        if fmt == "csv":
-            reader = (reader.option("header", "true").option("inferSchema", "false")
-                      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-        elif fmt == "xml":
-            reader = reader.option("rowTag", xml_row_tag)
-        elif fmt == "json":
-            reader = reader.option("multiLine", "false")
-        elif fmt != "parquet":
-            raise ValueError(f"unsupported landed format {fmt!r}")
-        df = reader.format(fmt).load(paths)
-        frames.append(df.withColumn("_source_key", F.col("_metadata.file_path")))
-    if not frames:
-        raise ValueError("no landed files to read")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trialforge.functions.columns import MICROS_PER_MINUTE, utc_date, utc_micros, utc_time_on
 from trialforge.operators.ingest import listing_gate
 from trialforge.operators.kpis import EXPECTED_DELIVERY_HOUR_UTC, slo_minutes
+from trialforge.sources.landing import read_landed_files
 from trialforge.sources.storage import path_exists, read_written
 
 LISTING_SCHEMA = T.StructType([
@@ -54,8 +55,6 @@ def rows_from_landed_files(root: str, xml_row_tag: str = "row") -> RowsOf:
     Only the batch's own files are read (their keys are the batch's listing
     rows), so the work of a batch grows with its files, not with Bronze.
     """
-    from trialforge.plans.ingestion import read_landed_files
-
     def read(accepted: DataFrame) -> dict[str, DataFrame]:
         keys = accepted.select("object_key", "domain").collect()
         out: dict[str, DataFrame] = {}
