@@ -200,3 +200,17 @@ def test_approximate_profile_within_five_percent_of_exact(spark, sf001):
             assert a.approx_distinct == 0
         else:
             assert abs(a.approx_distinct - e.distinct_count) <= 0.05 * e.distinct_count, key
+
+
+def test_dense_sequences_for_adverse_events_follow_dates(spark):
+    from trialforge.operators.derive import dense_sequences
+
+    # Made-up adverse events with gaps and repeats in their delivered numbering.
+    rows = spark.createDataFrame([
+        ("S1", "f", 1, "Nausea", "2024-02-01"), ("S1", "f", 2, "Headache", "2024-01-01"),
+        ("S1", "f", 3, "Rash", None), ("S1", "f", 4, "Fatigue", "2024-01-01"), ("S2", "g", 1, "Rash", "2024-03"),
+        (None, "g", 2, "Rash", "2024-03-01"),
+    ], "USUBJID string, _source_key string, _line long, AETERM string, AESTDTC string")
+    got = {(r.USUBJID, r._line): (r.derived_seq, r.derived_visitnum)
+           for r in dense_sequences(rows, "AESTDTC", "AETERM").collect()}
+    assert got == {("S1", 4): (1, 1), ("S1", 2): (2, 1), ("S1", 1): (3, 2), ("S1", 3): (4, None), ("S2", 1): (1, 1)}

@@ -124,22 +124,38 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     ).drop("_pid", "_local", "_offset")
 
 
-def sequence_numbers(bronze_lb: DataFrame) -> DataFrame:
-    """Dense per-subject sequence numbers in date order, and visit numbers as the rank of the date."""
-    rows = bronze_lb.filter(F.col("USUBJID").isNotNull()).select(
-        "USUBJID", "_source_key", "_line", "LBTESTCD", lenient_date("LBDTC").alias("lab_date")
+# Date and test-code columns of each domain that carries per-subject sequence numbers.
+SEQUENCE_COLUMNS = {"LB": ("LBDTC", "LBTESTCD"), "VS": ("VSDTC", "VSTESTCD"), "AE": ("AESTDTC", "AETERM")}
+
+
+def dense_sequences(bronze: DataFrame, date_column: str, tie_column: str, date_alias: str = "event_date") -> DataFrame:
+    """Dense per-subject sequence numbers in date order, and visit numbers as the rank of the date.
+
+    Rows with a subject are ordered by date (nulls last), then `tie_column`,
+    file and line. Sequence numbers use `sequence_within`, so a subject
+    holding a large share of the rows is still spread over many tasks; visit
+    numbers rank the subject's distinct dates, a set bounded by the calendar.
+    """
+    rows = bronze.filter(F.col("USUBJID").isNotNull()).select(
+        "USUBJID", "_source_key", "_line", F.col(tie_column).alias("_tie"), lenient_date(date_column).alias(date_alias)
     )
-    order = [F.col(c).asc_nulls_last() for c in ("lab_date", "LBTESTCD", "_source_key", "_line")]
+    order = [F.col(c).asc_nulls_last() for c in (date_alias, "_tie", "_source_key", "_line")]
     numbered = sequence_within(rows, ["USUBJID"], order, "derived_seq")
-    dates = rows.filter(F.col("lab_date").isNotNull()).select("USUBJID", "lab_date").distinct()
+    dates = rows.filter(F.col(date_alias).isNotNull()).select("USUBJID", date_alias).distinct()
     ranks = dates.withColumn(
-        "derived_visitnum", F.dense_rank().over(Window.partitionBy("USUBJID").orderBy("lab_date")).cast(T.IntegerType())
+        "derived_visitnum", F.dense_rank().over(Window.partitionBy("USUBJID").orderBy(date_alias)).cast(T.IntegerType())
     )
-    return numbered.join(ranks, ["USUBJID", "lab_date"], "left").select(
-        "USUBJID", "_source_key", "_line", "lab_date", "derived_seq", "derived_visitnum"
+    return numbered.join(ranks, ["USUBJID", date_alias], "left").select(
+        "USUBJID", "_source_key", "_line", date_alias, "derived_seq", "derived_visitnum"
     )
 
 
+def sequence_numbers(bronze_lb: DataFrame) -> DataFrame:
+    """Dense per-subject lab sequence numbers in date order, and visit numbers as the rank of the date."""
+    date_column, tie_column = SEQUENCE_COLUMNS["LB"]
+    return dense_sequences(bronze_lb, date_column, tie_column, "lab_date")
+
+
 def range_flag(value: Column, low: Column, high: Column) -> Column:
     """LOW below a known low limit, HIGH above a known high limit, NORMAL otherwise; null without a value."""
     return (
