@@ -42,6 +42,12 @@ def sequence_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive.sequence_numbers(StudyLayers(spark, tables_dir).bronze("LB"))
 
 
+def ae_sequence_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense per-subject adverse-event sequence numbers in start-date order, replacing delivered gaps."""
+    date_column, tie_column = derive.SEQUENCE_COLUMNS["AE"]
+    return derive.dense_sequences(StudyLayers(spark, tables_dir).bronze("AE"), date_column, tie_column, "start_date")
+
+
 def range_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recomputed lab normal-range flags and agreement with the delivered flag."""
     return derive.range_indicator(StudyLayers(spark, tables_dir).bronze("LB"))

@@ -1270,3 +1270,18 @@ SELECT r.rule_name, r.column_name, r.kind, 'error' AS severity, CAST(n.n AS BIGI
 FROM rules r CROSS JOIN n LEFT JOIN fails f ON f.rule_name = r.rule_name
 ORDER BY r.pos, r.k
 """
+
+
+AE_SEQUENCE_NUMBERS_SQL = f"""
+WITH r AS (SELECT USUBJID, _source_key, _line, AETERM, {lenient_date('AESTDTC')} AS start_date FROM bronze_ae
+           WHERE USUBJID IS NOT NULL)
+SELECT USUBJID, _source_key, _line, start_date,
+       CAST(row_number() OVER (PARTITION BY USUBJID ORDER BY start_date ASC NULLS LAST, AETERM ASC NULLS LAST,
+                                _source_key ASC NULLS LAST, _line ASC NULLS LAST) AS INTEGER) AS derived_seq,
+       CASE WHEN start_date IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY USUBJID, start_date IS NULL
+                                                                     ORDER BY start_date) AS INTEGER) END
+         AS derived_visitnum
+FROM r
+"""
+
+MONTHLY_KPIS_SQL = WEEKLY_KPIS_SQL.replace("date_trunc('week'", "date_trunc('month'")
