@@ -179,10 +179,33 @@ def test_streaming_silver_restart_neither_loses_nor_repeats(spark, sf0001, run_d
     assert os.path.isdir(f"{run_dir}/out/_batches")
 
 
-def test_report_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
-    for query in (study.ae_incidence, study.lab_outliers, study.change_by_visit, study.site_performance):
+READ_ONLY_QUERIES = [
+    "ae_frequency", "arm_distribution", "lab_safety_signals", "change_by_visit", "ae_crosstab", "enrollment_vs_target",
+    "dim_subject", "dim_site", "fact_adverse_events", "fact_vital_signs", "fact_lab_results", "summary_subjects_by_site",
+    "enrollment_summary", "ae_incidence", "serious_ae_listing", "vital_trends", "lab_outliers", "change_from_baseline",
+    "site_performance", "demographics_table", "completeness_report", "study_dashboard", "silver_dedup",
+]
+
+
+def test_plans_stay_in_the_jvm_without_pair_products(spark, sf001):
+    from trialforge.plans import derivations, governance, lineage, quality, validation
+
+    queries = [getattr(study, n) for n in READ_ONLY_QUERIES] + [
+        derivations.subject_identifiers, derivations.study_day, derivations.range_indicator,
+        derivations.standardize_results, derivations.ae_coding, derivations.source_mapping, derivations.deidentify,
+        derivations.key_integrity, derivations.ae_date_consistency, governance.contract_registry,
+        governance.schema_drift, governance.contract_not_null, governance.contract_unique, governance.gate_results,
+        lineage.lineage_assets, lineage.lineage_events, lineage.job_run_facets, lineage.dataset_facets,
+        quality.domain_metrics, quality.weekly_kpis, quality.quality_alerts, quality.quality_trends,
+        quality.dataset_profile, quality.approx_dataset_profile, validation.rules_dm, validation.failed_record_ids,
+    ]
+    for query in queries:
         plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "Python" not in plan
+        for node in ("Python", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in plan, (query.__name__, node)
+
+
+def test_report_plans_push_filters(spark, sf001):
     plan = study.serious_ae_listing(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(USUBJID)" in plan or "IsNotNull(USUBJID)" in plan
 
