@@ -1285,3 +1285,51 @@ FROM r
 """
 
 MONTHLY_KPIS_SQL = WEEKLY_KPIS_SQL.replace("date_trunc('week'", "date_trunc('month'")
+
+
+_SILVER_KEEP = {
+    "DM": f"USUBJID IS NOT NULL AND {text_int('AGE')} BETWEEN 0 AND 120 AND upper(SEX) IN ('M', 'F', 'U')",
+    "AE": "USUBJID IS NOT NULL AND AETERM IS NOT NULL",
+    "VS": "USUBJID IS NOT NULL",
+    "LB": "USUBJID IS NOT NULL",
+}
+
+
+def _refresh_domain(domain: str) -> str:
+    table = BRONZE_TABLE[domain]
+    d = domain.lower()
+    conditions = {"DM": DM_RULE_CONDITIONS, "AE": AE_RULE_CONDITIONS, "VS": VS_RULE_CONDITIONS,
+                  "LB": LB_RULE_CONDITIONS}[domain]
+    errors = " OR ".join(f"coalesce({c}, false)" for _, sev, c in conditions if sev == "error")
+    base = {
+        "DM": (f"SELECT b.*, {text_int('b.AGE')} AS _age, (SELECT count(*) FROM acc_{d} x "
+               f"WHERE x.USUBJID IS NOT DISTINCT FROM b.USUBJID) AS _copies, substr(b.RFSTDTC, 1, 10) AS _head "
+               f"FROM acc_{d} b"),
+        "AE": f"SELECT * FROM acc_{d}",
+        "VS": f"SELECT *, {nan_null('VSSTRESN')} AS _v FROM acc_{d}",
+        "LB": f"SELECT *, {nan_null('LBORNRLO')} AS _lo, {nan_null('LBORNRHI')} AS _hi FROM acc_{d}",
+    }[domain]
+    gold = "count(DISTINCT CASE WHEN kept THEN USUBJID END)" if domain == "DM" else "sum(CASE WHEN kept THEN 1 ELSE 0 END)"
+    return f"""
+acc_{d} AS (SELECT * FROM {table} b WHERE NOT EXISTS (
+  SELECT 1 FROM held h WHERE h.object_key = b._source_key AND h.domain = '{domain}')),
+flag_{d} AS (SELECT *, ({errors}) AS err FROM ({base})),
+keep_{d} AS (SELECT *, (NOT err AND {_SILVER_KEEP[domain]}) AS kept FROM flag_{d}),
+sum_{d} AS (
+  SELECT '{domain}' AS domain, count(DISTINCT _source_key) AS files_accepted,
+         (SELECT count(*) FROM held WHERE domain = '{domain}') AS files_quarantined, count(*) AS rows_received,
+         count(*) - sum(CASE WHEN kept THEN 1 ELSE 0 END) AS rows_quarantined,
+         sum(CASE WHEN kept THEN 1 ELSE 0 END) AS silver_rows, {gold} AS gold_rows
+  FROM keep_{d}
+)"""
+
+
+STUDY_REFRESH_SQL = f"""
+WITH gate AS ({CONTRACT_GATE_SQL}),
+held AS (SELECT object_key, domain FROM gate WHERE action = 'quarantine'),
+{",".join(_refresh_domain(dm) for dm in ("DM", "AE", "VS", "LB"))}
+SELECT domain, CAST(files_accepted AS BIGINT) AS files_accepted, CAST(files_quarantined AS BIGINT) AS files_quarantined,
+       CAST(rows_received AS BIGINT) AS rows_received, CAST(coalesce(rows_quarantined, 0) AS BIGINT) AS rows_quarantined,
+       CAST(coalesce(silver_rows, 0) AS BIGINT) AS silver_rows, CAST(coalesce(gold_rows, 0) AS BIGINT) AS gold_rows
+FROM (SELECT * FROM sum_dm UNION ALL SELECT * FROM sum_ae UNION ALL SELECT * FROM sum_vs UNION ALL SELECT * FROM sum_lb)
+"""
