@@ -9,7 +9,8 @@ default run time.
 
 from __future__ import annotations
 
-RUN_TS = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+# Timestamps are returned as naive UTC values and dates are taken in UTC, whatever the session zone.
+RUN_TS = "TIMESTAMP '2026-01-01 00:00:00'"
 RUN_DATE = "DATE '2026-01-01'"
 
 
@@ -618,7 +619,7 @@ SELECT DISTINCT event_id, 'output', coalesce(a.location, '')
 
 LINEAGE_EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) * FROM lineage_log)
-SELECT event_id, event_type, CAST(timestamp AS TIMESTAMP) AT TIME ZONE 'UTC' AS event_time, triggered_by,
+SELECT event_id, event_type, CAST(timestamp AS TIMESTAMP) AS event_time, triggered_by,
        CAST(len(input_assets) AS INTEGER) AS n_inputs, CAST(len(output_assets) AS INTEGER) AS n_outputs,
        CAST(coalesce(list_sum(list_transform(input_assets, lambda a: coalesce(a.record_count, 0))), 0) AS BIGINT)
          AS records_in,
@@ -636,14 +637,15 @@ WITH o AS (
          CAST(timezone('UTC', last_modified) AS DATE) AS arrival_date, last_modified
   FROM landing_objects
 ),
-f AS (SELECT domain, arrival_date, min(last_modified) AS actual_arrival FROM o GROUP BY domain, arrival_date)
-SELECT domain, arrival_date, timezone('UTC', CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR) AS expected_arrival,
+f AS (SELECT domain, arrival_date, timezone('UTC', min(last_modified)) AS actual_arrival FROM o
+       GROUP BY domain, arrival_date)
+SELECT domain, arrival_date, (CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR) AS expected_arrival,
        actual_arrival,
-       CAST(trunc((epoch_us(actual_arrival) - epoch_us(timezone('UTC', CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR)))
+       CAST(trunc((epoch_us(actual_arrival) - epoch_us((CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR)))
                   / 60000000.0) AS BIGINT) AS latency_minutes,
        CAST(CASE domain WHEN 'DM' THEN 240 WHEN 'AE' THEN 120 WHEN 'VS' THEN 60 WHEN 'LB' THEN 60 ELSE 240 END
             AS INTEGER) AS slo_minutes,
-       trunc((epoch_us(actual_arrival) - epoch_us(timezone('UTC', CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR)))
+       trunc((epoch_us(actual_arrival) - epoch_us((CAST(arrival_date AS TIMESTAMP) + INTERVAL 8 HOUR)))
              / 60000000.0)
          <= CASE domain WHEN 'DM' THEN 240 WHEN 'AE' THEN 120 WHEN 'VS' THEN 60 WHEN 'LB' THEN 60 ELSE 240 END
          AS freshness_slo_met
@@ -662,7 +664,7 @@ WITH k AS ({_silver_dm_with_provenance()}),
 r AS (SELECT *, row_number() OVER (PARTITION BY USUBJID ORDER BY _ingested_at DESC, _source_key DESC, _line DESC)
         AS rn FROM k)
 SELECT USUBJID, STUDYID, SUBJID, SITEID, AGE, SEX, RACE, ETHNIC, COUNTRY, ARM, ARMCD, RFSTDTC, RFENDTC,
-       _source_key, _ingested_at
+       _source_key, timezone('UTC', _ingested_at) AS _ingested_at
 FROM r WHERE rn = 1
 """
 
@@ -869,7 +871,7 @@ rows AS (
 )
 SELECT a.object_key, CASE WHEN landing_path THEN string_split(object_key, '/')[2] ELSE 'unknown' END AS source_system,
        CASE WHEN landing_path THEN string_split(object_key, '/')[3] ELSE 'unknown' END AS domain,
-       a.size_bytes, a.last_modified AS arrived_at, CAST(coalesce(rows.n, 0) AS BIGINT) AS rows_ingested
+       a.size_bytes, timezone('UTC', a.last_modified) AS arrived_at, CAST(coalesce(rows.n, 0) AS BIGINT) AS rows_ingested
 FROM a LEFT JOIN rows ON rows._source_key = a.object_key
 """
 
@@ -1008,7 +1010,7 @@ def _domain_rows(domain: str) -> str:
         for c in BRONZE_COLUMNS[domain]
     )
     key = ", ".join(f"coalesce('v' || CAST({k} AS VARCHAR), 'n')" for k in DOMAIN_KEYS[domain])
-    return (f"SELECT '{domain}' AS domain, CAST(_ingested_at AS DATE) AS metric_date, _source_key, "
+    return (f"SELECT '{domain}' AS domain, CAST(timezone('UTC', _ingested_at) AS DATE) AS metric_date, _source_key, "
             f"coalesce({errors}, false) AS q, coalesce({anyfail}, false) AS f, {nulls} AS nulls, "
             f"concat_ws(chr(31), {key}) AS k, {len(BRONZE_COLUMNS[domain])} AS ncols FROM {base}")
 
