@@ -84,6 +84,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     random = np.random.default_rng(0)
     model = Model(position, np.zeros(len(known) + 1), random.normal(0, 0.01, (len(known) + 1, FACTORS)))
     model.factors[0] = 0
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    model.weights[0] = np.log(share / (1 - share))
     rows = [known_terms(model, row) for row in rows]
     past_weights, past_factors = np.full_like(model.weights, 1e-6), np.full_like(model.factors, 1e-6)
     for _ in range(PASSES):
