@@ -7,12 +7,12 @@ few, the prefix. Shingles that many documents hold go last in that order, so
 that prefixes are telling.
 
 Documents with the same prefix and set size form one group, which enters the
-join once. The join runs in two passes, so that a family of near copies never
-becomes all of its pairs. The first pass compares each group with the first
-group that shares a prefix shingle, and each member with its group. The links
-found make components. The second pass takes up what may link different
-components: pairs of groups that share enough of their prefixes, expanded to
-their members. Every candidate is verified on the whole sets.
+join once. The join runs in passes, so that a family of near copies never becomes
+all of its pairs. The first pass compares each group with the first group that
+shares a prefix shingle, and each member with its group; the second compares
+groups with a few others. The links found make components. The last pass takes
+up all that may still link different components: pairs of groups that share
+enough of their prefixes, expanded to their members. Every candidate is verified on the whole sets.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialforge.llm.components import connected_components
+from trialforge.llm.id_filter import with_likely_ids
 from trialforge.llm.text_columns import arrow_column, list_array
 from trialforge.llm.word_hashes import hash_windows, hash_words, in_groups, mix
 from trialforge.sources.storage import cut_lineage, fresh_dir
@@ -33,7 +34,9 @@ from trialforge.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 # The most common shingles go last; how many of them changes the work, never the result.
-COMMON_SHINGLES, LEAST_IN_BATCH = 100_000, 4
+COMMON_SHINGLES, LEAST_IN_BATCH = 100_000, 2
+# Groups of other components that a group is compared with before the last pass; this too changes only the work.
+TRIES = 6
 SIGNATURE = "struct<n:int,set_key:struct<a:bigint,b:bigint>,prefix_key:bigint,prefix:array<bigint>>"
 SIGNATURE_ARROW = pa.struct({
     "n": pa.int32(), "set_key": pa.struct({"a": pa.int64(), "b": pa.int64()}), "prefix_key": pa.int64(),
@@ -106,8 +109,8 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
     pairs = cut_lineage(pairs.distinct())
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", shingles(F.col("text")).alias("own"))
-    sets = cut_lineage(sets)
+    involved = with_likely_ids(docs.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi")
+    sets = cut_lineage(involved.select("doc_id", shingles(F.col("text")).alias("own")))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("own").alias(f"own_{name}"))
     shared = F.size(F.array_intersect("own_a", "own_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(
@@ -145,11 +148,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     within = members.filter("group_id < member").select(F.col("group_id").alias("a"), F.col("member").alias("b"))
     links = cut_lineage(verified(near.union(within), docs))
 
-    components = connected_components(links)
-    labelled = cut_lineage(members.join(components.withColumnRenamed("node", "member"), "member", "left").select(
-        "group_id", "member", F.coalesce("component", "member").alias("component")
-    ))
-    links = links.union(verified(across_components(held, labelled), docs))
+    links = cut_lineage(links.union(verified(with_others(mixed_shingles(held, with_component(members, links))), docs)))
+    labelled = with_component(members, links)
+    links = links.union(verified(across_components(mixed_shingles(held, labelled), labelled), docs))
     components = connected_components(links)
 
     named = filled.join(members.select("n", "set_key", "member"), ["n", "set_key"]).select("doc_id", "member")
@@ -165,36 +166,73 @@ def similar_sizes(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def across_components(held: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Pairs of members in different components whose groups may still link.
+def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(group_id, member, component) by the links found so far."""
+    components = connected_components(links).withColumnRenamed("node", "member")
+    return cut_lineage(members.join(components, "member", "left").select(
+        "group_id", "member", F.coalesce("component", "member").alias("component")
+    ))
 
-    The groups of a shingle matter only if they do not all lie in one
-    component. Similar sets share a minimum of prefix shingles: beyond the
-    prefix that ends first there are too few left to make up for it.
+
+def mixed_shingles(held: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The groups of each prefix shingle, with a label, where they do not all lie in one component.
+
+    A group whose members are all in one component is labelled by it, any other group by itself.
     """
-    # A group whose members are all in one component carries its name; any other group is named by itself.
     of_group = labelled.groupBy("group_id").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    named = held.join(of_group, "group_id").select(
-        "shingle", "group_id", "n", F.when(F.col("low") == F.col("high"), F.col("low")).alias("component")
+    whole = F.col("low") == F.col("high")
+    label = F.struct(whole.alias("whole"), F.when(whole, F.col("low")).otherwise(F.col("group_id")).alias("id"))
+    named = held.join(of_group.select("group_id", label.alias("label")), "group_id").select("shingle", "group_id", "n", "label")
+    mixed = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
+    return cut_lineage(named.join(mixed.select("shingle"), "shingle", "left_semi"))
+
+
+def with_others(held: DataFrame) -> DataFrame:
+    """Pair each group with a few groups of other components, picked by hash from those that share its shingles.
+
+    Near copies that differ too much from the first of their family are
+    close to many others of it, so this joins most of a family for a number
+    of pairs in proportion to its size.
+    """
+    order = F.xxhash64("shingle", "group_id")
+    picked = held.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "group_id", "n", "label")).alias("other"))
+    pairs = held.join(picked, "shingle").filter((F.col("label") != F.col("other.label")) & similar_sizes("n", "other.n"))
+    tries = [F.min(F.struct(F.xxhash64(F.lit(k), "shingle").alias("order"), F.col("other.group_id").alias("id"))) for k in range(TRIES)]
+    chosen = pairs.groupBy("group_id").agg(F.array(*tries).alias("others"))
+    return chosen.select("group_id", F.explode("others.id").alias("other")).select(
+        F.least("group_id", "other").alias("a"), F.greatest("group_id", "other").alias("b")
+    )
+
+
+def across_components(open_: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Pairs of members in different components whose groups may still link.
+
+    Each group is matched with the larger components that hold its shingles,
+    and only then with their groups, so a pair appears once however much it
+    shares. Similar sets share a minimum of prefix shingles, since beyond the
+    prefix that ends first there are too few left to make up for it. What a
+    group shares with a whole component bounds what it shares with its groups.
+    """
+    groups = open_.select("group_id", "n", "label").distinct()
+    ranks = groups.groupBy("label").agg(F.count(F.lit(1)).alias("groups")).select(
+        "label", F.struct("groups", "label").alias("rank")
     )
-    label = F.when(F.col("component").isNotNull(), F.struct(F.lit(0).alias("kind"), F.col("component").alias("id"))).otherwise(
-        F.struct(F.lit(1).alias("kind"), F.col("group_id").alias("id"))
+    ranked = open_.join(ranks, "label")
+    larger = ranked.select("shingle", F.col("rank").alias("larger")).distinct()
+    touched = ranked.join(larger, "shingle").filter(F.col("rank") < F.col("larger")).groupBy("group_id", "n", "larger").agg(
+        F.count(F.lit(1)).alias("shared")
     )
-    named = named.select("shingle", "group_id", "n", label.alias("label"))
-    mixed = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    open_ = cut_lineage(named.join(mixed.select("shingle"), "shingle", "left_semi"))
-    other = open_.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("group_id", "n", "label")))
-    pairs = open_.join(other, "shingle").filter((F.col("group_id") < F.col("group_id_b")) & (F.col("label") != F.col("label_b")))
-    pairs = pairs.filter(similar_sizes("n", "n_b")).groupBy("group_id", "group_id_b", "n", "n_b").agg(F.count(F.lit(1)).alias("shared"))
     needed = F.ceil(SIMILAR_PERCENT * (F.col("n") + F.col("n_b")) / (100 + SIMILAR_PERCENT))
     beyond = F.greatest(*(F.floor(F.col(n) * SIMILAR_PERCENT / 100) for n in ("n", "n_b")))
-    pairs = pairs.filter(F.col("shared") + beyond >= needed)
+    others = groups.select(F.col("group_id").alias("group_id_b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
+    pairs = touched.join(others, F.col("larger.label") == F.col("label_b")).filter(
+        similar_sizes("n", "n_b") & (F.col("shared") + beyond >= needed)
+    )
     ends = [labelled.select(F.col("group_id").alias(g), F.col("member").alias(m), F.col("component").alias(f"of_{m}"))
             for g, m in (("group_id", "a"), ("group_id_b", "b"))]
     # Members of one group with different sets are candidates as well when they lie in different components.
-    own = labelled.join(of_group.filter("low <> high").select("group_id"), "group_id", "left_semi")
-    own = own.select("group_id", F.col("member").alias("a"), F.col("component").alias("of_a")).join(
-        own.select("group_id", F.col("member").alias("b"), F.col("component").alias("of_b")), "group_id"
+    own = labelled.select("group_id", F.col("member").alias("a"), F.col("component").alias("of_a")).join(
+        labelled.select("group_id", F.col("member").alias("b"), F.col("component").alias("of_b")), "group_id"
     ).filter("a < b and of_a <> of_b").select("a", "b")
     return pairs.join(ends[0], "group_id").join(ends[1], "group_id_b").filter("of_a <> of_b").select("a", "b").union(own)
 
