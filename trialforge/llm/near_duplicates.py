@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         windows = hash_windows(words.hashes, SHINGLE_WORDS)
         for first, end in zip(words.firsts[:-1], words.firsts[1:], strict=True):
             if end - first < SHINGLE_WORDS:
-                yield hash_windows(words.hashes[first:end], end - first)[: end - first]
+                yield hash_windows(words.hashes[first:end], int(end - first))
                 continue
             own = np.sort(windows[first : end - SHINGLE_WORDS + 1])
             yield own[np.concatenate([[True], own[1:] != own[:-1]])]

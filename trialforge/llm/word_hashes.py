@@ -59,11 +59,12 @@ def hash_words(texts: list[str], lower: bool) -> Words:
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of `size` consecutive words, by its first word."""
-    count = max(0, len(words) - size + 1)
-    total = np.full(count, size, np.uint64)
-    for k in range(size):
-        total = total * np.uint64(BASE) + words[k : k + count]
-    return mix(total)
+    if size == 0 or len(words) < size:
+        return np.empty(0, np.uint64)
+    doublings = len(words).bit_length()
+    total = np.concatenate([[np.uint64(0)], np.cumsum(words * powers(BASE, doublings)[: len(words)], dtype=np.uint64)])
+    inverse = powers(pow(BASE, -1, 1 << 64), doublings)
+    return mix((total[size:] - total[:-size]) * inverse[: len(words) - size + 1] + np.uint64(size))
 
 
 def in_groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
