@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialforge.llm.id_filter import with_likely_ids
+from trialforge.llm.stored import stored
 from trialforge.llm.text_columns import arrow_column
 from trialforge.llm.word_hashes import ALL_SPACE, BASE, hash_windows, hash_words, in_groups, mix
-from trialforge.sources.storage import cut_lineage, fresh_dir
 from trialforge.sources.tables import read_table
 
 WINDOW = 35
@@ -96,7 +96,10 @@ def recompress(words: np.ndarray) -> Symbols:
 
 
 def representatives(words: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the name of its symbol and where that starts; a window without any stands for itself."""
+    """For each window, a name for its symbol with the words around, and where the symbol starts.
+
+    A window without any such symbol stands for itself.
+    """
     symbols = recompress(words)
     local = (symbols.start - symbols.left <= MARGIN) & (symbols.right - symbols.end <= MARGIN)
     order = np.where(local, mix(symbols.name), NOT_CHOSEN)
@@ -108,20 +111,17 @@ def representatives(words: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray,
     lowest = np.full(len(windows), NOT_CHOSEN)
     if len(bounds):
         lowest[some] = np.minimum.reduceat(np.append(order, NOT_CHOSEN), bounds)[::2]
-    # Of equal symbols in a window the first counts.
-    chosen = lowest != NOT_CHOSEN
-    by_name = np.lexsort((symbols.start, order))
-    key_order, key_start = order[by_name], symbols.start[by_name]
-    rank = np.searchsorted(key_order, lowest[chosen])
-    place = at.copy()
-    if chosen.any():
-        # Places of one name follow each other, so the first from the window's margin on is found in a combined order.
-        names, code = np.unique(key_order, return_inverse=True)
-        wide = len(words) + 1
-        combined = code.astype(np.int64) * wide + key_start
-        wanted = code[rank].astype(np.int64) * wide + at[chosen] + MARGIN
-        place[chosen] = key_start[np.searchsorted(combined, wanted)]
-    return np.where(chosen, lowest, windows), np.where(chosen, place, -1 - at)
+    chosen = np.flatnonzero(lowest != NOT_CHOSEN)
+    names, place = windows.copy(), -1 - at
+    if len(chosen):
+        # Of equal symbols in a window the first counts: sorted by name and place, it is the first from the margin on.
+        distinct, code = np.unique(order, return_inverse=True)
+        places = np.sort(code * (len(words) + 1) + symbols.start)
+        wanted = np.searchsorted(distinct, lowest[chosen]) * (len(words) + 1) + chosen + MARGIN
+        place[chosen] = places[np.searchsorted(places, wanted)] % (len(words) + 1)
+        # Every window that chooses a symbol also holds the words around it, and they tell chance repeats apart.
+        names[chosen] = hash_windows(words, 2 * MARGIN + 1)[place[chosen] - MARGIN]
+    return names, place
 
 
 def segments_of(texts: pa.Array) -> pa.Array:
@@ -182,26 +182,22 @@ def without_windows(text: Column, repeated: Column) -> Column:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(row_key, first, windows): runs of windows of docs (row_key, text) that also start somewhere else."""
-    path = fresh_dir(docs.sparkSession, "segments")
-    docs.select("row_key", F.explode(arrow_column(F.col("text"), lambda: segments_of, SEGMENTS)).alias("s")).select(
-        "row_key", "s.*"
-    ).write.parquet(path)
-    segments = docs.sparkSession.read.parquet(path)
+    segments = arrow_column(F.col("text"), lambda: segments_of, SEGMENTS)
+    segments = stored(docs.select("row_key", F.explode(segments).alias("s")).select("row_key", "s.*"), "segments")
     shared = segments.groupBy("symbol").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("symbol")
-    segments = cut_lineage(segments.join(shared, "symbol"))
-    kinds = cut_lineage(segments.groupBy("symbol", "content").agg(
+    segments = stored(segments.join(shared, "symbol"), "shared-segments")
+    kinds = stored(segments.groupBy("symbol", "content").agg(
         F.count(F.lit(1)).alias("times"), F.min(F.struct("row_key", "first", "windows")).alias("one")
-    ))
+    ), "segment-kinds")
     whole = segments.join(kinds.filter("times > 1").select("symbol", "content"), ["symbol", "content"], "left_semi")
 
     # Of the segments that differ in spite of their symbol, one of each kind is compared window by window.
     several = kinds.groupBy("symbol").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("symbol")
     wanted = kinds.join(several, "symbol", "left_semi").select("one.*", "times")
-    wanted = cut_lineage(wanted.groupBy("row_key").agg(F.collect_list(F.struct("first", "windows")).alias("wanted")))
+    wanted = stored(wanted.groupBy("row_key").agg(F.collect_list(F.struct("first", "windows")).alias("wanted")), "wanted")
     texts = with_likely_ids(docs, wanted, "row_key").dropDuplicates(["row_key"]).join(wanted, "row_key")
-    windows = cut_lineage(
-        texts.select("row_key", F.explode(windows_of(F.col("text"), F.col("wanted"))).alias("w")).select("row_key", "w.*")
-    )
+    windows = texts.select("row_key", F.explode(windows_of(F.col("text"), F.col("wanted"))).alias("w"))
+    windows = stored(windows.select("row_key", "w.*"), "windows")
     again = windows.groupBy("content").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("content")
     single = windows.join(again, "content", "left_semi").select("row_key", "first", F.lit(1).alias("windows"))
     return whole.select("row_key", "first", "windows").union(single)
