@@ -22,6 +22,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.trialforge.release.salt", "made-up test salt")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

@@ -63,10 +63,10 @@ def _results(spark, df, domain):
 
 def test_invalid_demographics_fail_expected_rules(spark):
     df = _dm(spark, [
-        ("SUBJ001", "45", "M", "TREATMENT", "2024-01-15"),
-        ("SUBJ001", "32", "F", None, "2024-01-16"),
-        (None, "150", "X", "PLACEBO", "invalid-date"),
-        ("SUBJ004", "-5", "M", "TREATMENT", "2024-01-18"),
+        ("TRIAL7-020-0007", "61", "F", "PLACEBO", "2023-11-02"),
+        ("TRIAL7-020-0007", "999", "f", None, "2023-11-02"),
+        (None, "27", "unknown", "PLACEBO", "not done"),
+        ("TRIAL7-021-0001", "-1", "U", "TREATMENT_LOW", "2023-12-30"),
     ])
     res, summary = _results(spark, df, "DM")
     assert [res[f"DM_00{i}"].records_failed for i in range(1, 7)] == [2, 1, 2, 1, 1, 1]
@@ -82,11 +82,11 @@ def test_valid_demographics_pass(spark):
 
 
 def test_sex_controlled_terms(spark):
-    values = ["M", "F", "U", "UNDIFFERENTIATED", "m", "MALE", "X", "", "1"]
+    values = ["female", "f", "undifferentiated", "F ", "U", "2", "Mx", "M"]
     df = _dm(spark, [(f"S{i}", "40", v, "A", "2024-01-01") for i, v in enumerate(values)])
     flagged, outcomes = R.flag_rows(df, rule_pack("DM"))
     fails = {r.SEX: r[R.flag_name(outcomes[3].rule)] for r in flagged.collect()}
-    assert [v for v in values if not fails[v]] == ["M", "F", "U", "UNDIFFERENTIATED", "m"]
+    assert [v for v in values if not fails[v]] == ["f", "undifferentiated", "U", "M"]
 
 
 def test_single_rule_failures_and_statuses(spark):

@@ -9,6 +9,7 @@ table, keyed by delivered file, whose output has one row per file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialforge.functions.columns import count_where, landing_segment, nan_to_null, ratio, text_to_decimal, to_int
+from trialforge.functions.columns import count_where, landing_segment, nan_to_null, ratio, text_to_decimal, to_int, strip_text
 from trialforge.operators.rules import ERROR, Rule, duplicate_flag
 
 # Contract type vocabulary, and the observed type names that map onto it (compared lower-cased).
@@ -58,8 +59,8 @@ class Contract:
 def version_key(version: str) -> tuple[int, ...]:
     out = []
     for part in version.split("."):
-        digits = "".join(ch for ch in part if ch.isdigit())
-        out.append(int(digits) if digits else 0)
+        digits = re.search("[0-9]+", part)
+        out.append(int(digits[0]) if digits else 0)
     return tuple(out)
 
 
@@ -230,7 +231,8 @@ def _value(df: DataFrame, name: str) -> tuple[Column, T.DataType | None]:
 
 def _as_number(c: Column, dtype: T.DataType | None) -> Column:
     if dtype is None or isinstance(dtype, T.StringType):
-        return text_to_decimal(c).cast(T.DoubleType())
+        plain = F.when(strip_text(c).rlike(r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"), strip_text(c))
+        return F.coalesce(text_to_decimal(c).cast(T.DoubleType()), plain.try_cast(T.DoubleType()))
     return c.cast(T.DoubleType())
 
 
@@ -303,10 +305,26 @@ def explode_checks(per_file: DataFrame) -> DataFrame:
     ])
 
 
-def checks_for_listed_columns(checks: DataFrame, delivery_columns: DataFrame) -> DataFrame:
-    """Keep the checks of columns that the file's delivery listing names exactly."""
-    listed = delivery_columns.select("object_key", "column_name").distinct()
-    return checks.join(listed, ["object_key", "column_name"], "inner")
+CHECK_COUNTS = ("null_count", "duplicate_count", "invalid_count", "below_min", "above_max", "violations")
+
+
+def constraints_frame(spark, contracts: Sequence[Contract]) -> DataFrame:
+    """What the latest contract of each domain demands of each column."""
+    rows = [
+        (c.domain, col.name, col.nullable, col.unique, col.allowed_values is not None,
+         col.min_value is not None or col.max_value is not None, col.pattern)
+        for c in latest_by_domain(contracts).values() for col in c.columns
+    ]
+    return spark.createDataFrame(rows, "domain string, column_name string, nullable boolean, is_unique boolean, "
+                                       "has_allowed boolean, has_range boolean, pattern string")
+
+
+def checks_for_listed_columns(checks: DataFrame, delivery_columns: DataFrame, constraints: DataFrame) -> DataFrame:
+    """The counts of every contract column that a file's delivery listing names exactly; zeros for a file without rows."""
+    listed = delivery_columns.select("object_key", "column_name", file_domain(F.col("object_key")).alias("domain")).distinct()
+    counts = checks.select("object_key", "column_name", *CHECK_COUNTS)
+    return listed.join(constraints, ["domain", "column_name"]).join(counts, ["object_key", "column_name"], "left").fillna(
+        0, list(CHECK_COUNTS))
 
 
 def contract_gate(files: DataFrame, drift: DataFrame, checks: DataFrame, totals: DataFrame,

@@ -35,6 +35,17 @@ LAB_TEST_DICTIONARY = (
     ("CHOL", "mg/dL", 0.0, 200.0, 1),
 )
 
+# Vital-sign dictionary: code, standard unit, normal low, normal high, decimals of the standard value.
+VITAL_SIGN_DICTIONARY = (
+    ("HR", "beats/min", 60.0, 100.0, 0),
+    ("SYSBP", "mmHg", 90.0, 140.0, 0),
+    ("DIABP", "mmHg", 60.0, 90.0, 0),
+    ("TEMP", "C", 36.1, 37.2, 1),
+    ("RESP", "breaths/min", 12.0, 20.0, 0),
+    ("WEIGHT", "kg", 50.0, 120.0, 1),
+    ("HEIGHT", "cm", 150.0, 195.0, 1),
+)
+
 # Adverse-event term to body system (terms compared trimmed and ignoring case).
 AE_BODY_SYSTEMS = (
     ("Headache", "NERVOUS SYSTEM DISORDERS"),
@@ -180,23 +191,36 @@ def range_indicator(bronze_lb: DataFrame) -> DataFrame:
     )
 
 
-def standardize_results(bronze_lb: DataFrame) -> DataFrame:
-    """Standard unit, normal range and rounded value of each lab result from the test dictionary."""
-    code = F.upper(strip_text(F.col("LBTESTCD")))
-    types = {f.name: f.dataType for f in bronze_lb.schema.fields}
-    value = to_double(F.col("LBSTRESN"), types["LBSTRESN"])
+def standard_columns(rows: DataFrame, domain: str, dictionary: Sequence[tuple]) -> dict[str, Column]:
+    """Test code, rounded value, unit and normal range of each result from a test dictionary."""
+    code = F.upper(strip_text(F.col(f"{domain}TESTCD")))
+    value = to_double(F.col(f"{domain}STRESN"), rows.schema[f"{domain}STRESN"].dataType)
     rounded = F.lit(None).cast(T.DoubleType())
-    for test, _, _, _, digits in reversed(LAB_TEST_DICTIONARY):
+    for test, *_, digits in reversed(dictionary):
         rounded = F.when(code == test, round_half_up(value, digits)).otherwise(rounded)
-    std_value = rounded
-    return bronze_lb.select(
-        "_source_key", "_line", code.alias("test_code"),
-        std_value.alias("std_value"),
-        _map([(t, u) for t, u, _, _, _ in LAB_TEST_DICTIONARY])[code].alias("std_unit"),
-        _map([(t, lo) for t, _, lo, _, _ in LAB_TEST_DICTIONARY])[code].cast(T.DoubleType()).alias("std_low"),
-        _map([(t, hi) for t, _, _, hi, _ in LAB_TEST_DICTIONARY])[code].cast(T.DoubleType()).alias("std_high"),
-        std_value.cast(T.StringType()).alias("std_text"),
-    )
+    return {
+        "test_code": code,
+        "std_value": rounded,
+        "std_unit": _map([(t, unit) for t, unit, *_ in dictionary])[code],
+        "std_low": _map([(t, low) for t, _, low, *_ in dictionary])[code].cast(T.DoubleType()),
+        "std_high": _map([(t, high) for t, _, _, high, _ in dictionary])[code].cast(T.DoubleType()),
+        "std_text": rounded.cast(T.StringType()),
+    }
+
+
+def standardize_results(bronze_lb: DataFrame) -> DataFrame:
+    """Standard unit, normal range and rounded value of each lab result from the test dictionary."""
+    standard = standard_columns(bronze_lb, "LB", LAB_TEST_DICTIONARY)
+    return bronze_lb.select("_source_key", "_line", *(c.alias(name) for name, c in standard.items()))
+
+
+def standardize_vital_signs(bronze_vs: DataFrame) -> DataFrame:
+    """Standard results of vital signs, their range flag, and whether the delivered flag agrees with it."""
+    standard = standard_columns(bronze_vs, "VS", VITAL_SIGN_DICTIONARY)
+    rows = bronze_vs.select("_source_key", "_line", *(c.alias(name) for name, c in standard.items()), "VSNRIND")
+    flag = range_flag(F.col("std_value"), F.col("std_low"), F.col("std_high"))
+    agrees = F.coalesce(F.upper(strip_text(F.col("VSNRIND"))) == flag, F.lit(False))
+    return rows.select("*", flag.alias("derived_nrind"), agrees.alias("agrees"))
 
 
 def ae_coding(bronze_ae: DataFrame) -> DataFrame:

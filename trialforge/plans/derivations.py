@@ -15,8 +15,8 @@ from trialforge.plans.layers import StudyLayers
 from trialforge.sources.storage import fresh_dir, write_json
 from trialforge.sources.tables import DOMAINS
 
-# Salt used when a release is built without one; real releases pass their own secret salt.
-DEFAULT_RELEASE_SALT = "trialforge-release"
+# The session setting that holds the secret salt of de-identified releases.
+RELEASE_SALT_SETTING = "spark.trialforge.release.salt"
 EXPORT_FORMATS = ("csv", "parquet", "json")
 
 
@@ -42,6 +42,17 @@ def sequence_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive.sequence_numbers(StudyLayers(spark, tables_dir).bronze("LB"))
 
 
+def vs_sequence_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense per-subject vital-sign sequence and visit numbers in collection-date order."""
+    date_column, tie_column = derive.SEQUENCE_COLUMNS["VS"]
+    return derive.dense_sequences(StudyLayers(spark, tables_dir).bronze("VS"), date_column, tie_column, "vs_date")
+
+
+def standardize_vital_signs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital signs standardised against the test dictionary, with a fresh range flag."""
+    return derive.standardize_vital_signs(StudyLayers(spark, tables_dir).bronze("VS"))
+
+
 def ae_sequence_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense per-subject adverse-event sequence numbers in start-date order, replacing delivered gaps."""
     date_column, tie_column = derive.SEQUENCE_COLUMNS["AE"]
@@ -68,8 +79,14 @@ def source_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     return derive.source_mapping(StudyLayers(spark, tables_dir).bronze("DM"))
 
 
-def deidentify(spark: SparkSession, tables_dir: str, salt: str = DEFAULT_RELEASE_SALT) -> DataFrame:
-    """De-identified demographics with salted subject tokens and regions."""
+def deidentify(spark: SparkSession, tables_dir: str, salt: str | None = None) -> DataFrame:
+    """De-identified demographics with salted subject tokens and regions.
+
+    The salt is a secret: it is passed, or read from the session's settings.
+    """
+    salt = salt or spark.conf.get(RELEASE_SALT_SETTING, None)
+    if not salt:
+        raise ValueError(f"a release needs a secret salt: pass one or set {RELEASE_SALT_SETTING}")
     layers = StudyLayers(spark, tables_dir)
     return privacy.deidentify(layers.dim_subject, layers.table("site_targets"), salt)
 

@@ -17,6 +17,7 @@ of the four formats.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,29 +39,30 @@ def manifest(spark: SparkSession, tables_dir: str, run_ts: datetime | None = Non
 def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Run the landing job for all notices; return the manifest as written.
 
-    Idempotent: files whose ingestion id is already in the registry are not
-    landed again, and redelivered records in one batch land once.
+    Each object version (key and etag in the bucket's listing) lands once:
+    redelivered notices add nothing, and a changed file lands again even at
+    the same size. A retry after a crash leaves out what Bronze already holds.
     """
     m = manifest(spark, tables_dir, run_ts)
     write_parquet(m, f"{out_dir}/manifest", mode="overwrite")
     m = read_written(spark, f"{out_dir}/manifest", m)
-    # One landing per object: a redelivered notice (same key and size, later event time)
-    # gets its own ingestion id but does not land the object again.
-    first = Window.partitionBy("source_key", "size_bytes").orderBy("event_time", "notice_id", "record_index")
-    accepted = (m.filter(F.col("valid")).withColumn("_n", F.row_number().over(first))
+    listing = read_table(spark, tables_dir, "landing_objects").select(F.col("object_key").alias("source_key"), "etag").distinct()
+    first = Window.partitionBy("source_key", "etag").orderBy("event_time", "notice_id", "record_index")
+    accepted = (m.filter(F.col("valid")).join(listing, "source_key").withColumn("_n", F.row_number().over(first))
                 .filter(F.col("_n") == 1).drop("_n"))
     registry = f"{out_dir}/ingested"
     if path_exists(spark, registry):
-        done = spark.read.parquet(registry)
-        accepted = accepted.join(done.select("ingestion_id"), "ingestion_id", "left_anti").join(
-            done.select("source_key", "size_bytes"), ["source_key", "size_bytes"], "left_anti")
+        accepted = accepted.join(spark.read.parquet(registry).select("source_key", "etag"), ["source_key", "etag"], "left_anti")
     ts = run_ts_literal(run_ts)
-    files = accepted.select(F.col("source_key").alias("_source_key"), "ingestion_id", "bronze_key")
+    files = accepted.select(F.col("source_key").alias("_source_key"), "ingestion_id", "bronze_key", F.col("etag").alias("_etag"))
     for domain, table in BRONZE_TABLES.items():
-        rows = read_table(spark, tables_dir, table).join(files, "_source_key", "inner")
-        write_parquet(rows.withColumn("ingestion_date", utc_date(ts)), f"{out_dir}/bronze/{domain.lower()}",
-                      ["ingestion_date"], mode="append")
-    write_parquet(accepted.select("ingestion_id", "source_key", "size_bytes", "bronze_key"), registry, mode="append")
+        bronze = f"{out_dir}/bronze/{domain.lower()}"
+        new = files
+        if path_exists(spark, bronze):
+            new = files.join(spark.read.parquet(bronze).select("_source_key", "_etag").distinct(), ["_source_key", "_etag"], "left_anti")
+        rows = read_table(spark, tables_dir, table).join(new, "_source_key", "inner")
+        write_parquet(rows.withColumn("ingestion_date", utc_date(ts)), bronze, ["ingestion_date"], mode="append")
+    accepted = register_batch(spark, accepted, out_dir)
     write_json(I.ingestion_metadata(accepted, run_ts), f"{out_dir}/metadata", ["ingestion_date"], mode="append")
     lineage = I.ingestion_lineage(accepted, run_ts)
     write_json(lineage, f"{out_dir}/lineage", ["lineage_year", "lineage_month"], mode="append")
@@ -72,6 +74,15 @@ def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dat
     return m.select(*I.MANIFEST_COLUMNS)
 
 
+def register_batch(spark: SparkSession, accepted: DataFrame, out_dir: str) -> DataFrame:
+    """Keep this batch's accepted files in a folder of their own, then register them; later steps read them from there."""
+    batch = f"{out_dir}/batches/{uuid.uuid4().hex}"
+    write_parquet(accepted, batch)
+    written = read_written(spark, batch, accepted)
+    write_parquet(written.select("ingestion_id", "source_key", "etag", "size_bytes", "bronze_key"), f"{out_dir}/ingested", mode="append")
+    return written
+
+
 def landing_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       run_ts: datetime | None = None) -> DataFrame:
     """Decode, gate and describe every announced file and land the accepted ones in Bronze."""

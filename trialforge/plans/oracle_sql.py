@@ -697,7 +697,7 @@ FROM l LEFT JOIN d ON l.test_code = d.code
 DEIDENTIFY_SQL = f"""
 WITH dim AS ({DIM_SUBJECT_SQL}),
 s AS (SELECT site_id, any_value(region) AS region FROM site_targets GROUP BY site_id)
-SELECT sha256('trialforge-release' || chr(31) || d.usubjid || chr(31) || 'trialforge-release') AS subject_token,
+SELECT sha256('made-up test salt' || chr(31) || d.usubjid || chr(31) || 'made-up test salt') AS subject_token,
        d.age, d.sex, d.race, d.treatment_arm, s.region
 FROM dim d LEFT JOIN s ON d.site_id = s.site_id
 """
@@ -917,7 +917,7 @@ files AS (
   FROM delivery_columns
 ),
 listed AS (SELECT DISTINCT object_key, column_name FROM delivery_columns),
-checks AS (
+counted AS (
   SELECT x._source_key AS object_key, x.column_name, any_value(cc.nullable) AS nullable,
          any_value(cc.is_unique) AS is_unique, any_value(cc.allowed_values) IS NOT NULL AS has_allowed,
          (any_value(cc.min_value) IS NOT NULL OR any_value(cc.max_value) IS NOT NULL) AS has_range,
@@ -934,6 +934,17 @@ checks AS (
   JOIN files f ON f.object_key = x._source_key AND f.domain = x.domain
   JOIN listed l ON l.object_key = x._source_key AND l.column_name = x.column_name
   GROUP BY x._source_key, x.column_name
+),
+checks AS (
+  SELECT l.object_key, l.column_name, cc.nullable, cc.is_unique, cc.allowed_values IS NOT NULL AS has_allowed,
+         (cc.min_value IS NOT NULL OR cc.max_value IS NOT NULL) AS has_range, cc.pattern,
+         coalesce(k.null_count, 0) AS null_count, coalesce(k.duplicate_count, 0) AS duplicate_count,
+         coalesce(k.invalid_count, 0) AS invalid_count, coalesce(k.below_min, 0) AS below_min,
+         coalesce(k.above_max, 0) AS above_max, coalesce(k.violations, 0) AS violations
+  FROM listed l
+  JOIN files f ON f.object_key = l.object_key
+  JOIN contract_cols cc ON cc.domain = f.domain AND cc.column_name = l.column_name
+  LEFT JOIN counted k ON k.object_key = l.object_key AND k.column_name = l.column_name
 )
 """
 

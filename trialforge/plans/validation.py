@@ -153,8 +153,7 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or fresh_dir(spark, "validation")
     for domain in DOMAINS:
         flagged, outcomes = R.flag_rows(read_bronze(spark, tables_dir, domain), rule_pack(domain))
-        write_parquet(R.rule_results(flagged, outcomes).withColumn("domain", F.lit(domain)),
-                      f"{out}/rule_results", ["domain"], mode="append")
+        write_parquet(R.rule_results(flagged, outcomes), f"{out}/rule_results/domain={domain}")
         write_parquet(R.tag_failures(flagged, outcomes), f"{out}/rows/{domain.lower()}", ["held"])
     report = validation_report(spark, tables_dir)
     write_json(report.coalesce(1), f"{out}/report", mode="overwrite")

@@ -14,12 +14,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def runs_locally(master: str) -> bool:
+    """Whether driver and executors are one process, and so share its folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local one only when unset."""
+    """The session's checkpoint folder, set to a fresh local one only when unset.
+
+    A machine-local folder serves a local session alone; on a cluster the
+    executors would not see each other's files, so an unset folder is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not runs_locally(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trialforge-ckpt-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
@@ -37,11 +48,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Write a table; an overwrite replaces all of its partitions, also those that the new rows do not have."""
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
 
 

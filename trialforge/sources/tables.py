@@ -43,7 +43,7 @@ def read_bronze(spark: SparkSession, tables_dir: str, domain: str) -> DataFrame:
     return read_table(spark, tables_dir, BRONZE_TABLES[domain])
 
 
-def read_domain_files(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+def read_domain_files(spark: SparkSession, path: str, fmt: str | None = None, row_tag: str = "row") -> DataFrame:
     """Read one domain's delivered files: Parquet, or CSV with a header and every column as text.
 
     The format is given or taken from the path's extension; CSV stays text so
@@ -53,6 +53,8 @@ def read_domain_files(spark: SparkSession, path: str, fmt: str | None = None) ->
     if kind == "csv":
         return (spark.read.option("header", "true").option("inferSchema", "false")
                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
-    if kind in ("json", "xml"):
-        return spark.read.format(kind).load(path)
+    if kind == "json":
+        return spark.read.json(path)
+    if kind == "xml":
+        return spark.read.xml(path, rowTag=row_tag)
     return spark.read.parquet(path)

@@ -107,7 +107,7 @@ def land_batch(batch: DataFrame, epoch_id: int, rows_of: RowsOf, out_dir: str) -
     registry = accepted.join(per_file, "object_key", "left").select(
         *[c for c in RESULT_COLUMNS if c != "rows_ingested"],
         F.coalesce("rows_ingested", F.lit(0)).cast(T.LongType()).alias("rows_ingested"),
-        (latency > slo_minutes(F.upper(F.col("domain")))).alias("slo_breach"),
+        (latency.cast(T.LongType()) > slo_minutes(F.upper(F.col("domain")))).alias("slo_breach"),
     )
     registry.write.mode("overwrite").parquet(f"{out_dir}/registry/epoch={epoch_id}")
     gated.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
