@@ -33,7 +33,7 @@ NO_RANK = -1
 # No UTF-8 text holds this byte, and so no token of several bytes does.
 SEPARATOR = b"\xff"
 # The characters of remembered chunks, and a hundred for each, that one Python worker keeps at most.
-REMEMBERED_SIZE = 100_000_000
+REMEMBERED_SIZE = 70_000_000
 
 
 class RankQueue:

@@ -34,7 +34,7 @@ from trialforge.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 # The most common shingles go last; how many of them changes the work, never the result.
-COMMON_SHINGLES, LEAST_IN_BATCH = 100_000, 2
+COMMON_SHINGLES, LEAST_IN_BATCH, BATCH_SHINGLES = 100_000, 2, 2_000_000
 # Groups of other components that a group is compared with before the last pass; this too changes only the work.
 TRIES = 6
 SIGNATURE = "struct<n:int,set_key:struct<a:bigint,b:bigint>,prefix_key:bigint,prefix:array<bigint>>"
@@ -58,18 +58,27 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
-    """The shingles of the most documents, sorted. Each batch of documents counts its own and reports repeated ones."""
+    """The shingles of the most documents, sorted. Batches of bounded size report what repeats in them."""
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.sort(np.concatenate(sets))
+        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, int)
+        counts = np.diff(starts, append=len(values))
+        often = counts >= LEAST_IN_BATCH
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values[starts[often]].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "docs"]
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column(0)))
-            values = np.sort(np.concatenate([*sets, np.empty(0, np.uint64)]))
-            starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, int)
-            counts = np.diff(starts, append=len(values))
-            often = counts >= LEAST_IN_BATCH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[starts[often]].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "docs"]
-            )
+        sets, size = [], 0
+        for own in (own for batch in batches for own in shingle_sets(batch.column(0))):
+            sets.append(own)
+            size += len(own)
+            if size >= BATCH_SHINGLES:
+                yield repeated(sets)
+                sets, size = [], 0
+        if sets:
+            yield repeated(sets)
 
     counted = docs.select("text").mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
     top = counted.orderBy(F.desc("docs"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()

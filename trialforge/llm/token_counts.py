@@ -27,7 +27,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 NO_RANK = np.iinfo(np.int64).max
 # The characters of remembered words, and a hundred for each, that one Python worker keeps at most.
-REMEMBERED_SIZE = 100_000_000
+REMEMBERED_SIZE = 70_000_000
 
 
 class WordTokenizer:
