@@ -195,8 +195,8 @@ def remove_words(text: Column, ranges: Column) -> Column:
         return "".join([*kept, text[at:]])
 
     def compute(rows: pa.Array) -> pa.Array:
-        return pa.array([cut(row["text"], row["ranges"]) if row["ranges"] else row["text"] for row in rows.to_pylist()],
-                        pa.string())
+        each = (row.as_py() for row in rows)
+        return pa.array([cut(row["text"], row["ranges"]) if row["ranges"] else row["text"] for row in each], pa.string())
 
     return arrow_column(F.struct(text.alias("text"), ranges.alias("ranges")), lambda: compute, "string")
 

@@ -14,15 +14,20 @@ def arrow_column(column: Column, prepare: Callable[[], Callable[[pa.Array], pa.A
 
     A column function keeps rows, their order and all other columns as they
     are, so repeated rows and clashing column names need no care.
+
+    The optimizer would copy a deterministic function into every later filter
+    on its result, and each copy would run in Python workers of its own. Declared
+    as nondeterministic, it runs once for each row.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
             yield compute(batch)
+        pa.default_memory_pool().release_unused()  # the worker lives on between tasks
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, returns)(column)
+    return F.arrow_udf(run, returns).asNondeterministic()(column)
 
 
 def list_array(values: pa.Array, lengths: list[int]) -> pa.Array:
