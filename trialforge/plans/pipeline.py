@@ -174,7 +174,7 @@ def study_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or fresh_dir(spark, "study-refresh")
     ts = run_ts or DEFAULT_RUN_TS
     gate = gate_results(spark, tables_dir, threshold)
-    write_json(gate.coalesce(1), f"{out}/contract_results", mode="overwrite")
+    write_json(gate, f"{out}/contract_results", mode="overwrite")
     gate = spark.read.schema(gate.schema).json(f"{out}/contract_results")
     held = gate.filter(F.col("action") == "quarantine").select(F.col("object_key").alias("_source_key"), "domain")
     accounting = []

@@ -131,13 +131,9 @@ def quarantine_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return written
 
 
-def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status per domain with rule counts, rows checked and rows quarantined."""
-    parts = []
-    for domain in DOMAINS:
-        flagged, outcomes = R.flag_rows(read_bronze(spark, tables_dir, domain), rule_pack(domain))
-        summary = R.validation_summary(R.rule_results(flagged, outcomes))
-        parts.append(summary.select(F.lit(domain).alias("domain"), "*"))
+def validation_report(results: dict[str, DataFrame]) -> DataFrame:
+    """Status per domain with rule counts, rows checked and rows quarantined, from each domain's rule results."""
+    parts = [R.validation_summary(own).select(F.lit(domain).alias("domain"), "*") for domain, own in results.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -151,10 +147,13 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     """Run each domain's rule pack over Bronze, write results, quarantine and clean rows, and the
     report as JSON; return the per-domain status."""
     out = out_dir or fresh_dir(spark, "validation")
+    written = {}
     for domain in DOMAINS:
         flagged, outcomes = R.flag_rows(read_bronze(spark, tables_dir, domain), rule_pack(domain))
-        write_parquet(R.rule_results(flagged, outcomes), f"{out}/rule_results/domain={domain}")
+        results, path = R.rule_results(flagged, outcomes), f"{out}/rule_results/domain={domain}"
+        write_parquet(results, path)
+        written[domain] = read_written(spark, path, results)
         write_parquet(R.tag_failures(flagged, outcomes), f"{out}/rows/{domain.lower()}", ["held"])
-    report = validation_report(spark, tables_dir)
-    write_json(report.coalesce(1), f"{out}/report", mode="overwrite")
+    report = validation_report(written)
+    write_json(report, f"{out}/report", mode="overwrite")
     return spark.read.schema(report.schema).json(f"{out}/report").select(*report.columns)

@@ -46,29 +46,25 @@ def _earlier_registry(spark: SparkSession, out_dir: str, epoch_id: int) -> DataF
 
 RowsOf = Callable[[DataFrame], dict[str, DataFrame]]
 
-DOMAIN_OF_SEGMENT = {"dm": "DM", "ae": "AE", "vs": "VS", "lb": "LB"}
-
-
 def rows_from_landed_files(root: str, xml_row_tag: str = "row") -> RowsOf:
     """Read the accepted objects of a micro-batch from the landing bucket, per domain and format.
 
     Only the batch's own files are read (their keys are the batch's listing
-    rows), so the work of a batch grows with its files, not with Bronze.
+    rows), so the work of a batch grows with its files, not with Bronze. Every
+    domain that the keys name gets its own Bronze folder.
     """
+    prefix = root.rstrip("/") + "/"
+
     def read(accepted: DataFrame) -> dict[str, DataFrame]:
-        keys = accepted.select("object_key", "domain").collect()
-        out: dict[str, DataFrame] = {}
-        for segment, domain in DOMAIN_OF_SEGMENT.items():
-            by_format: dict[str, list[str]] = {}
-            for r in keys:
-                if (r["domain"] or "").lower() == segment:
-                    ext = r["object_key"].rsplit(".", 1)[-1].lower()
-                    by_format.setdefault(ext, []).append(f"{root.rstrip('/')}/{r['object_key']}")
-            if by_format:
-                df = read_landed_files(accepted.sparkSession, by_format, xml_row_tag)
-                prefix = root.rstrip("/") + "/"
-                out[domain] = df.withColumn("_source_key", F.regexp_replace("_source_key", rf"^.*?\Q{prefix}\E", ""))
-        return out
+        files: dict[str, dict[str, list[str]]] = {}
+        for row in accepted.select("object_key", F.upper("domain").alias("domain")).collect():
+            extension = row["object_key"].rsplit(".", 1)[-1].lower()
+            files.setdefault(row["domain"], {}).setdefault(extension, []).append(prefix + row["object_key"])
+        key = F.regexp_replace("_source_key", rf"^.*?\Q{prefix}\E", "")
+        return {
+            domain: read_landed_files(accepted.sparkSession, by_format, xml_row_tag).withColumn("_source_key", key)
+            for domain, by_format in files.items()
+        }
 
     return read
 
