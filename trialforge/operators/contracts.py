@@ -65,7 +65,7 @@ def version_key(version: str) -> tuple[int, ...]:
 
 
 def load_contracts(specs: DataFrame) -> list[Contract]:
-    """Read the contract table into dataclasses (it is small, fixed metadata)."""
+    """Read the contract table into dataclasses (it is small, fixed metadata). An empty list or pattern is no constraint."""
     contracts = []
     for row in specs.select("contract_name", "version", "domain", "compatibility_mode", "primary_key", "columns").collect():
         cols = tuple(
@@ -74,10 +74,10 @@ def load_contracts(specs: DataFrame) -> list[Contract]:
                 dtype=c["dtype"],
                 nullable=bool(c["nullable"]) if c["nullable"] is not None else True,
                 unique=bool(c["unique"]),
-                allowed_values=tuple(c["allowed_values"]) if c["allowed_values"] is not None else None,
+                allowed_values=tuple(c["allowed_values"] or ()) or None,
                 min_value=c["min_value"],
                 max_value=c["max_value"],
-                pattern=c["pattern"],
+                pattern=c["pattern"] or None,
             )
             for c in (row["columns"] or [])
         )

@@ -16,6 +16,8 @@ zero on the decimal value; divisions by zero give null.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -480,3 +482,29 @@ def enrollment_vs_target(dim: DataFrame, targets: DataFrame) -> DataFrame:
         round_half_up(ratio(F.coalesce(F.col("enrolled"), F.lit(0)) * 100, F.col("target_enrollment")), 1)
         .alias("pct_of_target"),
     ).orderBy(*_asc("site_id"))
+
+
+def analysis_dataset(events: dict[str, DataFrame]) -> DataFrame:
+    """Each subject's mean value per test and visit, with baseline, change and percentage change.
+
+    `events` holds the vital-sign and lab facts of known subjects by domain.
+    Results are summed per visit first, so the baseline window runs over a
+    subject's visits of one test, not over its measurements.
+    """
+    keys = ["usubjid", "domain", "test_code", "visit_number", "visit_name"]
+    columns = [*keys[:1], *keys[2:], "treatment_arm", "age", "sex", "result_value"]
+    rows = reduce(DataFrame.unionByName, [facts.select(F.lit(d).alias("domain"), *columns) for d, facts in events.items()])
+    visits = rows.groupBy(*keys, "treatment_arm", "age", "sex").agg(
+        F.sum("result_value").alias("total"), F.count("result_value").alias("results")
+    ).withColumn("is_baseline", F.col("visit_name").eqNullSafe("BASELINE"))
+    test = Window.partitionBy("usubjid", "domain", "test_code")
+    at_baseline = lambda c: F.sum(F.when(F.col("is_baseline"), F.col(c))).over(test)
+    change = F.col("analysis_value") - F.col("baseline_value")
+    return visits.withColumn("analysis_value", F.try_divide("total", "results")).withColumn(
+        "baseline_value", F.try_divide(at_baseline("total"), at_baseline("results"))
+    ).select(
+        *keys, "treatment_arm", "age", "sex", "analysis_value", "baseline_value",
+        F.round(change, 6).alias("change"),
+        F.round(F.try_divide(change * 100, F.col("baseline_value")), 6).alias("pct_change"),
+        "is_baseline",
+    )

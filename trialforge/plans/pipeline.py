@@ -136,6 +136,23 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def write_layers(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: datetime,
+                 requests: DataFrame | None = None) -> dict[str, int]:
+    """Write every Silver and Gold table, without the subjects of approved `requests` when given; rows per table."""
+    counts, frames = {}, {}
+    for domain in DOMAINS:
+        bronze, name = read_table(spark, tables_dir, BRONZE_TABLES[domain]), domain.lower()
+        rows = silver.conform(bronze, silver.SPECS[domain], run_ts)
+        kept = rows if requests is None else erase_subjects(rows, requests)
+        counts[f"silver_{name}"] = _observed_write(kept, f"{out_dir}/silver/{name}", ["PROCESSING_DATE"], f"layer_{name}")
+        frames[domain] = read_silver(spark, f"{out_dir}/silver/{name}", bronze, domain)
+    counts |= write_gold(spark, frames, out_dir, run_ts)
+    facts = [spark.read.parquet(f"{out_dir}/gold/{GOLD_TABLE_OF[d]}") for d in ("AE", "VS", "LB")]
+    calendar = gold.dim_date(gold.fact_dates(*facts), read_table(spark, tables_dir, "holidays"))
+    counts["dim_date"] = _observed_write(calendar, f"{out_dir}/gold/dim_date", None, "dim_date")
+    return counts
+
+
 def rebuild_with_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          run_ts: datetime | None = None) -> DataFrame:
     """Rebuild Silver and Gold without the subjects of approved erasure requests.
@@ -146,16 +163,18 @@ def rebuild_with_erasure(spark: SparkSession, tables_dir: str, out_dir: str | No
     Returns the Silver demographics as written.
     """
     out = out_dir or fresh_dir(spark, "erasure-rebuild")
-    ts = run_ts or DEFAULT_RUN_TS
-    requests = read_table(spark, tables_dir, "erasure_requests")
-    for domain in DOMAINS:
-        conformed = silver.conform(read_table(spark, tables_dir, BRONZE_TABLES[domain]), silver.SPECS[domain], ts)
-        write_parquet(erase_subjects(conformed, requests), f"{out}/silver/{domain.lower()}", ["PROCESSING_DATE"])
-    frames = {d: read_silver(spark, f"{out}/silver/{d.lower()}", read_table(spark, tables_dir, BRONZE_TABLES[d]), d)
-              for d in DOMAINS}
-    write_gold(spark, frames, out, ts)
+    write_layers(spark, tables_dir, out, run_ts or DEFAULT_RUN_TS, read_table(spark, tables_dir, "erasure_requests"))
     cols = list(silver.SPECS["DM"].columns) + ["PROCESSING_TS", "PROCESSING_DATE"]
-    return frames["DM"].select(*cols)
+    return read_silver(spark, f"{out}/silver/dm", read_table(spark, tables_dir, BRONZE_TABLES["DM"]), "DM").select(*cols)
+
+
+def gold_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_ts: datetime | None = None) -> DataFrame:
+    """Build all layers, rebuild them in place without erased subjects, and report the rows removed per table."""
+    out, ts = out_dir or fresh_dir(spark, "gold-erasure"), run_ts or DEFAULT_RUN_TS
+    before = write_layers(spark, tables_dir, out, ts)
+    after = write_layers(spark, tables_dir, out, ts, read_table(spark, tables_dir, "erasure_requests"))
+    rows = [(name, "silver" if name.startswith("silver_") else "gold", n, n - after[name], after[name]) for name, n in before.items()]
+    return spark.createDataFrame(rows, "table_name string, layer string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
 
 GOLD_TABLE_OF = {"DM": "dim_subject", "AE": "fact_adverse_events", "VS": "fact_vital_signs", "LB": "fact_lab_results"}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialforge.operators.silver import SPECS
 from trialforge.sources.storage import fresh_dir
 from trialforge.sources.tables import BRONZE_TABLES, read_table
 from trialforge.streaming.landing import LISTING_SCHEMA, landed_objects, rows_from_tables, start_incremental_landing
@@ -30,15 +31,25 @@ def incremental_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed_objects(spark, f"{run}/out")
 
 
-def streaming_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Conform lab results to Silver as they arrive."""
-    run = fresh_dir(spark, "streaming-silver")
-    labs = read_table(spark, sf_dir, "bronze_lb")
-    write_in_arrival_order(labs, "_ingested_at", f"{run}/bronze_lb")
+def silver_as_rows_arrive(spark: SparkSession, sf_dir: str, domain: str) -> DataFrame:
+    """Conform one domain's Bronze rows to Silver as they arrive."""
+    run = fresh_dir(spark, f"streaming-silver-{domain.lower()}")
+    rows = read_table(spark, sf_dir, BRONZE_TABLES[domain])
+    write_in_arrival_order(rows, "_ingested_at", f"{run}/bronze")
     start_streaming_silver(
-        spark, f"{run}/bronze_lb", labs.schema, f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH
+        spark, f"{run}/bronze", rows.schema, f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH, spec=SPECS[domain]
     ).awaitTermination()
-    return streamed_silver(spark, f"{run}/out")
+    return streamed_silver(spark, f"{run}/out", SPECS[domain])
+
+
+def streaming_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conform lab results to Silver as they arrive."""
+    return silver_as_rows_arrive(spark, sf_dir, "LB")
+
+
+def streaming_silver_vs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Conform vital signs to Silver as they arrive."""
+    return silver_as_rows_arrive(spark, sf_dir, "VS")
 
 
 def streaming_domain_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialforge.operators import gold, reports, silver
+from trialforge.operators import gold, history, monitoring, reports, silver
 from trialforge.plans import pipeline
 from trialforge.plans.layers import StudyLayers
 from trialforge.sources.storage import fresh_dir, read_written, write_parquet
+from trialforge.sources.tables import DOMAINS
 
 
 def silver_dm(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None,
@@ -50,6 +51,11 @@ def silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_dedup(StudyLayers(spark, tables_dir).bronze("DM"))
 
 
+def subject_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each subject's demographics record, with its validity period and changed columns."""
+    return history.subject_history(StudyLayers(spark, tables_dir).bronze("DM"))
+
+
 def dim_subject(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Subject dimension with parsed enrolment dates and a stable surrogate key."""
     return StudyLayers(spark, tables_dir, run_ts).dim_subject
@@ -202,3 +208,24 @@ def enrollment_vs_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrolment at each site against its target."""
     layers = StudyLayers(spark, tables_dir)
     return reports.enrollment_vs_target(layers.dim_subject, layers.table("site_targets"))
+
+
+def analysis_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vital-sign and lab values per subject, test and visit, with baseline and change."""
+    layers = StudyLayers(spark, tables_dir)
+    return reports.analysis_dataset({d: layers.subject_events(d, ("treatment_arm", "age", "sex")) for d in ("VS", "LB")})
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered file from announcement to Silver, with every gap named."""
+    layers = StudyLayers(spark, tables_dir)
+    return monitoring.delivery_audit(
+        layers.table("storage_notices"), layers.table("landing_objects"), layers.table("lineage_log"),
+        {d: layers.bronze(d) for d in DOMAINS},
+    )
+
+
+def site_data_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data-cleaning worklist of every site: issues with their records, subjects and resolution."""
+    layers = StudyLayers(spark, tables_dir)
+    return monitoring.site_data_queries({d: layers.bronze(d) for d in DOMAINS}, layers.dim_subject)
