@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from trialforge.llm.components import connected_components
 from trialforge.llm.id_filter import with_likely_ids
+from trialforge.llm.stored import stored
 from trialforge.llm.text_columns import arrow_column, list_array
 from trialforge.llm.word_hashes import hash_windows, hash_words, in_groups, mix
-from trialforge.sources.storage import cut_lineage, fresh_dir
 from trialforge.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
@@ -116,10 +116,10 @@ def shingles(text: Column) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
-    pairs = cut_lineage(pairs.distinct())
+    pairs = stored(pairs.distinct(), "candidates")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     involved = with_likely_ids(docs.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi")
-    sets = cut_lineage(involved.select("doc_id", shingles(F.col("text")).alias("own")))
+    sets = stored(involved.select("doc_id", shingles(F.col("text")).alias("own")), "shingle-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("own").alias(f"own_{name}"))
     shared = F.size(F.array_intersect("own_a", "own_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(
@@ -134,30 +134,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words link with nothing. Rows that share a doc_id all
     get the smallest component that one of them lies in.
     """
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "shingle-prefixes")
-    docs.select("doc_id", signature(F.col("text"), common_shingles(docs)).alias("own")).select("doc_id", "own.*").write.parquet(path)
-    rows = spark.read.parquet(path)
+    signed = docs.select("doc_id", signature(F.col("text"), common_shingles(docs)).alias("own"))
+    rows = stored(signed.select("doc_id", "own.*"), "shingle-prefixes")
     filled = rows.filter("n > 0")
     group_key, set_key = ["n", "prefix_key"], ["n", "prefix_key", "set_key"]
-    groups = cut_lineage(filled.groupBy(*group_key).agg(F.min("doc_id").alias("group_id")))
-    members = cut_lineage(
-        filled.groupBy(*set_key).agg(F.min("doc_id").alias("member")).join(groups, group_key).select("n", "set_key", "member", "group_id")
-    )
+    groups = stored(filled.groupBy(*group_key).agg(F.min("doc_id").alias("group_id")), "groups")
+    members = filled.groupBy(*set_key).agg(F.min("doc_id").alias("member")).join(groups, group_key)
+    members = stored(members.select("n", "set_key", "member", "group_id"), "members")
 
     # One document of each group carries its prefix. Only shingles that several groups hold are of use.
     carriers = filled.join(groups.select(*group_key, F.col("group_id").alias("doc_id")), [*group_key, "doc_id"], "left_semi")
     held = carriers.select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("group_id"), "n")
     first = held.groupBy("shingle").agg(F.min("group_id").alias("first"), F.max("group_id").alias("last")).filter("first < last")
-    held = cut_lineage(held.join(first.select("shingle", "first"), "shingle"))
+    held = stored(held.join(first.select("shingle", "first"), "shingle"), "held-shingles")
 
     sizes = groups.select(F.col("group_id").alias("first"), F.col("n").alias("n_first"))
     with_first = held.filter("first < group_id").select("first", "group_id", "n").distinct().join(sizes, "first")
     near = with_first.filter(similar_sizes("n", "n_first")).select(F.col("first").alias("a"), F.col("group_id").alias("b"))
     within = members.filter("group_id < member").select(F.col("group_id").alias("a"), F.col("member").alias("b"))
-    links = cut_lineage(verified(near.union(within), docs))
+    links = stored(verified(near.union(within), docs), "links")
 
-    links = cut_lineage(links.union(verified(with_others(mixed_shingles(held, with_component(members, links))), docs)))
+    links = stored(links.union(verified(with_others(mixed_shingles(held, with_component(members, links))), docs)), "links")
     labelled = with_component(members, links)
     links = links.union(verified(across_components(mixed_shingles(held, labelled), labelled), docs))
     components = connected_components(links)
@@ -178,9 +175,9 @@ def similar_sizes(a: str, b: str) -> Column:
 def with_component(members: DataFrame, links: DataFrame) -> DataFrame:
     """(group_id, member, component) by the links found so far."""
     components = connected_components(links).withColumnRenamed("node", "member")
-    return cut_lineage(members.join(components, "member", "left").select(
+    return stored(members.join(components, "member", "left").select(
         "group_id", "member", F.coalesce("component", "member").alias("component")
-    ))
+    ), "labelled")
 
 
 def mixed_shingles(held: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -193,7 +190,7 @@ def mixed_shingles(held: DataFrame, labelled: DataFrame) -> DataFrame:
     label = F.struct(whole.alias("whole"), F.when(whole, F.col("low")).otherwise(F.col("group_id")).alias("id"))
     named = held.join(of_group.select("group_id", label.alias("label")), "group_id").select("shingle", "group_id", "n", "label")
     mixed = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    return cut_lineage(named.join(mixed.select("shingle"), "shingle", "left_semi"))
+    return stored(named.join(mixed.select("shingle"), "shingle", "left_semi"), "mixed-shingles")
 
 
 def with_others(held: DataFrame) -> DataFrame:
