@@ -15,7 +15,9 @@ SPACES = b" \t\n\x0b\x0c\r"
 ALL_SPACE = bytes.maketrans(SPACES, b" " * len(SPACES))
 LOWER_AND_SPACE = bytes.maketrans(SPACES + bytes(range(65, 91)), b" " * len(SPACES) + bytes(range(97, 123)))
 # Texts are worked on in groups of about so many bytes, which bounds memory; a longer text is a group of its own.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
+# Powers up to 2**20 are kept for the next group; a longer text computes its own and frees them.
+KEPT_DOUBLINGS = 20
 
 
 class Words(NamedTuple):
@@ -32,9 +34,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
 def powers(base: int, doublings: int) -> np.ndarray:
     """base**i modulo 2**64 for i below 2**doublings."""
+    return kept_powers(base)[: 1 << doublings] if doublings <= KEPT_DOUBLINGS else new_powers(base, doublings)
+
+
+@lru_cache(maxsize=2)
+def kept_powers(base: int) -> np.ndarray:
+    return new_powers(base, KEPT_DOUBLINGS)
+
+
+def new_powers(base: int, doublings: int) -> np.ndarray:
     steps = np.full(1 << doublings, base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
