@@ -2,8 +2,8 @@
 
 Three patterns find assigned credentials, access keys and long hex strings.
 Beside them, every long run of key characters is tried for randomness. Its
-encoding (hex, base32 or base64) fixes the alphabet that a random key would
-use. A chi-squared test of the alphabet's uniformity, a runs test and a
+encoding (hex, base32, letters and digits, or base64) fixes the alphabet that a
+random key would use. A chi-squared test of the alphabet's uniformity, a runs test and a
 serial-correlation test must all be consistent with a random string.
 
 Ordinary text can pass such tests when it is short, so each candidate also
@@ -40,6 +40,11 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 SHORTEST_ASSIGNED, SHORTEST_ACCESS = 12, 18
 
 HEX_DIGITS, BASE32, BASE64 = "0123456789abcdef", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"
+# By size: a random key has to use all of its alphabet, so it is held against the smallest that fits.
+ALPHABETS = (
+    HEX_DIGITS, HEX_DIGITS.upper(), BASE32, BASE32.lower(), string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits, string.ascii_letters + string.digits, BASE64,
+)
 # Each test alone must not speak against a random string at this level.
 TEST_LEVEL = 0.001
 # Largest expected share of ordinary strings among those found.
@@ -72,10 +77,7 @@ def normal_tail(z: float) -> float:
 def alphabet_of(text: str) -> str:
     """The smallest encoding alphabet that holds the string."""
     characters = set(text)
-    for alphabet in (HEX_DIGITS, HEX_DIGITS.upper(), BASE32):
-        if characters <= set(alphabet):
-            return alphabet
-    return BASE64
+    return next(alphabet for alphabet in ALPHABETS if characters.issubset(alphabet))
 
 
 def looks_random(text: str, alphabet: str) -> bool:
