@@ -20,6 +20,7 @@ import math
 import re
 import string
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ ASSIGNED_NAMES = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+JOINERS = tuple("+/_-")
 SHORTEST_ASSIGNED, SHORTEST_ACCESS = 12, 18
 
 HEX_DIGITS, BASE32, BASE64 = "0123456789abcdef", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"
@@ -112,16 +114,32 @@ def ordinary_p_value(text: str, alphabet: str) -> float:
     return math.exp(-max(0.0, evidence))
 
 
-def random_strings(text: str) -> list[tuple[int, int]]:
-    """Start and end of the strings that the randomness tests give away."""
+def blanked(text: str, spans: Iterable[Span]) -> str:
+    """The text with spaces in place of the spans and of the characters that join them to their neighbours."""
+    kept, at = [], 0
+    for start, _, end in sorted(spans):
+        start = max(at, start - text.endswith(JOINERS, 0, start))
+        end = max(start, end + text.startswith(JOINERS, end))
+        kept += [text[at:start], " " * (end - start)]
+        at = end
+    return "".join([*kept, text[at:]])
+
+
+def random_strings(text: str, known: Iterable[Span] = ()) -> list[tuple[int, int]]:
+    """Start and end of the strings that the randomness tests give away.
+
+    A string that holds known secrets is tried whole, and what they leave of it
+    on its own: a key joined to an id need not look random together with it.
+    """
+    places = {match.span() for part in {text, blanked(text, known)} for match in CANDIDATE.finditer(part)}
     tried = []
-    for match in CANDIDATE.finditer(text):
-        key = match[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for start, end in places:
+        key = text[start:end].rstrip("=").replace("-", "+").replace("_", "/")
         if key.isalpha() and (key.islower() or key[1:].islower()) or key.isdigit():
             continue  # a word or a number
         alphabet = alphabet_of(key)
         p_value = ordinary_p_value(key, alphabet) if looks_random(key, alphabet) else 1.0
-        tried.append((p_value, match.span()))
+        tried.append((p_value, (start, end)))
     tried.sort()
     passed = [rank for rank, (p, _) in enumerate(tried, 1) if p <= FALSE_DISCOVERY_RATE * rank / len(tried)]
     return [span for _, span in tried[: max(passed, default=0)]]
@@ -136,10 +154,12 @@ def find_secrets(text: str) -> list[Span]:
     if "AKIA" in text:
         found += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= SHORTEST_ACCESS]
     found += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
-    for start, end in random_strings(text):
-        if not any(s.start < end and start < s.end for s in known):
-            found.append(Span(start, 3, end))
+    # From the first start on, and the longest first: a string lies inside another if it ends no later than one before it.
+    covered, others = 0, [Span(start, 3, end) for start, end in random_strings(text, found)]
+    for span in sorted([*found, *others], key=lambda s: (s.start, -s.end, s.kind)):
+        if span.kind == 3 and span.end > covered:
+            found.append(span)
+        covered = max(covered, span.end)
     return sorted(found)
 
 
