@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialforge.llm import byte_bpe, decontamination, near_duplicates, secrets, toxicity
+from trialforge.llm.stored import stored
 from trialforge.sources.storage import fresh_dir
 from trialforge.sources.tables import read_table
 
@@ -21,9 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Rows that repeat one id are one document."""
-    classes = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(classes.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id; rows without an id come last.
+
+    Ids may be missing or repeat, so each row gets a key of its own, stored to be the same in every read.
+    """
+    keyed = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    classes = stored(classes.select(F.col("doc_id").alias("_key"), "component_id"), "classes")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    kept = classes.join(keyed.select("_key", "doc_id"), "_key").groupBy("component_id").agg(F.min(order)["_key"].alias("_key"))
+    dropped = classes.join(kept, "_key", "left_anti").select("_key")
+    return keyed.join(dropped, "_key", "left_anti").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
