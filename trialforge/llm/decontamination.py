@@ -45,14 +45,14 @@ def words_of(text: str) -> list[bytes]:
 
 
 class BenchmarkAutomaton:
-    """Suffix automaton over the words of all items."""
+    """Suffix automaton over the words of all items. Items without an id mark words as hit, but are not listed."""
 
-    def __init__(self, items: Iterable[tuple[str, str]], window: int = WINDOW) -> None:
+    def __init__(self, items: Iterable[tuple[str | None, str]], window: int = WINDOW) -> None:
         self.window = window
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.found: dict[int, set[str]] = {}  # items by the state that a window's words lead to
-        self.short: dict[int, list[tuple[int, str]]] = {}  # length and id of short items by the state of their last word
+        self.found: dict[int, set[str | None]] = {}  # items by the state that a window's words lead to
+        self.short: dict[int, list[tuple[int, str | None]]] = {}  # length and id of short items by the state of their last word
         texts = [(item, words) for item, text in items if (words := words_of(text))]
         for _, words in texts:
             last = 0
@@ -118,7 +118,7 @@ class BenchmarkAutomaton:
         """Words of a text, its longest run shared with an item, the hit word ranges, and the items they come from."""
         words = words_of(text)
         ranges: list[list[int]] = []
-        items: set[str] = set()
+        items: set[str | None] = set()
         longest = 0
         for end, state, matched in self.walk(words):
             longest = max(longest, matched)
@@ -139,11 +139,11 @@ class BenchmarkAutomaton:
                 while ranges and start <= ranges[-1][1]:
                     start = min(start, ranges.pop()[0])
                 ranges.append([start, end])
-        return {"n_words": len(words), "longest": longest, "items": sorted(items),
+        return {"n_words": len(words), "longest": longest, "items": sorted(items - {None}),
                 "ranges": [{"start": start, "end": end} for start, end in ranges]}
 
 
-def benchmark_hits(text: Column, items: list[tuple[str, str]], window: int = WINDOW) -> Column:
+def benchmark_hits(text: Column, items: list[tuple[str | None, str]], window: int = WINDOW) -> Column:
     """What whole texts share with a bounded list of (item id, item text); null texts have no words."""
 
     def prepare():
@@ -156,11 +156,11 @@ def benchmark_hits(text: Column, items: list[tuple[str, str]], window: int = WIN
 def with_hits(docs: DataFrame, benchmark: DataFrame, out: str, window: int = WINDOW) -> DataFrame:
     """Add what each document shares with the benchmark (item_id, text) as an array column with an entry for each block.
 
-    Items without an id or without words match nothing, and repeated items
-    count once. With several blocks, the documents are written to the shared
+    Items without words match nothing, and repeated items count once. What an
+    item without an id has in common with a document is hit all the same. With several blocks, the documents are written to the shared
     folder between them, so that one automaton at a time is in memory.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_CHARACTERS))
     found = docs.withColumn(out, F.array().cast(f"array<{HITS_TYPE}>"))
