@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,14 @@ def list_array(values: pa.Array, lengths: list[int]) -> pa.Array:
     for n in lengths:
         offsets.append(offsets[-1] + n)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def in_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive slices of about `size` bytes, which bounds the memory of work on them; a longer text is one of its own."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(first, end - first)
+        first = end
