@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trialforge.llm.components import connected_components
 from trialforge.llm.id_filter import with_likely_ids
-from trialforge.llm.stored import stored
+from trialforge.llm.stored import scratch, stored
 from trialforge.llm.text_columns import arrow_column, list_array
 from trialforge.llm.word_hashes import hash_windows, hash_words, in_groups, mix
 from trialforge.sources.tables import read_table
@@ -116,15 +116,18 @@ def shingles(text: Column) -> Column:
 
 def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of document ids whose whole sets are similar enough."""
-    pairs = stored(pairs.distinct(), "candidates")
+    pairs, drop_pairs = scratch(pairs.distinct(), "candidates")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     involved = with_likely_ids(docs.select("doc_id", "text"), ids).join(ids, "doc_id", "left_semi")
-    sets = stored(involved.select("doc_id", shingles(F.col("text")).alias("own")), "shingle-sets")
+    sets, drop_sets = scratch(involved.select("doc_id", shingles(F.col("text")).alias("own")), "shingle-sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("own").alias(f"own_{name}"))
     shared = F.size(F.array_intersect("own_a", "own_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(
+    links = stored(pairs.join(side("a"), "a").join(side("b"), "b").filter(
         100 * shared >= SIMILAR_PERCENT * (F.size("own_a") + F.size("own_b") - shared)
-    ).select("a", "b")
+    ).select("a", "b"), "links")
+    drop_pairs()
+    drop_sets()
+    return links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -142,19 +145,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = filled.groupBy(*set_key).agg(F.min("doc_id").alias("member")).join(groups, group_key)
     members = stored(members.select("n", "set_key", "member", "group_id"), "members")
 
-    # One document of each group carries its prefix. Only shingles that several groups hold are of use.
-    carriers = filled.join(groups.select(*group_key, F.col("group_id").alias("doc_id")), [*group_key, "doc_id"], "left_semi")
-    held = carriers.select(F.explode("prefix").alias("shingle"), F.col("doc_id").alias("group_id"), "n")
-    first = held.groupBy("shingle").agg(F.min("group_id").alias("first"), F.max("group_id").alias("last")).filter("first < last")
-    held = stored(held.join(first.select("shingle", "first"), "shingle"), "held-shingles")
+    # One document of each group carries its prefix. Only shingles that several groups hold are of use, a small part
+    # of all; what is certainly not among them is left out before anything moves.
+    held = filled.select(*group_key, "doc_id", F.explode("prefix").alias("shingle"))
+    shared, drop_shared = scratch(held.groupBy("shingle").count().filter("count > 1").select("shingle"), "shared-shingles")
+    carriers = groups.select(*group_key, F.col("group_id").alias("doc_id"))
+    held = with_likely_ids(held, shared, "shingle").join(carriers, [*group_key, "doc_id"], "left_semi")
+    likely, drop_likely = scratch(held.select("shingle", F.col("doc_id").alias("group_id"), "n"), "likely-shingles")
+    first = likely.groupBy("shingle").agg(F.min("group_id").alias("first"), F.max("group_id").alias("last")).filter("first < last")
+    held = stored(likely.join(first.select("shingle", "first"), "shingle"), "held-shingles")
+    drop_shared()
+    drop_likely()
 
     sizes = groups.select(F.col("group_id").alias("first"), F.col("n").alias("n_first"))
     with_first = held.filter("first < group_id").select("first", "group_id", "n").distinct().join(sizes, "first")
     near = with_first.filter(similar_sizes("n", "n_first")).select(F.col("first").alias("a"), F.col("group_id").alias("b"))
-    within = members.filter("group_id < member").select(F.col("group_id").alias("a"), F.col("member").alias("b"))
-    links = stored(verified(near.union(within), docs), "links")
+    within = members.filter(F.col("group_id") < F.col("member")).filter(similar_sizes("n", "n")).select(F.col("group_id").alias("a"), F.col("member").alias("b"))
+    links = verified(near.union(within), docs)
 
-    links = stored(links.union(verified(with_others(mixed_shingles(held, with_component(members, links))), docs)), "links")
+    links = links.union(verified(with_others(mixed_shingles(held, with_component(members, links))), docs))
     labelled = with_component(members, links)
     links = links.union(verified(across_components(mixed_shingles(held, labelled), labelled), docs))
     components = connected_components(links)
@@ -169,7 +178,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def similar_sizes(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
+    """Whether different sets of these sizes can link; of equal size, each has at least one shingle that the other lacks."""
+    most_shared = F.least(a, b) - (F.col(a) == F.col(b)).cast("int")
+    return 100 * most_shared >= SIMILAR_PERCENT * (F.col(a) + F.col(b) - most_shared)
 
 
 def with_component(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialforge.llm.text_columns import arrow_column, list_array
+from trialforge.llm.text_columns import arrow_column, in_slices, list_array
 from trialforge.sources.tables import read_table
 
 TERM = re.compile(r"\w+")
@@ -34,6 +34,8 @@ LEAST_ASSOCIATION = 20.0
 FACTORS, PASSES, BATCH_ROWS = 8, 12, 128
 LEARNING_RATE, PENALTY = 0.1, 1e-4
 THRESHOLD = 0.5
+# Texts are scored in slices of about so many bytes, which bounds memory.
+SLICE_BYTES = 1_000_000
 HELD_OUT_PART = 5
 
 
@@ -150,12 +152,13 @@ def toxicity(text: Column, model: Model) -> Column:
     """Chance (double) that whole texts are toxic. Null and empty texts get the model's constant."""
 
     def prepare():
-        def compute(texts: pa.Array) -> pa.Array:
+        def chances(texts: pa.Array) -> np.ndarray:
             rows = [known_terms(model, buckets_of(text.as_py() or "")) for text in texts]
-            if not rows:
-                return pa.array([], pa.float64())
             starts = np.cumsum([0, *map(len, rows[:-1])])
-            return pa.array(probability(raw_scores(model, np.concatenate(rows), starts)[0]), pa.float64())
+            return probability(raw_scores(model, np.concatenate(rows), starts)[0])
+
+        def compute(texts: pa.Array) -> pa.Array:
+            return pa.array(np.concatenate([np.empty(0), *map(chances, in_slices(texts, SLICE_BYTES))]))
 
         return compute
 

@@ -18,6 +18,8 @@ LOWER_AND_SPACE = bytes.maketrans(SPACES + bytes(range(65, 91)), b" " * len(SPAC
 GROUP_BYTES = 500_000
 # Powers up to 2**20 are kept for the next group; a longer text computes its own and frees them.
 KEPT_DOUBLINGS = 20
+# Factors for places in a word up to this are kept; longer words compute theirs.
+KEPT_PLACES = 4096
 
 
 class Words(NamedTuple):
@@ -56,15 +58,32 @@ def hash_words(texts: list[str], lower: bool) -> Words:
     joined = np.frombuffer(b" ".join([*parts, b""]).translate(LOWER_AND_SPACE if lower else ALL_SPACE), np.uint8)
     if not len(joined):
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = np.concatenate([[False], joined != 32, [False]])
+    filled = joined != 32
+    inside = np.concatenate([[False], filled, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    doublings = int(len(joined)).bit_length()
-    values = mix(np.arange(1, 257, dtype=np.uint64))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(values[joined] * powers(BASE, doublings)[: len(joined)], dtype=np.uint64)])
-    inverse = powers(pow(BASE, -1, 1 << 64), doublings)
-    hashes = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, np.cumsum([0, *(len(part) + 1 for part in parts)])))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+    # Each place in a word has a random factor of its own, so no pattern of letters cancels out.
+    firsts = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    factors = place_factors()[places] if sizes.max() <= KEPT_PLACES else factors_of(places)
+    hashes = np.add.reduceat(letter_values()[joined[filled]] * factors, firsts, dtype=np.uint64)
+    return Words(mix(hashes + sizes.astype(np.uint64)), np.searchsorted(starts, np.cumsum([0, *(len(part) + 1 for part in parts)])))
+
+
+def factors_of(places: np.ndarray) -> np.ndarray:
+    return mix(mix(places.astype(np.uint64) + ODD)) | np.uint64(1)
+
+
+@lru_cache(maxsize=1)
+def place_factors() -> np.ndarray:
+    return factors_of(np.arange(KEPT_PLACES))
+
+
+@lru_cache(maxsize=1)
+def letter_values() -> np.ndarray:
+    return mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
