@@ -28,12 +28,46 @@ def test_gold_of_the_next_day_replaces_that_of_the_first(spark, sf0001, run_dir)
     assert rows(first) == rows(second)
 
 
-def test_landing_again_and_after_a_crash_adds_nothing(spark, sf0001, run_dir):
+WRITTEN = ["bronze/dm", "bronze/vs", "metadata", "lineage", "lineage_events", "dead_letters", "outcome", "ingested"]
+
+
+def landed(spark, out: str) -> dict[str, list[str]]:
+    read = lambda name: (spark.read.parquet if name.startswith(("bronze", "ingested")) else spark.read.json)(f"{out}/{name}")
+    return {name: sorted(str(sorted(row.asDict().items())) for row in read(name).collect()) for name in WRITTEN}
+
+
+@pytest.fixture(scope="module")
+def clean_landing(spark, sf0001, tmp_path_factory) -> dict[str, list[str]]:
+    out = str(tmp_path_factory.mktemp("landing"))
+    ingestion.land_notices(spark, sf0001, out, DAYS[0])
+    return landed(spark, out)
+
+
+@pytest.mark.parametrize("writes", [2, 5, 7, 9, 11])
+def test_landing_that_stops_and_runs_again_equals_a_clean_run(spark, sf0001, run_dir, monkeypatch, clean_landing, writes):
+    left = iter(range(writes))
+
+    def stopping(write):
+        def run(*args, **kwargs):
+            if next(left, None) is None:
+                raise InterruptedError
+            write(*args, **kwargs)
+        return run
+
+    with monkeypatch.context() as patch:
+        for name in ("write_parquet", "write_json"):
+            patch.setattr(ingestion, name, stopping(getattr(ingestion, name)))
+        with pytest.raises(InterruptedError):
+            ingestion.land_notices(spark, sf0001, run_dir, DAYS[0])
     ingestion.land_notices(spark, sf0001, run_dir, DAYS[0])
-    count = lambda: spark.read.parquet(f"{run_dir}/bronze/vs").count()
-    before = count()
-    ingestion.land_notices(spark, sf0001, run_dir, DAYS[1])
-    assert before == count() > 0
+    assert landed(spark, run_dir) == clean_landing
+    assert all(clean_landing.values())
+
+
+def test_landing_again_adds_nothing(spark, sf0001, run_dir, clean_landing):
+    for day in (DAYS[0], DAYS[1]):
+        ingestion.land_notices(spark, sf0001, run_dir, day)
+    assert landed(spark, run_dir) == clean_landing
 
 
 def test_files_without_rows_have_zero_counts(spark, sf001):

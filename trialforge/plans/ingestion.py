@@ -1,14 +1,19 @@
 """Landing to Bronze: a batch of storage notifications becomes gated, described, landed files.
 
-The landing job writes, under one output folder:
+The landing job writes, under one output folder and there in a folder
+`batch=<number>` for each batch:
 
-* `bronze/<domain>/ingestion_date=...`: the accepted files' parsed rows with provenance,
-* `ingested/`: the registry of objects already landed (a rerun or a redelivery skips them),
-* `metadata/ingestion_date=...`: one JSON provenance record per landed file,
-* `lineage/lineage_year=.../lineage_month=...`: one JSON lineage record per accepted file,
+* `bronze/<domain>/`: the accepted files' parsed rows with provenance, by `ingestion_date`,
+* `metadata/`: one JSON provenance record per landed file, by `ingestion_date`,
+* `lineage/`: one JSON lineage record per accepted file, by `lineage_year` and `lineage_month`,
 * `lineage_events/`: the same records in the lineage-event shape,
 * `dead_letters/`: rejected records with their reason,
-* `outcome/`: per-notice counts and status.
+* `accepted/`: the files of the batch, from which the other steps work,
+* `ingested/`: the registry of landed objects, written last: it makes the batch count.
+
+A batch that stops before its registry is complete is done again under the same
+number, and every step replaces what the attempt before has left. `manifest/`
+and `outcome/` (counts and status per notice) always hold the last run.
 
 Parsed rows come from the Bronze tables (`_source_key` is the landed object's
 key); `trialforge.sources.landing.read_landed_files` reads real landed files
@@ -17,7 +22,6 @@ of the four formats.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trialforge.functions.columns import run_ts_literal, utc_date
 from trialforge.operators import ingest as I
-from trialforge.sources.storage import fresh_dir, path_exists, read_written, write_json, write_parquet
+from trialforge.sources.storage import finished_folders, fresh_dir, read_written, write_json, write_parquet
 from trialforge.sources.tables import BRONZE_TABLES, read_table
 
 BRONZE_BUCKET = "trialdata-lake"
@@ -41,48 +45,43 @@ def land_notices(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dat
 
     Each object version (key and etag in the bucket's listing) lands once:
     redelivered notices add nothing, and a changed file lands again even at
-    the same size. A retry after a crash leaves out what Bronze already holds.
+    the same size. Each rejected record is reported once.
     """
     m = manifest(spark, tables_dir, run_ts)
     write_parquet(m, f"{out_dir}/manifest", mode="overwrite")
     m = read_written(spark, f"{out_dir}/manifest", m)
+    write_json(I.ingestion_outcome(read_table(spark, tables_dir, "storage_notices"), m), f"{out_dir}/outcome", mode="overwrite")
+
+    finished = finished_folders(spark, f"{out_dir}/ingested/batch=*")
+    batch = f"batch={len(finished):06}"
     listing = read_table(spark, tables_dir, "landing_objects").select(F.col("object_key").alias("source_key"), "etag").distinct()
     first = Window.partitionBy("source_key", "etag").orderBy("event_time", "notice_id", "record_index")
     accepted = (m.filter(F.col("valid")).join(listing, "source_key").withColumn("_n", F.row_number().over(first))
                 .filter(F.col("_n") == 1).drop("_n"))
-    registry = f"{out_dir}/ingested"
-    if path_exists(spark, registry):
-        accepted = accepted.join(spark.read.parquet(registry).select("source_key", "etag"), ["source_key", "etag"], "left_anti")
-    ts = run_ts_literal(run_ts)
+    rejected = m.filter(~F.col("valid")).select("notice_id", "record_index", "source_key", "reason", "ingestion_id")
+    if finished:
+        accepted = accepted.join(spark.read.parquet(*finished), ["source_key", "etag"], "left_anti")
+        reported = [path.replace("/ingested/", "/dead_letters/") for path in finished]
+        rejected = rejected.join(spark.read.schema(rejected.schema).json(reported), ["notice_id", "record_index"], "left_anti")
+    write_parquet(accepted, f"{out_dir}/accepted/{batch}")
+    accepted = read_written(spark, f"{out_dir}/accepted/{batch}", accepted)
+    if finished and accepted.isEmpty() and rejected.isEmpty():
+        return m.select(*I.MANIFEST_COLUMNS)
+
+    day = utc_date(run_ts_literal(run_ts))
     files = accepted.select(F.col("source_key").alias("_source_key"), "ingestion_id", "bronze_key", F.col("etag").alias("_etag"))
     for domain, table in BRONZE_TABLES.items():
-        bronze = f"{out_dir}/bronze/{domain.lower()}"
-        new = files
-        if path_exists(spark, bronze):
-            new = files.join(spark.read.parquet(bronze).select("_source_key", "_etag").distinct(), ["_source_key", "_etag"], "left_anti")
-        rows = read_table(spark, tables_dir, table).join(new, "_source_key", "inner")
-        write_parquet(rows.withColumn("ingestion_date", utc_date(ts)), bronze, ["ingestion_date"], mode="append")
-    accepted = register_batch(spark, accepted, out_dir)
-    write_json(I.ingestion_metadata(accepted, run_ts), f"{out_dir}/metadata", ["ingestion_date"], mode="append")
+        rows = read_table(spark, tables_dir, table).join(files, "_source_key").withColumn("ingestion_date", day)
+        write_parquet(rows, f"{out_dir}/bronze/{domain.lower()}/{batch}", ["ingestion_date"])
+    write_json(I.ingestion_metadata(accepted, run_ts), f"{out_dir}/metadata/{batch}", ["ingestion_date"], mode="overwrite")
     lineage = I.ingestion_lineage(accepted, run_ts)
-    write_json(lineage, f"{out_dir}/lineage", ["lineage_year", "lineage_month"], mode="append")
-    write_json(I.ingestion_lineage_events(lineage, BRONZE_BUCKET, run_ts), f"{out_dir}/lineage_events", mode="append")
-    write_json(m.filter(~F.col("valid")).select("notice_id", "record_index", "source_key", "reason", "ingestion_id"),
-               f"{out_dir}/dead_letters", mode="append")
-    outcome = I.ingestion_outcome(read_table(spark, tables_dir, "storage_notices"), m)
-    write_json(outcome, f"{out_dir}/outcome", mode="overwrite")
+    write_json(lineage, f"{out_dir}/lineage/{batch}", ["lineage_year", "lineage_month"], mode="overwrite")
+    write_json(I.ingestion_lineage_events(lineage, BRONZE_BUCKET, run_ts), f"{out_dir}/lineage_events/{batch}", mode="overwrite")
+    write_json(rejected, f"{out_dir}/dead_letters/{batch}", mode="overwrite")
+    write_parquet(accepted.select("source_key", "etag", "ingestion_id", "size_bytes", "bronze_key"), f"{out_dir}/ingested/{batch}")
     return m.select(*I.MANIFEST_COLUMNS)
 
 
-def register_batch(spark: SparkSession, accepted: DataFrame, out_dir: str) -> DataFrame:
-    """Keep this batch's accepted files in a folder of their own, then register them; later steps read them from there."""
-    batch = f"{out_dir}/batches/{uuid.uuid4().hex}"
-    write_parquet(accepted, batch)
-    written = read_written(spark, batch, accepted)
-    write_parquet(written.select("ingestion_id", "source_key", "etag", "size_bytes", "bronze_key"), f"{out_dir}/ingested", mode="append")
-    return written
-
-
 def landing_to_bronze(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       run_ts: datetime | None = None) -> DataFrame:
     """Decode, gate and describe every announced file and land the accepted ones in Bronze."""
