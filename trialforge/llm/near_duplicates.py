@@ -34,7 +34,7 @@ from trialforge.sources.tables import read_table
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 # The most common shingles go last; how many of them changes the work, never the result.
-COMMON_SHINGLES, LEAST_IN_BATCH, BATCH_SHINGLES = 100_000, 2, 2_000_000
+COMMON_SHINGLES, LEAST_IN_BATCH, BATCH_SHINGLES = 100_000, 2, 1_000_000
 # Groups of other components that a group is compared with before the last pass; this too changes only the work.
 TRIES = 6
 SIGNATURE = "struct<n:int,set_key:struct<a:bigint,b:bigint>,prefix_key:bigint,prefix:array<bigint>>"
@@ -79,6 +79,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
                 sets, size = [], 0
         if sets:
             yield repeated(sets)
+        pa.default_memory_pool().release_unused()  # the worker lives on between tasks
 
     counted = docs.select("text").mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
     top = counted.orderBy(F.desc("docs"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()

@@ -20,6 +20,7 @@ GROUP_BYTES = 500_000
 KEPT_DOUBLINGS = 20
 # Factors for places in a word up to this are kept; longer words compute theirs.
 KEPT_PLACES = 4096
+BLOCK_LETTERS = 250_000
 
 
 class Words(NamedTuple):
@@ -58,18 +59,27 @@ def hash_words(texts: list[str], lower: bool) -> Words:
     joined = np.frombuffer(b" ".join([*parts, b""]).translate(LOWER_AND_SPACE if lower else ALL_SPACE), np.uint8)
     if not len(joined):
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    filled = joined != 32
-    inside = np.concatenate([[False], filled, [False]])
+    inside = np.concatenate([[False], joined != 32, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    # Each place in a word has a random factor of its own, so no pattern of letters cancels out.
+    letters = np.cumsum(sizes)
+    # A very long text is hashed in blocks of whole words, which bounds memory.
+    cuts = np.unique(np.append(np.searchsorted(letters, np.arange(0, letters[-1], BLOCK_LETTERS)), len(sizes)))
+    hashes = [
+        hash_block(joined[starts[first] : starts[end - 1] + sizes[end - 1]], sizes[first:end])
+        for first, end in zip(cuts[:-1], cuts[1:], strict=True)
+    ]
+    return Words(np.concatenate(hashes), np.searchsorted(starts, np.cumsum([0, *(len(part) + 1 for part in parts)])))
+
+
+def hash_block(text: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of consecutive words. Each place in a word has a random factor of its own, so no pattern of letters cancels out."""
     firsts = np.cumsum(sizes) - sizes
     places = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
     factors = place_factors()[places] if sizes.max() <= KEPT_PLACES else factors_of(places)
-    hashes = np.add.reduceat(letter_values()[joined[filled]] * factors, firsts, dtype=np.uint64)
-    return Words(mix(hashes + sizes.astype(np.uint64)), np.searchsorted(starts, np.cumsum([0, *(len(part) + 1 for part in parts)])))
+    return mix(np.add.reduceat(letter_values()[text[text != 32]] * factors, firsts, dtype=np.uint64) + sizes.astype(np.uint64))
 
 
 def factors_of(places: np.ndarray) -> np.ndarray:
