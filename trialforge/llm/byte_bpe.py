@@ -175,11 +175,15 @@ def load_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode(text: Column, rank_file: bytes) -> Column:
-    """Token ids (array of int) of whole texts, without special tokens; null and empty texts have none."""
+def encode(text: Column, rank_file: bytes, keep_words: bool = True) -> Column:
+    """Token ids (array of int) of whole texts, without special tokens; null and empty texts have none.
+
+    Python workers keep the words they have met for their next task. Without
+    `keep_words` they free them, for jobs whose other steps need the memory.
+    """
 
     def prepare():
-        pack = encoder(rank_file).encode
+        pack = (encoder(rank_file) if keep_words else Encoder(read_ranks(rank_file))).encode
 
         def compute(texts: pa.Array) -> pa.Array:
             packed = [pack(text.as_py() or "") for text in texts]
