@@ -16,7 +16,7 @@ from trialforge.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject; those without a text get its constant score, like empty ones."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
     return docs.filter(toxicity.toxicity(F.col("text"), model) < toxicity.THRESHOLD)
 
@@ -46,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    ids = byte_bpe.encode(F.col("text"), byte_bpe.load_rank_file())
+    """Token ids of every document; none for those without a text."""
+    ids = byte_bpe.encode(F.col("text"), byte_bpe.load_rank_file(), keep_words=False)
     return docs.select("doc_id", "lang", "source", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
 
 

@@ -29,30 +29,35 @@ def _record(key, size, when="2024-01-15T12:00:00.000Z"):
     return ("2.1", "aws:s3", "xx-test-1", when, "ObjectCreated:Put", (("landing-bucket",), (key, size)))
 
 
-def test_gate_describe_and_outcome(spark):
-    six_gib = 6 * 1024 ** 3
-    notices = spark.createDataFrame([
-        (1, dt.datetime(2024, 1, 15), [_record("landing/edc-system/dm/demographics_20240115.csv", 100)]),
-        (2, dt.datetime(2024, 1, 15), [_record("test.csv", 0), _record("test.exe", 100), _record("test.csv", six_gib)]),
-        (3, dt.datetime(2024, 1, 15), []),
-        (4, dt.datetime(2024, 1, 15), [_record("random/file+name%28x%29.CSV", None),
-                                       _record("landing/lab-system/lb/results.parquet", 5)]),
-    ], NOTICES)
-    listing = spark.createDataFrame([("landing/edc-system/dm/demographics_20240115.csv",), ("test.csv",),
-                                     ("test.exe",), ("random/file name(x).CSV",)], "object_key string")
-    run = dt.datetime(2024, 1, 15, 12, 0, tzinfo=dt.timezone.utc)
-    m = {(r.notice_id, r.record_index): r for r in I.landing_manifest(notices, listing, run).collect()}
-    ok = m[(1, 0)]
-    assert ok.valid and ok.source_system == "edc-system" and ok.domain == "dm" and ok.file_extension == "csv"
-    assert ok.bronze_key == f"bronze/edc-system/dm/year=2024/month=01/day=15/{ok.ingestion_id}_demographics_20240115.csv"
-    assert [m[(2, i)].reason for i in range(3)] == [I.REASON_EMPTY, I.REASON_TYPE, I.REASON_TOO_LARGE]
-    odd = m[(4, 0)]
-    assert odd.source_key == "random/file name(x).CSV" and odd.source_system == "unknown" and odd.size_bytes == 0
-    assert odd.filename == "file name(x).CSV" and odd.reason == I.REASON_EMPTY
-    assert m[(4, 1)].reason == I.REASON_MISSING and m[(4, 1)].status == "rejected"
-    outcome = {r.notice_id: (r.processed, r.successful, r.failed, r.status_code)
-               for r in I.ingestion_outcome(notices, I.landing_manifest(notices, listing, run)).collect()}
-    assert outcome == {1: (1, 1, 0, 200), 2: (3, 0, 3, 207), 3: (0, 0, 0, 200), 4: (2, 0, 2, 207)}
+# Made-up announcements: key as sent, size, whether the bucket lists the file, and the reason to reject it.
+ANNOUNCED = [
+    ("landing/cro-north/vs/week+07+%28final%29.parquet", I.MAX_FILE_BYTES, True, None),
+    ("landing/cro-north/vs/week-08.parquet", I.MAX_FILE_BYTES + 1, True, I.REASON_TOO_LARGE),
+    ("landing/central-lab/lb/panel.XML", 1, True, None),
+    ("landing/central-lab/lb/panel.sas7bdat", 1, True, I.REASON_TYPE),
+    ("landing/central-lab/lb/no-extension", 1, True, I.REASON_TYPE),
+    ("landing/central-lab/lb/panel.xml.gz", 0, False, I.REASON_EMPTY),
+    ("upload.json", None, True, I.REASON_EMPTY),
+    ("landing/site-17/ae/lost.json", 9, False, I.REASON_MISSING),
+]
+
+
+def test_the_gate_names_the_first_failing_test_of_each_file(spark):
+    sent = dt.datetime(2025, 6, 3)
+    notices = spark.createDataFrame(
+        [(0, sent, []), *((i, sent, [_record(key, size) for key, size, _, _ in ANNOUNCED[i - 1 :: 3]]) for i in (1, 2, 3))], NOTICES)
+    plain = {key: key.replace("+", " ").replace("%28", "(").replace("%29", ")") for key, *_ in ANNOUNCED}
+    listing = spark.createDataFrame([(plain[key],) for key, _, listed, _ in ANNOUNCED if listed], "object_key string")
+    manifest = I.landing_manifest(notices, listing, sent.replace(tzinfo=dt.timezone.utc))
+    got = {r.source_key: r for r in manifest.collect()}
+    assert {key: row.reason for key, row in got.items()} == {plain[key]: reason for key, *_, reason in ANNOUNCED}
+    assert all(row.valid == (row.reason is None) == (row.status == "ingested") for row in got.values())
+    final = got["landing/cro-north/vs/week 07 (final).parquet"]
+    assert (final.source_system, final.domain, final.file_extension) == ("cro-north", "vs", "parquet")
+    assert final.bronze_key == f"bronze/cro-north/vs/year=2025/month=06/day=03/{final.ingestion_id}_week 07 (final).parquet"
+    assert (got["upload.json"].source_system, got["upload.json"].size_bytes) == ("unknown", 0)
+    outcome = {r.notice_id: tuple(r)[1:] for r in I.ingestion_outcome(notices, manifest).collect()}
+    assert outcome == {0: (0, 0, 0, 200), 1: (3, 1, 2, 207), 2: (3, 0, 3, 207), 3: (2, 1, 1, 207)}
 
 
 def _brute_upstream(edges, depth):

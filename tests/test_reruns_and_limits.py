@@ -123,3 +123,10 @@ def test_vital_sign_numbers_are_dense(spark, sf0001):
     subjects = derivations.vs_sequence_numbers(spark, sf0001).groupBy("USUBJID").agg(
         F.count("*").alias("n"), F.countDistinct("derived_seq").alias("d"), F.max("derived_seq").alias("m"))
     assert subjects.filter("n <> d or n <> m").count() == 0 < subjects.count()
+
+
+def test_numbers_are_rounded_once(spark):
+    """Rounding to more digits first would lift these values to the next step."""
+    row = spark.createDataFrame([(70.4999999999, 36.64999999999, -0.5)], "a double, b double, c double").select(
+        round_half_up("a", 0), round_half_up("b", 1), round_half_up("c", 0)).first()
+    assert tuple(row) == (70.0, 36.6, -1.0)

@@ -89,13 +89,8 @@ def lenient_date(c: Column | str) -> Column:
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:
-    """Round half away from zero on the decimal value of a number, returned as a double.
-
-    From 2**53 on every double is a whole number and stays as it is.
-    """
-    value = col_of(c)
-    rounded = F.round(value.try_cast(T.DecimalType(38, 9)), digits).cast(T.DoubleType())
-    return F.when(F.abs(value) >= 2.0**53, value.cast(T.DoubleType())).otherwise(rounded)
+    """Round half away from zero, once, on the shortest decimal text of a number; returned as a double."""
+    return F.round(col_of(c).cast(T.DoubleType()), digits)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
