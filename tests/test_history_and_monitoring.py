@@ -116,6 +116,9 @@ def test_erasure_reaches_every_layer(spark, data_root, run_dir):
         assert left.count() == row.rows_after == row.rows_before - row.rows_removed
         if "usubjid" in map(str.lower, left.columns):
             assert not erased & {r[0].strip().upper() for r in left.select("usubjid").distinct().collect() if r[0]}
+    for domain in ("dm", "ae", "vs", "lb"):
+        held = spark.read.parquet(f"{run_dir}/quarantine/{domain}").select("USUBJID").distinct().collect()
+        assert not erased & {r[0].strip().upper() for r in held if r[0]}
 
 
 def test_vital_signs_stream_to_silver(spark, sf0001):

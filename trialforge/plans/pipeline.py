@@ -138,12 +138,17 @@ def silver_to_gold(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def write_layers(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: datetime,
                  requests: DataFrame | None = None) -> dict[str, int]:
-    """Write every Silver and Gold table, without the subjects of approved `requests` when given; rows per table."""
+    """Write every Silver and Gold table, without the subjects of approved `requests` when given; rows per table.
+
+    The quarantine of rows that Silver drops is replaced too, so that no file of an earlier run keeps an erased subject.
+    """
     counts, frames = {}, {}
     for domain in DOMAINS:
         bronze, name = read_table(spark, tables_dir, BRONZE_TABLES[domain]), domain.lower()
-        rows = silver.conform(bronze, silver.SPECS[domain], run_ts)
-        kept = rows if requests is None else erase_subjects(rows, requests)
+        without_erased = (lambda rows: rows) if requests is None else (lambda rows: erase_subjects(rows, requests))
+        kept = without_erased(silver.conform(bronze, silver.SPECS[domain], run_ts))
+        dropped = without_erased(silver.silver_rejects(bronze, silver.SPECS[domain], run_ts))
+        write_parquet(dropped, f"{out_dir}/quarantine/{name}", ["PROCESSING_DATE"])
         counts[f"silver_{name}"] = _observed_write(kept, f"{out_dir}/silver/{name}", ["PROCESSING_DATE"], f"layer_{name}")
         frames[domain] = read_silver(spark, f"{out_dir}/silver/{name}", bronze, domain)
     counts |= write_gold(spark, frames, out_dir, run_ts)
