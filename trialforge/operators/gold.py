@@ -229,13 +229,10 @@ def date_key(c: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast(T.IntegerType())
 
 
-def with_date_and_site_keys(fact: DataFrame, date_column: str, dim: DataFrame) -> DataFrame:
-    """Add `date_key` (from the fact's date) and `site_key` (from the subject's site) to a fact."""
-    sites = dim.select(
-        "subject_key",
-        key60(F.col("site_id"), F.col("country")).alias("site_key"),
-    )
-    return fact.withColumn("date_key", date_key(date_column)).join(sites, "subject_key", "left")
+def with_date_and_site_keys(fact: DataFrame, date_column: str) -> DataFrame:
+    """Add `date_key` and `site_key` to a fact built with the subject columns `site_id` and `country`, which they replace."""
+    site = F.when(F.col("subject_key").isNotNull(), key60(F.col("site_id"), F.col("country")))
+    return fact.withColumn("date_key", date_key(date_column)).withColumn("site_key", site).drop("site_id", "country")
 
 
 def sites_with_region(dim_site_df: DataFrame, targets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialforge.operators.silver import SPECS
 from trialforge.sources.storage import fresh_dir
 from trialforge.sources.tables import BRONZE_TABLES, read_table
-from trialforge.streaming.landing import LISTING_SCHEMA, landed_objects, rows_from_tables, start_incremental_landing
+from trialforge.streaming.landing import LISTING_SCHEMA, landed_objects, rows_from_buckets, start_incremental_landing, store_by_file
 from trialforge.streaming.metrics import start_streaming_domain_metrics, streamed_metrics
 from trialforge.streaming.replay import write_in_arrival_order
 from trialforge.streaming.silver import start_streaming_silver, streamed_silver
@@ -24,9 +24,9 @@ def incremental_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = fresh_dir(spark, "incremental-landing")
     listing = read_table(spark, sf_dir, "landing_objects").select(*LISTING_SCHEMA.fieldNames())
     write_in_arrival_order(listing, "last_modified", f"{run}/listing")
-    bronze = {domain: read_table(spark, sf_dir, table) for domain, table in BRONZE_TABLES.items()}
+    bronze = {domain: store_by_file(read_table(spark, sf_dir, table), f"{run}/parsed/{table}") for domain, table in BRONZE_TABLES.items()}
     start_incremental_landing(
-        spark, f"{run}/listing", rows_from_tables(bronze), f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH
+        spark, f"{run}/listing", rows_from_buckets(bronze), f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH
     ).awaitTermination()
     return landed_objects(spark, f"{run}/out")
 

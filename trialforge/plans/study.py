@@ -94,21 +94,18 @@ def dim_date(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -
     the calendar as written.
     """
     out = out_dir or fresh_dir(spark, "dim-date")
-    layers = StudyLayers(spark, tables_dir)
-    facts = {
-        "fact_adverse_events": (layers.fact_adverse_events(), "start_date"),
-        "fact_vital_signs": (layers.fact_vital_signs(), "measurement_date"),
-        "fact_lab_results": (layers.fact_lab_results(), "collection_date"),
-    }
-    dates = gold.fact_dates(
-        layers.fact_adverse_events(row_keys=False),
-        layers.fact_vital_signs(row_keys=False),
-        layers.fact_lab_results(row_keys=False),
-    )
-    calendar = gold.dim_date(dates, layers.table("holidays"))
+    layers, facts = StudyLayers(spark, tables_dir), []
+    for name, build, domain, date_column in (
+        ("fact_adverse_events", gold.fact_adverse_events, "AE", "start_date"),
+        ("fact_vital_signs", gold.fact_vital_signs, "VS", "measurement_date"),
+        ("fact_lab_results", gold.fact_lab_results, "LB", "collection_date"),
+    ):
+        fact = build(layers.silver(domain), layers.dim_subject, layers.run_ts, subject_columns=("site_id", "country"))
+        keyed = gold.with_date_and_site_keys(fact, date_column)
+        write_parquet(keyed, f"{out}/{name}_keyed")
+        facts.append(read_written(spark, f"{out}/{name}_keyed", keyed))
+    calendar = gold.dim_date(gold.fact_dates(*facts), layers.table("holidays"))
     write_parquet(calendar, f"{out}/dim_date")
-    for name, (fact, date_column) in facts.items():
-        write_parquet(gold.with_date_and_site_keys(fact, date_column, layers.dim_subject), f"{out}/{name}_keyed")
     write_parquet(gold.sites_with_region(layers.dim_site, layers.table("site_targets")), f"{out}/dim_site")
     return read_written(spark, f"{out}/dim_date", calendar).select(*calendar.columns)
 

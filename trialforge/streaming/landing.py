@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +45,9 @@ def _earlier_registry(spark: SparkSession, out_dir: str, epoch_id: int) -> DataF
 
 
 RowsOf = Callable[[DataFrame], dict[str, DataFrame]]
+# Parsed rows lie in so many folders, by the file they came from.
+FILE_BUCKETS, BUCKET = 64, "_file_bucket"
+
 
 def rows_from_landed_files(root: str, xml_row_tag: str = "row") -> RowsOf:
     """Read the accepted objects of a micro-batch from the landing bucket, per domain and format.
@@ -79,6 +82,31 @@ def rows_from_tables(bronze: dict[str, DataFrame]) -> RowsOf:
     return read
 
 
+def file_bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def store_by_file(rows: DataFrame, path: str) -> DataFrame:
+    """Lay parsed rows out by a bucket of the file they came from; large buckets are written by several tasks."""
+    bucketed = rows.withColumn(BUCKET, file_bucket("_source_key"))
+    bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+    return read_written(rows.sparkSession, path, bucketed)
+
+
+def rows_from_buckets(bronze: dict[str, DataFrame]) -> RowsOf:
+    """Take a batch's rows from tables that `store_by_file` laid out; only the buckets of the batch's files are read."""
+
+    def read(accepted: DataFrame) -> dict[str, DataFrame]:
+        keys = accepted.select(F.col("object_key").alias("_source_key"))
+        buckets = [row[0] for row in keys.select(file_bucket("_source_key")).distinct().collect()]
+        return {
+            domain: rows.filter(F.col(BUCKET).isin(buckets)).join(keys, "_source_key", "left_semi").select(*rows.drop(BUCKET).columns)
+            for domain, rows in bronze.items()
+        }
+
+    return read
+
+
 def land_batch(batch: DataFrame, epoch_id: int, rows_of: RowsOf, out_dir: str) -> None:
     """Land one micro-batch of listing rows: gate, skip objects already landed, write rows and registry."""
     spark = batch.sparkSession
