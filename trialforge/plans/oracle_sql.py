@@ -99,7 +99,7 @@ FROM ranked WHERE rn = 1
 """
 
 # Common table expressions: dim (dim_subject), fae / fvs / flb (facts without row keys).
-_FACT_CTES = f"""
+FACT_CTES = f"""
 dim AS ({DIM_SUBJECT_SQL}),
 sae AS ({SILVER_AE_SQL}),
 svs AS ({SILVER_VS_SQL}),
@@ -154,7 +154,7 @@ j AS (SELECT f.*, d.treatment_arm, d.site_id FROM fae f JOIN dim d ON f.subject_
 """
 
 AE_INCIDENCE_SQL = f"""
-WITH {_FACT_CTES}, {_AE_JOINED},
+WITH {FACT_CTES}, {_AE_JOINED},
 arms AS (SELECT treatment_arm, count(*) AS n FROM dim GROUP BY treatment_arm),
 g AS (
   SELECT treatment_arm, ae_preferred_term, severity, count(*) AS event_count,
@@ -170,7 +170,7 @@ ORDER BY g.treatment_arm ASC NULLS LAST, g.event_count DESC
 """
 
 AE_FREQUENCY_SQL = f"""
-WITH {_FACT_CTES}, {_AE_JOINED}
+WITH {FACT_CTES}, {_AE_JOINED}
 SELECT treatment_arm, ae_preferred_term, severity, CAST(count(*) AS BIGINT) AS event_count,
        CAST(count(DISTINCT usubjid) AS BIGINT) AS subjects_affected
 FROM j GROUP BY treatment_arm, ae_preferred_term, severity
@@ -178,7 +178,7 @@ ORDER BY event_count DESC
 """
 
 SERIOUS_AE_LISTING_SQL = f"""
-WITH {_FACT_CTES}, {_AE_JOINED}
+WITH {FACT_CTES}, {_AE_JOINED}
 SELECT usubjid, site_id, treatment_arm, ae_term, ae_preferred_term, body_system, severity, relationship, outcome,
        start_date, end_date, duration_days
 FROM j WHERE is_serious = 'Y'
@@ -186,7 +186,7 @@ ORDER BY start_date DESC NULLS LAST
 """
 
 VITAL_TRENDS_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 j AS (SELECT f.*, d.treatment_arm FROM fvs f JOIN dim d ON f.subject_key = d.subject_key)
 SELECT treatment_arm, test_code, test_name, visit_name, visit_number, CAST(count(*) AS BIGINT) AS measurement_count,
        {rnd('avg(result_value)', 2)} AS avg_value, {rnd('stddev_samp(result_value)', 2)} AS std_dev,
@@ -199,7 +199,7 @@ ORDER BY treatment_arm ASC NULLS LAST, test_code ASC NULLS LAST, visit_number AS
 """
 
 LAB_OUTLIERS_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 j AS (
   SELECT f.*, d.treatment_arm, d.site_id,
          {rnd('''CASE WHEN f.normal_range_indicator = 'HIGH'
@@ -219,7 +219,7 @@ LIMIT 100
 """
 
 CHANGE_FROM_BASELINE_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 pairs AS (
   SELECT usubjid, test_code,
          avg(CASE WHEN visit_name = 'BASELINE' THEN result_value END) AS baseline,
@@ -239,7 +239,7 @@ ORDER BY d.treatment_arm ASC NULLS LAST, p.test_code ASC NULLS LAST
 """
 
 SITE_PERFORMANCE_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 site AS (SELECT DISTINCT site_id, country FROM dim),
 rows AS (
   SELECT s.site_id, s.country, d.usubjid, d.enrollment_date, d.end_date, f.usubjid AS ae_usubjid, f.is_serious
@@ -291,7 +291,7 @@ FROM {table}
 
 
 COMPLETENESS_REPORT_SQL = f"""
-WITH {_FACT_CTES}
+WITH {FACT_CTES}
 {_completeness('Demographics (DM)', 'dim', 'age', 'sex', 'treatment_arm',
                'age IS NULL OR sex IS NULL OR treatment_arm IS NULL')}
 UNION ALL
@@ -303,7 +303,7 @@ UNION ALL
 """
 
 STUDY_DASHBOARD_SQL = f"""
-WITH {_FACT_CTES}
+WITH {FACT_CTES}
 SELECT (SELECT count(*) FROM dim) AS total_enrolled,
        (SELECT count(DISTINCT site_id) FROM dim) AS active_sites,
        (SELECT count(*) FROM fae) AS total_aes,
@@ -325,7 +325,7 @@ FROM c ORDER BY treatment_arm ASC NULLS LAST
 """
 
 LAB_SAFETY_SIGNALS_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 j AS (SELECT f.* FROM flb f JOIN dim d ON f.subject_key = d.subject_key),
 base AS (SELECT usubjid, avg(result_value) AS b FROM j WHERE test_code = 'CREAT' AND visit_name = 'BASELINE'
          GROUP BY usubjid),
@@ -353,7 +353,7 @@ ORDER BY a.treatment_arm ASC NULLS LAST, n.signal
 """
 
 CHANGE_BY_VISIT_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 j AS (SELECT f.*, d.treatment_arm FROM fvs f JOIN dim d ON f.subject_key = d.subject_key
       WHERE f.test_code IN ('SYSBP', 'DIABP')),
 base AS (SELECT usubjid, test_code, avg(result_value) AS b FROM j WHERE visit_name = 'BASELINE'
@@ -389,7 +389,7 @@ CAST(count(*) AS BIGINT) AS total
 """
 
 AE_CROSSTAB_SQL = f"""
-WITH {_FACT_CTES}, {_AE_JOINED}
+WITH {FACT_CTES}, {_AE_JOINED}
 SELECT * FROM (
   SELECT 'severity' AS section, severity AS label, {_ARM_EVENT_COLUMNS} FROM j GROUP BY severity
   UNION ALL
@@ -411,7 +411,7 @@ ORDER BY site_id ASC NULLS LAST
 """
 
 DIM_DATE_SQL = f"""
-WITH {_FACT_CTES},
+WITH {FACT_CTES},
 d AS (
   SELECT start_date AS d FROM fae UNION ALL SELECT end_date FROM fae
   UNION ALL SELECT measurement_date FROM fvs UNION ALL SELECT collection_date FROM flb
@@ -581,7 +581,7 @@ SELECT 'LB', 'orphan_subject', USUBJID, count(*) FROM lb WHERE USUBJID NOT IN (S
 """
 
 AE_DATE_CONSISTENCY_SQL = f"""
-WITH {_FACT_CTES}
+WITH {FACT_CTES}
 SELECT f.usubjid, f.ae_sequence, f.ae_term, f.start_date, d.enrollment_date,
        CAST(d.enrollment_date - f.start_date AS INTEGER) AS days_before
 FROM fae f JOIN dim d ON f.usubjid = d.usubjid
@@ -1199,7 +1199,7 @@ SELECT 'bronze_to_silver' AS job_name, {RUN_TS} AS run_ts, 'dev' AS environment,
 """
 
 SILVER_TO_GOLD_SQL = f"""
-WITH {_FACT_CTES}
+WITH {FACT_CTES}
 SELECT 'dim_subject' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim
 UNION ALL SELECT 'dim_site', count(*) FROM (SELECT DISTINCT site_id, country FROM dim)
 UNION ALL SELECT 'fact_adverse_events', count(*) FROM fae
