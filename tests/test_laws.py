@@ -25,7 +25,7 @@ def test_facts_match_reference_rows_and_have_unique_row_keys(spark, sf001):
         keys = df.select(key).collect()
         assert all(k[0] is not None for k in keys) and len({k[0] for k in keys}) == len(keys)
         cols = [c for c in df.columns if c not in (key, "etl_timestamp")]
-        _, expected = duck_rows(con, f"WITH {sql._FACT_CTES} SELECT {', '.join(cols)} FROM {cte}")
+        _, expected = duck_rows(con, f"WITH {sql.FACT_CTES} SELECT {', '.join(cols)} FROM {cte}")
         assert sorted(spark_rows(df.select(*cols)), key=repr) == sorted(expected, key=repr)
 
 
