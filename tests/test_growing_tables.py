@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from glob import glob
 
 from trialforge.operators import integrity
+from trialforge.plans import derivations
 
 
 def plan_of(frame) -> str:
@@ -16,3 +18,12 @@ def test_orphans_are_counted_before_rows_are_shuffled(spark):
     found = integrity.orphan_subjects(rows, "LB", subjects)
     assert [tuple(r) for r in found.collect()] == [("LB", "orphan_subject", "S-2", 2)]
     assert "Join" not in plan_of(found)
+
+
+def test_exports_as_text_are_compressed_and_whole(spark, sf0001, run_dir):
+    manifest = {r.domain: r.row_count for r in derivations.export_domains(spark, sf0001, out_dir=run_dir).collect()}
+    assert set(manifest) == {"DM", "AE", "VS", "LB"}
+    for domain, rows in manifest.items():
+        path = f"{run_dir}/{domain.lower()}"
+        assert spark.read.csv(f"{path}/csv", header=True, multiLine=True).count() == spark.read.json(f"{path}/json").count() == rows
+        assert all(name.endswith(".gz") for kind in ("csv", "json") for name in glob(f"{path}/{kind}/part-*"))
