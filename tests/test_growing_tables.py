@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from glob import glob
 
-from trialforge.operators import integrity
+from trialforge.operators import integrity, monitoring
 from trialforge.plans import derivations
 
 
@@ -27,3 +28,14 @@ def test_exports_as_text_are_compressed_and_whole(spark, sf0001, run_dir):
         path = f"{run_dir}/{domain.lower()}"
         assert spark.read.csv(f"{path}/csv", header=True, multiLine=True).count() == spark.read.json(f"{path}/json").count() == rows
         assert all(name.endswith(".gz") for kind in ("csv", "json") for name in glob(f"{path}/{kind}/part-*"))
+
+
+def test_equal_records_meet_by_a_digest_of_all_values(spark):
+    # Made-up rows: only the last two pairs are equal.
+    rows = [("ab", "c", 1.0), ("a", "bc", 1.0), (None, "x", 1.0), ("x", None, 1.0), ("", "-", 1.0), ("-", "", 1.0),
+            ("z", "z", 0.0), ("z", "z", -0.0), ("n", None, float("nan")), ("n", None, float("nan"))]
+    vitals = spark.createDataFrame([("S-1", "2024-01-01", "NORMAL", *r) for r in rows],
+                                   "USUBJID string, VSDTC string, VSNRIND string, VSTEST string, VSPOS string, VSSTRESN double")
+    found = monitoring.site_data_queries({"VS": vitals}, spark.createDataFrame([("S-1", "A")], "usubjid string, site_id string"))
+    assert [tuple(r)[:3] + tuple(r)[4:] for r in found.collect()] == [("A", "VS", "duplicate_record", 2, 1)]
+    assert not re.search(r"hashpartitioning\([^)]*VSTEST", plan_of(found))
