@@ -16,17 +16,18 @@ from trialforge.streaming.metrics import start_streaming_domain_metrics, streame
 from trialforge.streaming.replay import write_in_arrival_order
 from trialforge.streaming.silver import start_streaming_silver, streamed_silver
 
-FILES_PER_BATCH = 4
+# A micro-batch takes the files of so many months, however many these are.
+MONTHS_PER_BATCH = 4
 
 
 def incremental_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land every accepted object of the bucket listing once; one row per object with its Bronze row count."""
     run = fresh_dir(spark, "incremental-landing")
     listing = read_table(spark, sf_dir, "landing_objects").select(*LISTING_SCHEMA.fieldNames())
-    write_in_arrival_order(listing, "last_modified", f"{run}/listing")
+    files = write_in_arrival_order(listing, "last_modified", f"{run}/listing")
     bronze = {domain: store_by_file(read_table(spark, sf_dir, table), f"{run}/parsed/{table}") for domain, table in BRONZE_TABLES.items()}
     start_incremental_landing(
-        spark, f"{run}/listing", rows_from_buckets(bronze), f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH
+        spark, f"{run}/listing", rows_from_buckets(bronze), f"{run}/out", f"{run}/checkpoint", MONTHS_PER_BATCH * files
     ).awaitTermination()
     return landed_objects(spark, f"{run}/out")
 
@@ -35,9 +36,9 @@ def silver_as_rows_arrive(spark: SparkSession, sf_dir: str, domain: str) -> Data
     """Conform one domain's Bronze rows to Silver as they arrive."""
     run = fresh_dir(spark, f"streaming-silver-{domain.lower()}")
     rows = read_table(spark, sf_dir, BRONZE_TABLES[domain])
-    write_in_arrival_order(rows, "_ingested_at", f"{run}/bronze")
+    files = write_in_arrival_order(rows, "_ingested_at", f"{run}/bronze")
     start_streaming_silver(
-        spark, f"{run}/bronze", rows.schema, f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH, spec=SPECS[domain]
+        spark, f"{run}/bronze", rows.schema, f"{run}/out", f"{run}/checkpoint", MONTHS_PER_BATCH * files, spec=SPECS[domain]
     ).awaitTermination()
     return streamed_silver(spark, f"{run}/out", SPECS[domain])
 
@@ -55,10 +56,10 @@ def streaming_silver_vs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def streaming_domain_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Received and quarantined rows per domain and arrival day, kept up to date by one stream over all domains."""
     run = fresh_dir(spark, "streaming-metrics")
-    sources = {}
+    sources, files = {}, {}
     for domain, table in BRONZE_TABLES.items():
         rows = read_table(spark, sf_dir, table)
-        write_in_arrival_order(rows, "_ingested_at", f"{run}/{table}")
+        files[domain] = MONTHS_PER_BATCH * write_in_arrival_order(rows, "_ingested_at", f"{run}/{table}")
         sources[domain] = (f"{run}/{table}", rows.schema)
-    start_streaming_domain_metrics(spark, sources, f"{run}/out", f"{run}/checkpoint", FILES_PER_BATCH).awaitTermination()
+    start_streaming_domain_metrics(spark, sources, f"{run}/out", f"{run}/checkpoint", files).awaitTermination()
     return streamed_metrics(spark, f"{run}/out")

@@ -85,12 +85,16 @@ def metrics_batch(batch: DataFrame, epoch_id: int, out_dir: str) -> None:
 
 
 def start_streaming_domain_metrics(spark: SparkSession, sources: dict[str, tuple[str, T.StructType]], out_dir: str,
-                                   checkpoint_dir: str, max_files_per_trigger: int = 1,
+                                   checkpoint_dir: str, max_files_per_trigger: int | dict[str, int] = 1,
                                    available_now: bool = True) -> StreamingQuery:
-    """Start one streaming query over the Bronze folders of all domains: domain -> (folder, schema)."""
+    """Start one streaming query over the Bronze folders of all domains: domain -> (folder, schema).
+
+    A batch takes so many files of every domain, or of each domain its own number.
+    """
     streams = []
     for domain, (folder, schema) in sources.items():
-        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+        files = max_files_per_trigger[domain] if isinstance(max_files_per_trigger, dict) else max_files_per_trigger
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(folder)
         streams.append(row_flags(s, domain))
     union = streams[0]
     for s in streams[1:]:
