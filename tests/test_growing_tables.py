@@ -5,8 +5,17 @@ from __future__ import annotations
 import re
 from glob import glob
 
+from pyspark.sql import functions as F
+
 from trialforge.operators import integrity, monitoring
 from trialforge.plans import derivations
+from trialforge.sources.tables import read_table
+from trialforge.streaming.landing import rows_from_buckets, store_by_file
+
+
+def in_eight_months(rows, by: str):
+    """The rows as if ingested in the first months of 2024, dealt by a column."""
+    return rows.withColumn("_ingested_at", F.expr(f"timestamp'2024-01-05 08:00:00' + make_interval(0, cast(pmod(hash({by}), 8) as int))"))
 
 
 def plan_of(frame) -> str:
@@ -21,6 +30,18 @@ def test_orphans_are_counted_before_rows_are_shuffled(spark):
     assert "Join" not in plan_of(found)
 
 
+def test_a_batch_of_many_files_reads_only_their_months(spark, sf0001, run_dir):
+    labs = read_table(spark, sf0001, "bronze_lb").withColumn("_source_key", F.concat("_source_key", F.col("_line") % 100))
+    labs = in_eight_months(labs, "_source_key")
+    first = labs.groupBy("_source_key").agg(F.date_format(F.min("_ingested_at"), "yyyyMM").alias("month")).filter("month < '202403'")
+    months = {r.month for r in first.collect()}
+    batch = first.select(F.col("_source_key").alias("object_key"))
+    rows = rows_from_buckets({"LB": store_by_file(labs, f"{run_dir}/lb")})(batch)["LB"]
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan_of(rows)).group(1)
+    assert set(re.findall(r"\b20\d{4}\b", filters)) == months
+    assert rows.count() == labs.join(first, "_source_key").count() > 0
+
+
 def test_exports_as_text_are_compressed_and_whole(spark, sf0001, run_dir):
     manifest = {r.domain: r.row_count for r in derivations.export_domains(spark, sf0001, out_dir=run_dir).collect()}
     assert set(manifest) == {"DM", "AE", "VS", "LB"}

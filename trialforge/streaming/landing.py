@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,7 @@ from trialforge.functions.columns import MICROS_PER_MINUTE, utc_date, utc_micros
 from trialforge.operators.ingest import listing_gate
 from trialforge.operators.kpis import EXPECTED_DELIVERY_HOUR_UTC, slo_minutes
 from trialforge.sources.landing import read_landed_files
-from trialforge.sources.storage import path_exists, read_written
+from trialforge.sources.storage import cut_lineage, path_exists, read_written
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()),
@@ -45,8 +45,8 @@ def _earlier_registry(spark: SparkSession, out_dir: str, epoch_id: int) -> DataF
 
 
 RowsOf = Callable[[DataFrame], dict[str, DataFrame]]
-# Parsed rows lie in so many folders, by the file they came from.
-FILE_BUCKETS, BUCKET = 64, "_file_bucket"
+# Parsed rows lie in folders by this column.
+BUCKET = "_file_bucket"
 
 
 def rows_from_landed_files(root: str, xml_row_tag: str = "row") -> RowsOf:
@@ -82,27 +82,29 @@ def rows_from_tables(bronze: dict[str, DataFrame]) -> RowsOf:
     return read
 
 
-def file_bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILE_BUCKETS)).cast("int")
-
-
 def store_by_file(rows: DataFrame, path: str) -> DataFrame:
-    """Lay parsed rows out by a bucket of the file they came from; large buckets are written by several tasks."""
-    bucketed = rows.withColumn(BUCKET, file_bucket("_source_key"))
-    bucketed.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+    """Lay parsed rows out by the month in which their file was ingested, in one pass without a shuffle."""
+    day = utc_date("_ingested_at")
+    bucketed = rows.withColumn(BUCKET, F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))
+    bucketed.write.partitionBy(BUCKET).parquet(path)
     return read_written(rows.sparkSession, path, bucketed)
 
 
 def rows_from_buckets(bronze: dict[str, DataFrame]) -> RowsOf:
-    """Take a batch's rows from tables that `store_by_file` laid out; only the buckets of the batch's files are read."""
+    """Take a batch's rows from tables that `store_by_file` laid out; only the buckets of the batch's files are read.
+
+    Which buckets hold a file is looked up, so a file may lie in any number of them.
+    """
+    held = {domain: cut_lineage(rows.select("_source_key", BUCKET).distinct()) for domain, rows in bronze.items()}
 
     def read(accepted: DataFrame) -> dict[str, DataFrame]:
         keys = accepted.select(F.col("object_key").alias("_source_key"))
-        buckets = [row[0] for row in keys.select(file_bucket("_source_key")).distinct().collect()]
-        return {
-            domain: rows.filter(F.col(BUCKET).isin(buckets)).join(keys, "_source_key", "left_semi").select(*rows.drop(BUCKET).columns)
-            for domain, rows in bronze.items()
-        }
+        found = {}
+        for domain, rows in bronze.items():
+            buckets = [row[0] for row in held[domain].join(keys, "_source_key", "left_semi").select(BUCKET).distinct().collect()]
+            own = rows.filter(F.col(BUCKET).isin(buckets)).join(keys, "_source_key", "left_semi")
+            found[domain] = own.select(*rows.drop(BUCKET).columns)
+        return found
 
     return read
 
