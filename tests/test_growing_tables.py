@@ -8,7 +8,7 @@ from glob import glob
 from pyspark.sql import functions as F
 
 from trialforge.operators import integrity, monitoring
-from trialforge.plans import derivations
+from trialforge.plans import derivations, streams
 from trialforge.sources.tables import read_table
 from trialforge.streaming.landing import rows_from_buckets, store_by_file
 
@@ -30,6 +30,16 @@ def test_orphans_are_counted_before_rows_are_shuffled(spark):
     assert "Join" not in plan_of(found)
 
 
+def test_larger_months_do_not_add_micro_batches(spark, sf0001, run_dir, monkeypatch):
+    labs = in_eight_months(read_table(spark, sf0001, "bronze_lb"), "_line")
+    labs.repartition(6).write.parquet(f"{run_dir}/tables/bronze_lb.parquet")
+    monkeypatch.setattr(streams, "fresh_dir", lambda spark, purpose: f"{run_dir}/{purpose}")
+    kept = streams.streaming_silver(spark, f"{run_dir}/tables").count()
+    written = spark.read.parquet(f"{run_dir}/streaming-silver-lb/out/silver")
+    assert written.count() == kept > 0
+    assert written.select("batch").distinct().count() == 2
+
+
 def test_a_batch_of_many_files_reads_only_their_months(spark, sf0001, run_dir):
     labs = read_table(spark, sf0001, "bronze_lb").withColumn("_source_key", F.concat("_source_key", F.col("_line") % 100))
     labs = in_eight_months(labs, "_source_key")
