@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -38,6 +40,33 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(spark, texts):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_words_merged_together_equal_the_library_whatever_the_order_of_ranks():
+    # Ranks in random order, made up for the test: a merge often makes a pair that goes before those still waiting.
+    draw = random.Random(9)
+    longer = [token for token in byte_bpe.read_ranks(byte_bpe.load_rank_file()) if len(token) > 1][:3000]
+    ranks = {bytes([i]): i for i in range(256)} | dict(zip(draw.sample(longer, len(longer)), range(256, 256 + len(longer)), strict=True))
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["tatat" * 50, "the" * 300, *("".join(draw.choices("abcdeinst ", k=draw.randrange(100))) for _ in range(1000))]
+    encoded = byte_bpe.Encoder(ranks).encode(texts)
+    assert [list(memoryview(ids).cast("i")) for ids in encoded] == [library.encode_ordinary(text) for text in texts]
+
+
+def test_decoding_takes_a_fraction_of_joining_tokens_one_by_one(monkeypatch):
+    rank_file = byte_bpe.load_rank_file()
+    monkeypatch.setattr(byte_bpe, "arrow_column", lambda column, prepare, returns: prepare())
+    decode, tokens = byte_bpe.decode(None, rank_file), {rank: token for token, rank in byte_bpe.read_ranks(rank_file).items()}
+    draw = random.Random(8)
+    lists = pa.array([None, [], *([draw.randrange(len(tokens)) for _ in range(1000)] for _ in range(1000))], pa.list_(pa.int32()))
+    start = time.process_time()
+    joined = [b"".join(tokens[i] for i in ids or ()) for ids in lists.to_pylist()]
+    middle = time.process_time()
+    decoded = decode(lists)
+    assert time.process_time() - middle < (middle - start) / 2
+    assert decoded.to_pylist() == joined
+    with pytest.raises(IndexError):
+        decode(pa.array([[len(tokens) + 1]], pa.list_(pa.int32())))
+
+
 def test_token_counts_equal_the_library(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
